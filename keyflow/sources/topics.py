@@ -69,3 +69,27 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def decimal_key(col: Column | str) -> Column:
     """A numeric id rendered as the decimal text used for record keys."""
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
+
+
+#: A start position: the earliest record, only new records, or an offset.
+EARLIEST = "earliest"
+LATEST = "latest"
+
+
+def replay_from(df: DataFrame, starts: dict[int, str | int]) -> DataFrame:
+    """Records at or after each partition's start position.
+
+    ``starts`` maps a partition to ``"earliest"``, ``"latest"`` (nothing
+    already in the log) or an offset.  Partitions not named are skipped.
+    The predicate is plain SQL, so it reaches the Parquet scan.
+    """
+    cond = F.lit(False)
+    for part, start in starts.items():
+        in_part = F.col("partition") == F.lit(part)
+        if start == EARLIEST:
+            cond = cond | in_part
+        elif start == LATEST:
+            continue
+        else:
+            cond = cond | (in_part & (F.col("offset") >= F.lit(int(start))))
+    return df.where(cond)
