@@ -123,3 +123,24 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
         {n: F.greatest(F.col(f"_in_{n}"), F.col(f"_c_{n}")) for n in values}
     ).drop(_CHUNK, *tmp.values(), *[f"_in_{n}" for n in values],
            *[f"_c_{n}" for n in values])
+
+
+def with_position(df: DataFrame, order: Sequence[str], bucket: Column,
+                  name: str = "seq") -> DataFrame:
+    """Add the 1-based position of each row in a total ``order`` over the table.
+
+    A global ``row_number()`` would sort everything in one task.  Here rows
+    are numbered inside each bucket (``bucket`` must grow with ``order``) and
+    each bucket is offset by the number of rows in earlier buckets, taken
+    from the small bucket-count table.
+    """
+    base = df.withColumn(_CHUNK, bucket)
+    numbered = base.withColumn("_n", F.row_number().over(
+        Window.partitionBy(_CHUNK).orderBy(*_cols(order))))
+    sizes = base.groupBy(_CHUNK).agg(F.count("*").alias("_size"))
+    starts = sizes.select(_CHUNK, F.coalesce(F.sum("_size").over(
+        Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_start"))
+    return (numbered.join(starts, _CHUNK)
+            .withColumn(name, (F.col("_start") + F.col("_n")).cast("long"))
+            .drop(_CHUNK, "_n", "_start"))
