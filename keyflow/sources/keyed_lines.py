@@ -52,7 +52,7 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
         payload = F.col("value")
     staged = lines.select("source", "line_no", key.alias("key"), payload.alias("_json"))
     decoded = staged.select(
-        "source", "line_no", "key", F.json_object_keys("_json").alias("_keys"),
+        "source", "line_no", "key", "_json", F.json_object_keys("_json").alias("_keys"),
         F.from_json("_json", schema).alias("_v"))
     reject = (F.when(F.col("_json").isNull(), "no_separator" if keyed else "empty")
               .when(F.col("_keys").isNull() | F.col("_v").isNull(), "bad_json"))
