@@ -127,13 +127,13 @@ def boards(enriched: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
 
 
 def board_updates(enriched: DataFrame, k: int = BOARD_SIZE, *,
-                  chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+                  chunk_seconds: int = CHUNK_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """The game's board right after every enriched score, in arrival order."""
     ordered = enriched.withColumn("_t", F.unix_micros("record_ts"))
     folded = board_changelog(
         ordered, "product_id", "score", ["_t", "partition", "offset"],
         ["player_id", "player_name", "game_name"],
-        k, time_bucket("record_ts", chunk_seconds), keep=["partition", "offset"])
+        k, time_bucket("record_ts", chunk_seconds), keep=["partition", "offset", *keep])
     # The board key is the game, so every place shares the row's product id.
     places = [F.struct(F.col(f"b{i}_player_id").alias("player_id"),
                        F.col("product_id"),
@@ -141,7 +141,7 @@ def board_updates(enriched: DataFrame, k: int = BOARD_SIZE, *,
                        F.col(f"b{i}_game_name").alias("game_name"),
                        F.col(f"b{i}_score").alias("score")) for i in range(1, k + 1)]
     arr = F.filter(F.array(*places), lambda x: x["score"].isNotNull())
-    return folded.select("partition", "offset", "product_id", arr.alias("high_scores"))
+    return folded.select("partition", "offset", *keep, "product_id", arr.alias("high_scores"))
 
 
 def lookup_board(places: DataFrame, game_ids: Sequence[int]) -> DataFrame:
