@@ -4,15 +4,17 @@ Records of both topics are validated and high-wind reports are followed by
 their shutdown command without state.  Per device, a pandas function folds
 each micro-batch's records in arrival order into the ``desired`` and
 ``reported`` slots and emits the twin after every record.  Expiry runs on
-the processing clock: every call sets the state's timeout to the first
-five-minute tick at or after the reported time plus seven days, and a timed
-out device is deleted.
+the append clock of the topics (record time, the time each record reached the
+log), tracked by a watermark: every call sets the state's timeout to the
+first five-minute tick at or after the reported time plus seven days, and a
+device is deleted once the watermark passes it.  A processing-time timeout
+would make Spark schedule a batch on every trigger, so a catch-up run could
+never finish; the append clock also makes replays give the same deletions.
 """
 
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -70,20 +72,26 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
     if reported_ms is not None:
         period = SWEEP_SECONDS * 1000
         due = math.ceil((reported_ms + MAX_AGE_MS) / period) * period
-        state.setTimeoutDuration(max(1, due - int(time.time() * 1000)))
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
 
 def twin_stream(spark: SparkSession, reported: str, desired: str, out: str, checkpoint: str, *,
-                available_now: bool = True) -> StreamingQuery:
-    """Publish the twin after every record to ``out`` (JSON lines keyed by device)."""
+                clock_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Publish the twin after every record to ``out`` (JSON lines keyed by device).
+
+    ``clock_delay`` is how far a record's append time may trail the newest
+    one seen before the record is treated as late and dropped.
+    """
     records = turbine_records(read_topic_stream(spark, reported, schemas.TURBINE_STATES),
                               read_topic_stream(spark, desired, schemas.TURBINE_STATES))
     events = with_commands(records).withColumn("event_ms", F.unix_millis("event_time"))
     wind = F.col("wind_speed_mph")
-    events = events.withColumn("wind_speed_mph", F.when(wind.isNull(), F.lit(0.0)).otherwise(wind))
+    events = (events.withColumn("wind_speed_mph",
+                                F.when(wind.isNull(), F.lit(0.0)).otherwise(wind))
+              .withWatermark("record_ts", clock_delay))
     twins = events.groupBy("key").applyInPandasWithState(
-        _fold, OUTPUT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+        _fold, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (twins.select("key", F.to_json(F.struct("desired", "reported")).alias("value"),
                            "source", "partition", "offset", "pos")
               .writeStream.outputMode("append").format("json").option("path", out)
