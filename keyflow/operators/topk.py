@@ -9,6 +9,7 @@ per (group, score), then the k highest scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -52,6 +53,11 @@ def ranked_array(df: DataFrame, group: Sequence[str], rank_col: str,
             .select(*group, F.transform("_a", lambda x: x["_e"]).alias(name)))
 
 
+def _group_value(v):
+    """A group value fit for equality tests: pandas gives NaN for a null id."""
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+
 def _board_merge(board: list[tuple], entries: list[tuple], k: int) -> list[tuple]:
     """Add entries (in arrival order) to a board of (score, payload) tuples."""
     for entry in entries:
@@ -102,7 +108,7 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
         for pdf in batches:
             out = []
             for d in pdf.to_dict("records"):
-                g, c = d[group], d["_chunk"]
+                g, c = _group_value(d[group]), d["_chunk"]
                 if g != current or c != chunk_id:
                     board = _board_merge(board, pending, k) if g == current else []
                     pending = []
@@ -134,7 +140,7 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
         for pdf in batches:
             out = []
             for d in pdf.to_dict("records"):
-                at = (d[group], d["_chunk"])
+                at = (_group_value(d[group]), d["_chunk"])
                 if at != current:
                     current, board = at, []
                 entry = (d[score], tuple(d[f] for f in fields))
@@ -146,7 +152,7 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
                 slots = []
                 for i in range(k):
                     slots.extend(board[i][1] if i < len(board) else [None] * len(fields))
-                out.append((d[group], *[d[c] for c in keep_cols], *slots))
+                out.append((at[0], *[d[c] for c in keep_cols], *slots))
             yield pd.DataFrame(out, columns=out_cols)
 
     return (tagged.repartition(n_parts, group, "_chunk")

@@ -251,8 +251,11 @@ def leaderboard_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of games with a board, over the whole data set."""
-    return leaderboard_job(spark, folder).agg(F.count("*").alias("games"))
+    """Number of distinct game ids with a board, over the whole data set.
+
+    A game row whose id value is null still gets a board but no id to count.
+    """
+    return leaderboard_job(spark, folder).agg(F.count_distinct("product_id").alias("games"))
 
 
 def approx_leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +367,7 @@ prefix AS (
   SELECT e.partition AS ep, e."offset" AS eo, e.product_id AS game, f.*,
          row_number() OVER (PARTITION BY e.partition, e."offset" ORDER BY f.score DESC) AS place
   FROM enriched e JOIN firsts_all f
-    ON f.product_id = e.product_id
+    ON f.product_id IS NOT DISTINCT FROM e.product_id
    AND (f.record_ts, f.partition, f."offset") <= (e.record_ts, e.partition, e."offset")
   QUALIFY place <= 3)
 SELECT ep AS partition, eo AS "offset", game AS product_id,
