@@ -193,6 +193,31 @@ def leaderboard_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return board_updates(_enriched(spark, folder))
 
 
+def board_churn(enriched: DataFrame, k: int = BOARD_SIZE, *,
+                chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per game: enriched scores and how many of them changed the board.
+
+    A score changes its game's board exactly when it is the first arrival of
+    its value and that value is on the board right after it.  The first
+    arrivals are a map-side-combined ``min_by`` and are matched back on the
+    record id, which spreads evenly, so the hot game is never one task.
+    """
+    firsts = (first_per_value(enriched, ["product_id"], "score", ARRIVAL_ORDER)
+              .select("partition", "offset", F.lit(True).alias("_first")))
+    updates = board_updates(enriched, k, chunk_seconds=chunk_seconds, keep=["score"])
+    on_board = F.exists("high_scores", lambda x: x["score"] == F.col("score"))
+    changed = updates.join(firsts, ["partition", "offset"], "left").withColumn(
+        "_changed", F.coalesce(F.col("_first"), F.lit(False)) & on_board)
+    return changed.groupBy("product_id").agg(
+        F.count("*").alias("scores"),
+        F.count_if("_changed").alias("board_changes"))
+
+
+def game_board_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each game's top three changed: ``product_id, scores, board_changes``."""
+    return board_churn(_enriched(spark, folder))
+
+
 def scores_with_players(spark: SparkSession, folder: str) -> DataFrame:
     """Temporal stream-table join of valid scores with players."""
     joined = join_players(load(spark, folder, "score_events"), load(spark, folder, "players"))
@@ -374,3 +399,16 @@ SELECT ep AS partition, eo AS "offset", game AS product_id,
        list({'player_id': player_id, 'product_id': product_id, 'player_name': player_name,
              'game_name': game_name, 'score': score} ORDER BY place) AS high_scores
 FROM prefix GROUP BY ep, eo, game"""
+
+GAME_BOARD_CHURN_SQL = _PLACES_CTE + """,
+firsts_all AS (SELECT * FROM firsts WHERE nth = 1),
+marked AS (
+  SELECT e.product_id,
+         e.nth = 1 AND (SELECT count(*) FROM firsts_all f
+                        WHERE f.product_id IS NOT DISTINCT FROM e.product_id
+                          AND f.score > e.score
+                          AND (f.record_ts, f.partition, f."offset")
+                              < (e.record_ts, e.partition, e."offset")) < 3 AS changed
+  FROM firsts e)
+SELECT product_id, count(*) AS scores, count(*) FILTER (WHERE changed) AS board_changes
+FROM marked GROUP BY product_id"""

@@ -166,6 +166,21 @@ def vital_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(_pulses(spark, folder), _temps(spark, folder))
 
 
+def daily_alert_summary(alert_rows: DataFrame) -> DataFrame:
+    """Alerts per patient and UTC day of the window, with the peaks seen."""
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                       F.col("window_start").cast("timestamp_ntz")))
+    return (alert_rows.groupBy("key", day.alias("day"))
+            .agg(F.count("*").alias("alerts"),
+                 F.max("heart_rate").alias("max_heart_rate"),
+                 F.max("body_temp.temperature").alias("max_temperature")))
+
+
+def alerts_per_patient_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily alert counts per patient, for the monitoring report."""
+    return daily_alert_summary(vital_alerts_job(spark, folder))
+
+
 def pulse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event time of every pulse that gets one."""
     return (_pulses(spark, folder).where(F.col("event_time").isNotNull())
@@ -351,3 +366,9 @@ UNION ALL
 SELECT 'temp', partition, "offset",
        coalesce(time_reject, CASE WHEN temperature IS NULL THEN 'null_temperature' END)
 FROM temps WHERE time_reject IS NOT NULL OR temperature IS NULL"""
+
+ALERTS_PER_PATIENT_DAY_SQL = """
+SELECT key, CAST(window_start AS DATE) AS day, count(*) AS alerts,
+       max(heart_rate) AS max_heart_rate, max(body_temp.temperature) AS max_temperature
+FROM (""" + VITAL_ALERTS_SQL + """) a
+GROUP BY key, CAST(window_start AS DATE)"""
