@@ -134,25 +134,36 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
                                *slot_fields])
     out_cols = out_schema.fieldNames()
 
+    empty_slots = (None,) * (len(fields) * k)
+
     def chunk_fold(batches):
         # Rows arrive sorted by (group, chunk, kind, order): carried places first.
-        current, board = None, []
+        # Columns are walked as plain lists; the flattened board is rebuilt only
+        # when a score enters it, which is rare once the board has filled.
+        current, board, slots = None, [], empty_slots
         for pdf in batches:
+            groups, chunks = pdf[group].tolist(), pdf["_chunk"].tolist()
+            kinds, scores = pdf["_kind"].tolist(), pdf[score].tolist()
+            values = [pdf[f].tolist() for f in fields]
+            kept = [pdf[c].tolist() for c in keep_cols]
             out = []
-            for d in pdf.to_dict("records"):
-                at = (_group_value(d[group]), d["_chunk"])
+            for i in range(len(pdf)):
+                at = (_group_value(groups[i]), chunks[i])
                 if at != current:
-                    current, board = at, []
-                entry = (d[score], tuple(d[f] for f in fields))
-                if d["_kind"] == 0:
-                    board.append(entry)
-                    board.sort(key=lambda e: -e[0])
+                    current, board, slots = at, [], empty_slots
+                s = scores[i]
+                if all(s != held[0] for held in board):
+                    pos = len(board)
+                    while pos > 0 and board[pos - 1][0] < s:
+                        pos -= 1
+                    if pos < k:
+                        board.insert(pos, (s, tuple(v[i] for v in values)))
+                        del board[k:]
+                        filled = tuple(x for _, entry in board for x in entry)
+                        slots = filled + empty_slots[len(filled):]
+                if kinds[i] == 0:
                     continue
-                board = _board_merge(board, [entry], k)
-                slots = []
-                for i in range(k):
-                    slots.extend(board[i][1] if i < len(board) else [None] * len(fields))
-                out.append((at[0], *[d[c] for c in keep_cols], *slots))
+                out.append((at[0], *[c[i] for c in kept], *slots))
             yield pd.DataFrame(out, columns=out_cols)
 
     return (tagged.repartition(n_parts, group, "_chunk")
