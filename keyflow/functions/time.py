@@ -45,6 +45,12 @@ def utc_text(ts) -> Column:
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.to_date(wall)
+
+
 def whole_days_between(later, earlier) -> Column:
     """Whole days from ``earlier`` to ``later``, by millisecond difference."""
     return F.floor((F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))) / F.lit(MS_PER_DAY)).cast("long")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.time import parse_iso_instant, whole_days_between
+from keyflow.functions.time import parse_iso_instant, utc_date, whole_days_between
 from keyflow.operators.prefix import running_last, time_bucket, with_position
 from keyflow.operators.state import emit_with_command, slot_state, version_expiry
 from keyflow.sources.json_codec import encode_json
@@ -188,6 +188,19 @@ def twin_state_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return twin_changelog(with_commands(_records(spark, folder)))
 
 
+def daily_shutdowns(commands: DataFrame) -> DataFrame:
+    """Shutdown commands per turbine and UTC day, with the strongest wind."""
+    return (commands.groupBy("key", utc_date("event_time").alias("day"))
+            .agg(F.count("*").alias("shutdowns"),
+                 F.max("wind_speed_mph").alias("max_wind_speed_mph")))
+
+
+def shutdowns_per_device_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each turbine was shut down for high wind, per day."""
+    reported = turbine_records(load(spark, folder, "reported_states"))
+    return daily_shutdowns(with_commands(reported).where(F.col("pos") == 1))
+
+
 def high_wind_shutdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Shutdown commands for running turbines reporting high wind."""
     reported = turbine_records(load(spark, folder, "reported_states"))
@@ -303,3 +316,9 @@ SELECT key, desired, reported FROM twins"""
 
 TWIN_LOOKUP_SQL = _TWINS_CTE + """
 SELECT key, desired, reported FROM twins WHERE key IN ('500003', 'no-such-device')"""
+
+SHUTDOWNS_PER_DEVICE_DAY_SQL = """
+SELECT key, CAST(TRY_CAST(timestamp AS TIMESTAMPTZ) AS DATE) AS day, count(*) AS shutdowns,
+       max(wind_speed_mph) AS max_wind_speed_mph
+FROM (""" + HIGH_WIND_SHUTDOWNS_SQL + """) c
+GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.time import utc_text
+from keyflow.functions.time import utc_date, utc_text
 from keyflow.operators.event_time import ROWS_PER_CHUNK, with_event_time
 from keyflow.operators.joins import interval_join
 from keyflow.operators.windows import mark_late, window_counts
@@ -168,9 +168,7 @@ def vital_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_alert_summary(alert_rows: DataFrame) -> DataFrame:
     """Alerts per patient and UTC day of the window, with the peaks seen."""
-    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                       F.col("window_start").cast("timestamp_ntz")))
-    return (alert_rows.groupBy("key", day.alias("day"))
+    return (alert_rows.groupBy("key", utc_date("window_start").alias("day"))
             .agg(F.count("*").alias("alerts"),
                  F.max("heart_rate").alias("max_heart_rate"),
                  F.max("body_temp.temperature").alias("max_temperature")))
