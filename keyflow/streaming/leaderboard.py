@@ -33,18 +33,36 @@ from keyflow.streaming.runner import batch_path, each_batch, run
 TOPICS = ("score_events", "players", "products")
 
 
+def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """The highest committed batch id below ``before`` under ``root``.
+
+    Reads folder names only (a file-system listing on the driver), so the
+    cost does not grow with the size of the state, and a folder counts only
+    once its write committed (its ``_SUCCESS`` marker exists).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        batch = int(name[len("batch="):])
+        if batch < before and (best is None or batch > best) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            best = batch
+    return best
+
+
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The state written by the latest batch before ``batch_id``, if any."""
-    try:
-        state = spark.read.parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    last = state.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first()["b"]
+    last = _latest_batch(spark, root, batch_id)
     if last is None:
         return None
-    return state.where(F.col("batch") == last).drop("batch")
+    return spark.read.parquet(batch_path(root, last))
 
 
 def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str, out: str,
