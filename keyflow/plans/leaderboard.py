@@ -298,7 +298,7 @@ def score_json_encode(spark: SparkSession, folder: str) -> DataFrame:
                        ["player_id", "product_id", "score"], keep=["partition", "offset"])
 
 
-# --- reference SQL (DuckDB) stating what the queries return --------------------
+# --- SQL (DuckDB) stating what the queries return ------------------------------
 
 _ENRICHED_CTE = """
 WITH valid AS (

@@ -227,7 +227,7 @@ def turbine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return reject_turbines(_records(spark, folder))
 
 
-# --- reference SQL (DuckDB) stating what the queries return --------------------
+# --- SQL (DuckDB) stating what the queries return ------------------------------
 
 _EVENTS_CTE = """
 WITH recs AS (

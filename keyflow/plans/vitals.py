@@ -259,7 +259,7 @@ def bpm_key_range(spark: SparkSession, folder: str) -> DataFrame:
     return key_range_view(pulse_counts(_pulses(spark, folder)), RANGE_KEY, RANGE_FROM, RANGE_TO)
 
 
-# --- reference SQL (DuckDB) stating what the queries return --------------------
+# --- SQL (DuckDB) stating what the queries return ------------------------------
 
 def _timed_cte(table: str, name: str) -> str:
     return f"""
