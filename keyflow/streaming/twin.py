@@ -5,11 +5,13 @@ their shutdown command without state.  Per device, a pandas function folds
 each micro-batch's records in arrival order into the ``desired`` and
 ``reported`` slots and emits the twin after every record.  Expiry runs on
 the append clock of the topics (record time, the time each record reached the
-log), tracked by a watermark: every call sets the state's timeout to the
-first five-minute tick at or after the reported time plus seven days, and a
-device is deleted once the watermark passes it.  A processing-time timeout
-would make Spark schedule a batch on every trigger, so a catch-up run could
-never finish; the append clock also makes replays give the same deletions.
+log).  Each record first checks whether a sweep (a five-minute tick at or
+after both the reported version's arrival and its reported time plus seven
+days) came before it and, if so, starts the device empty; a device that
+receives nothing more is removed by an event-time timeout once the
+watermark passes its sweep.  A processing-time timeout would make Spark
+schedule a batch on every trigger, so a catch-up run could never finish;
+the append clock also makes replays give the same deletions.
 """
 
 from __future__ import annotations
@@ -40,7 +42,16 @@ OUTPUT = T.StructType([
     T.StructField("desired", _SLOT_TYPE), T.StructField("reported", _SLOT_TYPE)])
 STATE = T.StructType([T.StructField(f"{s}_{f}", t.dataType)
                       for s in ("desired", "reported") for f, t in
-                      zip(_SLOT, _SLOT_TYPE.fields)] + [T.StructField("reported_ms", T.LongType())])
+                      zip(_SLOT, _SLOT_TYPE.fields)]
+                     + [T.StructField("reported_ms", T.LongType()),
+                        T.StructField("reported_wall_ms", T.LongType())])
+
+
+def _first_sweep(reported_ms: int, wall_ms: int) -> int:
+    """The sweep that deletes a reported version: the first five-minute tick at
+    or after both its arrival and its reported time plus the maximum age."""
+    period = SWEEP_SECONDS * 1000
+    return math.ceil(max(wall_ms, reported_ms + MAX_AGE_MS) / period) * period
 
 
 def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -48,30 +59,37 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
         state.remove()
         return
     slots = {"desired": None, "reported": None}
-    reported_ms = None
+    reported_ms = reported_wall = None
     if state.exists:
         saved = state.get
         for s in slots:
             values = saved[STATE.fieldNames().index(f"{s}_timestamp"):][:4]
             slots[s] = dict(zip(_SLOT, values)) if values[0] is not None else None
-        reported_ms = saved[-1]
+        reported_ms, reported_wall = saved[-2], saved[-1]
     rows = pd.concat(list(batches)).sort_values(
         ["record_ts", "_src", "partition", "offset", "pos"], kind="stable")
     out = []
     for d in rows.to_dict("records"):
+        wall = int(d["wall_ms"])
+        # A sweep strictly before this record's arrival deleted the device;
+        # a record arriving exactly at a sweep is applied first.
+        if reported_ms is not None and _first_sweep(reported_ms, reported_wall) < wall:
+            slots = {"desired": None, "reported": None}
+            reported_ms = reported_wall = None
         value = {f: d[f] for f in _SLOT}
         slot = "desired" if d["type"] == "DESIRED" else "reported"
         slots[slot] = value
         if slot == "reported":
-            reported_ms = int(d["event_ms"])
+            reported_ms, reported_wall = int(d["event_ms"]), wall
         out.append({"key": key[0], "source": d["source"], "partition": d["partition"],
                     "offset": d["offset"], "pos": d["pos"],
                     "desired": slots["desired"], "reported": slots["reported"]})
     flat = [slots[s][f] if slots[s] else None for s in ("desired", "reported") for f in _SLOT]
-    state.update(tuple(flat) + (reported_ms,))
+    state.update(tuple(flat) + (reported_ms, reported_wall))
     if reported_ms is not None:
-        period = SWEEP_SECONDS * 1000
-        due = math.ceil((reported_ms + MAX_AGE_MS) / period) * period
+        # Devices that receive nothing more are dropped once the clock passes
+        # their sweep; later records check the sweep themselves (above).
+        due = _first_sweep(reported_ms, reported_wall)
         state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
@@ -85,7 +103,8 @@ def twin_stream(spark: SparkSession, reported: str, desired: str, out: str, chec
     """
     records = turbine_records(read_topic_stream(spark, reported, schemas.TURBINE_STATES),
                               read_topic_stream(spark, desired, schemas.TURBINE_STATES))
-    events = with_commands(records).withColumn("event_ms", F.unix_millis("event_time"))
+    events = with_commands(records).withColumns({"event_ms": F.unix_millis("event_time"),
+                                                 "wall_ms": F.unix_millis("record_ts")})
     wind = F.col("wind_speed_mph")
     events = (events.withColumn("wind_speed_mph",
                                 F.when(wind.isNull(), F.lit(0.0)).otherwise(wind))

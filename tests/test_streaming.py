@@ -7,18 +7,24 @@ then the rest is written and the same query restarts from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
-from keyflow.plans import changes, leaderboard, twin
-from keyflow.sources.topics import load
+from keyflow import schemas
+from keyflow.plans import changes, leaderboard, twin, vitals
+from keyflow.sources.topics import load, read_topic
 from keyflow.streaming.jobs import read_results, season_changes_stream
 from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
 from keyflow.streaming.twin import read_twin_updates, twin_stream
+from keyflow.streaming.vitals import alerts_stream, closed_windows_stream
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
+T0 = dt.datetime(2026, 2, 10, 0, 0, 0)
+
 
 def _feed(spark, folder, tables, dest, run):
     """Write each table in two parts under ``dest``, running ``run`` after each."""
@@ -65,3 +71,67 @@ def test_twin_stream_publishes_every_record(spark, scratch):
     got = read_twin_updates(spark, out).select("key", "partition", "offset", "pos")
     want = twin.twin_state_changelog(spark, folder).select("key", "partition", "offset", "pos")
     assert rows_of(got) == rows_of(want)
+
+
+DAY = 86_400
+
+
+def _write(spark, rows, schema, path):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _iso(seconds: float) -> str:
+    return (T0 + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+
+
+def test_twin_stream_expires_devices_on_the_append_clock(spark, scratch):
+    reported, desired = os.path.join(scratch, "reported"), os.path.join(scratch, "desired")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def rec(offset, seconds, key, wind, power, kind):
+        return (offset, 0, T0 + dt.timedelta(seconds=seconds), key, _iso(seconds), wind, power,
+                kind)
+
+    # Made-up turbines: d1 reports once and is silent for eight days, d2
+    # reports daily; 7 days is the maximum age.
+    first = [rec(1, 0, "d1", 10.0, "ON", "REPORTED"), rec(2, DAY, "d2", 20.0, "ON", "REPORTED")]
+    later = [rec(3, 2 * DAY, "d2", 30.0, "ON", "REPORTED")]
+    wish = [rec(1, 8 * DAY, "d1", 0.0, "OFF", "DESIRED")]
+    _write(spark, first, schemas.TURBINE_STATES, reported)
+    _write(spark, [], schemas.TURBINE_STATES, desired)
+    twin_stream(spark, reported, desired, out, ckpt)
+    _write(spark, later, schemas.TURBINE_STATES, reported)
+    _write(spark, wish, schemas.TURBINE_STATES, desired)
+    twin_stream(spark, reported, desired, out, ckpt)
+
+    got = {(r["key"], r["source"], r["offset"]): json.loads(r["value"])
+           for r in read_twin_updates(spark, out).collect()}
+    assert set(got) == {("d1", "reported", 1), ("d2", "reported", 2), ("d2", "reported", 3),
+                        ("d1", "desired", 1)}
+    assert got[("d2", "reported", 3)]["reported"]["wind_speed_mph"] == 30.0
+    # d1 was swept before its desired state arrived, so it restarts empty.
+    assert got[("d1", "desired", 1)] == {"desired": {
+        "timestamp": _iso(8 * DAY), "wind_speed_mph": 0.0, "power": "OFF", "type": "DESIRED"}}
+
+
+def test_vital_streams_raise_an_alert(spark, scratch):
+    pulses, temps = os.path.join(scratch, "pulses"), os.path.join(scratch, "temps")
+    windows, alerts_out = os.path.join(scratch, "windows"), os.path.join(scratch, "alerts")
+    # Made-up monitor readings: 120 beats in the first minute, a fever ten
+    # seconds after it, and beats ten minutes later that close the window.
+    beats = [(i, 0, T0 + dt.timedelta(seconds=i / 2), "p1", _iso(i / 2)) for i in range(120)]
+    beats += [(200 + i, 0, T0 + dt.timedelta(seconds=600 + i), "p1", _iso(600 + i))
+              for i in range(3)]
+    fever = [(1, 0, T0 + dt.timedelta(seconds=70), "p1", _iso(70), 102.2, "F"),
+             (2, 0, T0 + dt.timedelta(seconds=71), "p1", _iso(71), 99.0, "F")]
+    _write(spark, beats, schemas.PULSE_EVENTS, pulses)
+    _write(spark, fever, schemas.BODY_TEMPS, temps)
+    closed_windows_stream(spark, pulses, windows, os.path.join(scratch, "ck1"))
+    alerts_stream(spark, windows, temps, alerts_out, os.path.join(scratch, "ck2"))
+    got = [json.loads(r["value"]) for r in spark.read.text(alerts_out).select(
+        F.get_json_object("value", "$.value").alias("value")).collect()]
+    assert got == [{"heart_rate": 120, "body_temp": {
+        "timestamp": _iso(70), "temperature": 102.2, "unit": "F"}}]
+    batch = vitals.alerts(vitals.timed_pulses(read_topic(spark, pulses, schemas.PULSE_EVENTS)),
+                          vitals.timed_temps(read_topic(spark, temps, schemas.BODY_TEMPS)))
+    assert [r["heart_rate"] for r in batch.collect()] == [120]
