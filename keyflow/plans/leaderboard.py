@@ -283,11 +283,24 @@ def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard_job(spark, folder).agg(F.count_distinct("product_id").alias("games"))
 
 
-def approx_leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of games with a board from the update stream (HyperLogLog++)."""
-    updates = board_updates(_enriched(spark, folder))
+def approx_game_count(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct game ids in a stream of board updates.
+
+    HyperLogLog++ sketches are built per partition and merged, so the state
+    is a few kilobytes whatever the volume; ``rsd`` is the relative error.
+    """
     return updates.agg(
-        F.approx_count_distinct("product_id", 0.01).cast("double").alias("games_estimate"))
+        F.approx_count_distinct("product_id", rsd).cast("double").alias("games_estimate"))
+
+
+def approx_leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of games with a board (HyperLogLog++).
+
+    The update stream carries one update per enriched score, keyed by that
+    score's game, so its game ids are those of the enriched scores; the
+    sketch reads them there and skips the ordered board fold.
+    """
+    return approx_game_count(_enriched(spark, folder))
 
 
 def score_json_encode(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.joins import interval_join, lookup_join
 from keyflow.operators.prefix import number_bucket, running_last, running_max, with_position
 from keyflow.operators.topk import board_changelog, first_per_value, top_k
+from keyflow.plans.leaderboard import approx_game_count
 from tests.oracle import norm
 
 T0 = dt.datetime(2026, 2, 10, 0, 0, 0)
@@ -222,3 +223,12 @@ def test_board_changelog_schema(spark):
     out = board_changelog(df, "g", "score", ["seq"], ["who"], 2, number_bucket("seq", 5))
     assert out.schema["b2_score"].dataType == T.DoubleType()
     assert out.columns == ["g", "b1_score", "b1_who", "b2_score", "b2_who"]
+
+
+def test_approx_game_count_is_close(spark):
+    # 5,000 distinct game ids repeated unevenly, plus nulls that are not counted.
+    ids = spark.range(200_000).select(
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 5000)
+        .alias("product_id"))
+    est = approx_game_count(ids).first()["games_estimate"]
+    assert abs(est - 5000) / 5000 <= 0.05
