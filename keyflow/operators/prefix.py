@@ -46,6 +46,26 @@ def time_bucket(col: str | Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
+def busiest_group_seconds(df: DataFrame, group: str, time_col: str, rows_per_chunk: int,
+                          longest: int) -> int:
+    """Chunk width in seconds that gives the busiest group about
+    ``rows_per_chunk`` rows per chunk on average, at most ``longest``.
+
+    One grouped count with map-side partial aggregation (a hot group costs
+    one partial row per input partition) and a scalar maximum over the
+    per-group rates.  Narrower chunks split a hot group over more tasks.
+    """
+    t = F.unix_seconds(F.col(time_col))
+    per_group = (df.where(F.col(group).isNotNull())
+                 .groupBy(group).agg(F.count("*").alias("n"), F.min(t).alias("lo"),
+                                     F.max(t).alias("hi")))
+    rate = per_group.agg(F.max(F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1)))
+                         .alias("r")).first()["r"]
+    if not rate:
+        return longest
+    return int(max(1, min(longest, rows_per_chunk // rate)))
+
+
 def number_bucket(col: str | Column, width: int) -> Column:
     """Bucket number of an integral column (for example a topic offset)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import as_of_join, latest_per_key
-from keyflow.operators.prefix import time_bucket
+from keyflow.operators.event_time import ROWS_PER_CHUNK
+from keyflow.operators.prefix import busiest_group_seconds, time_bucket
 from keyflow.operators.topk import (board_changelog, first_per_value, ranked_array,
                                     slots_to_array, top_k)
 from keyflow.sources.json_codec import encode_json
@@ -158,13 +159,16 @@ def encode_board_updates(updates: DataFrame) -> DataFrame:
 
 
 def run_leaderboard_job(spark: SparkSession, folder: str, out: str, *,
-                        chunk_seconds: int = CHUNK_SECONDS) -> dict[str, str]:
+                        chunk_seconds: int | None = None) -> dict[str, str]:
     """Run the whole job over a folder of captures and write its outputs.
 
     Writes ``rejects`` (Parquet), ``updates`` (keyed JSON lines, one per
     enriched score) and ``boards`` (Parquet).  Returns the output paths.
+    Without ``chunk_seconds`` the chunk width follows the busiest key.
     """
     scores = load(spark, folder, "score_events")
+    if chunk_seconds is None:
+        chunk_seconds = fold_chunk_seconds(scores)
     enriched = enrich_scores(scores, load(spark, folder, "players"),
                              load(spark, folder, "products"), chunk_seconds=chunk_seconds)
     paths = {name: f"{out.rstrip('/')}/{name}" for name in ("rejects", "updates", "boards")}
@@ -178,9 +182,27 @@ def run_leaderboard_job(spark: SparkSession, folder: str, out: str, *,
 
 # --- queries over a folder of captures ---------------------------------------
 
+def fold_chunk_seconds(scores: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Chunk width for the ordered scans over a score table.
+
+    About ``rows_per_chunk`` scores of the busiest player or game fall in
+    one chunk, so the largest task of the as-of scan and of the board fold
+    stays bounded however skewed the keys are; never wider than an hour.
+    """
+    valid = valid_scores(scores)
+    return min(busiest_group_seconds(valid, key, "record_ts", rows_per_chunk, CHUNK_SECONDS)
+               for key in ("player_id", "product_id"))
+
+
+def _enriched_with_width(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    scores = load(spark, folder, "score_events")
+    width = fold_chunk_seconds(scores)
+    return enrich_scores(scores, load(spark, folder, "players"), load(spark, folder, "products"),
+                         chunk_seconds=width), width
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_scores(load(spark, folder, "score_events"), load(spark, folder, "players"),
-                         load(spark, folder, "products"))
+    return _enriched_with_width(spark, folder)[0]
 
 
 def leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +212,8 @@ def leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Every board update: ``partition, offset, product_id, high_scores``."""
-    return board_updates(_enriched(spark, folder))
+    enriched, width = _enriched_with_width(spark, folder)
+    return board_updates(enriched, chunk_seconds=width)
 
 
 def board_churn(enriched: DataFrame, k: int = BOARD_SIZE, *,
@@ -215,7 +238,8 @@ def board_churn(enriched: DataFrame, k: int = BOARD_SIZE, *,
 
 def game_board_churn(spark: SparkSession, folder: str) -> DataFrame:
     """How often each game's top three changed: ``product_id, scores, board_changes``."""
-    return board_churn(_enriched(spark, folder))
+    enriched, width = _enriched_with_width(spark, folder)
+    return board_churn(enriched, chunk_seconds=width)
 
 
 def scores_with_players(spark: SparkSession, folder: str) -> DataFrame:

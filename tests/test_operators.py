@@ -14,10 +14,14 @@ from pyspark.sql import types as T
 
 from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.joins import interval_join, lookup_join
-from keyflow.operators.prefix import number_bucket, running_last, running_max, with_position
+from keyflow.operators.prefix import (busiest_group_seconds, number_bucket, running_last,
+                                      running_max, with_position)
 from keyflow.operators.topk import board_changelog, first_per_value, top_k
-from keyflow.plans.leaderboard import approx_game_count
-from tests.oracle import norm
+from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count,
+                                      board_updates, enrich_scores)
+from keyflow.sources.topics import load
+from tests.conftest import data_dir
+from tests.oracle import assert_same, duck, norm
 
 T0 = dt.datetime(2026, 2, 10, 0, 0, 0)
 
@@ -232,3 +236,20 @@ def test_approx_game_count_is_close(spark):
         .alias("product_id"))
     est = approx_game_count(ids).first()["games_estimate"]
     assert abs(est - 5000) / 5000 <= 0.05
+
+
+def test_busiest_group_sets_chunk_width(spark):
+    # Group "hot" has 1,000 rows over 100 seconds; "cold" has 10 over 1,000.
+    rows = [("hot", _ts(i / 10)) for i in range(1000)] + [("cold", _ts(i * 100)) for i in range(10)]
+    df = spark.createDataFrame(rows + [(None, _ts(0))] * 50, "g string, t timestamp")
+    assert busiest_group_seconds(df, "g", "t", 50, 3600) == 5
+    assert busiest_group_seconds(df, "g", "t", 10**9, 3600) == 3600
+    assert busiest_group_seconds(df.where("g = 'none'"), "g", "t", 50, 3600) == 3600
+
+
+def test_leaderboard_changelog_with_minute_chunks_matches_sql(spark):
+    folder = data_dir("odd")
+    enriched = enrich_scores(load(spark, folder, "score_events"), load(spark, folder, "players"),
+                             load(spark, folder, "products"), chunk_seconds=60)
+    updates = board_updates(enriched, chunk_seconds=60)
+    assert_same(updates, duck(folder), LEADERBOARD_CHANGELOG_SQL)
