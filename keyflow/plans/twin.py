@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import parse_iso_instant, utc_date, whole_days_between
-from keyflow.operators.prefix import running_last, time_bucket, with_position
+from keyflow.operators.event_time import ROWS_PER_CHUNK
+from keyflow.operators.prefix import busiest_group_seconds, running_last, time_bucket, with_position
 from keyflow.operators.state import emit_with_command, slot_state, version_expiry
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import load
@@ -168,9 +169,23 @@ def clock_after_records(spark: SparkSession, folder: str) -> Column:
     return F.lit(last) + F.expr("INTERVAL 1 MILLISECOND")
 
 
+def device_chunk_seconds(events: DataFrame) -> int:
+    """Chunk width for the per-device scans: about ``ROWS_PER_CHUNK`` records
+    of the busiest device per chunk, never wider than an hour."""
+    return busiest_group_seconds(events, "key", "record_ts", ROWS_PER_CHUNK, CHUNK_SECONDS)
+
+
+def stream_chunk_seconds(events: DataFrame) -> int:
+    """Chunk width for numbering the whole stream: about ``ROWS_PER_CHUNK``
+    records of all devices together per chunk."""
+    return busiest_group_seconds(events.withColumn("_all", F.lit(0)), "_all", "record_ts",
+                                 ROWS_PER_CHUNK, CHUNK_SECONDS)
+
+
 def digital_twin_job(spark: SparkSession, folder: str) -> DataFrame:
     """Twins held just after the last record arrived."""
-    return twins_as_of(with_commands(_records(spark, folder)), clock_after_records(spark, folder))
+    events = with_commands(_records(spark, folder))
+    return twins_as_of(events, clock_after_records(spark, folder), device_chunk_seconds(events))
 
 
 #: Devices served by the lookup query: the busiest device and an unknown one.
@@ -185,7 +200,8 @@ def twin_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def twin_state_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The twin after every record and command."""
-    return twin_changelog(with_commands(_records(spark, folder)))
+    events = with_commands(_records(spark, folder))
+    return twin_changelog(events, device_chunk_seconds(events))
 
 
 def daily_shutdowns(commands: DataFrame) -> DataFrame:
@@ -212,14 +228,15 @@ def high_wind_shutdowns(spark: SparkSession, folder: str) -> DataFrame:
 def turbine_state_union(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records and commands in one ordered stream with a 1-based ``seq``."""
     events = with_commands(_records(spark, folder))
-    ordered = with_position(events, ORDER, time_bucket("record_ts", CHUNK_SECONDS))
+    ordered = with_position(events, ORDER, time_bucket("record_ts", stream_chunk_seconds(events)))
     return ordered.select("seq", "source", "partition", "offset", "pos", "key", "timestamp",
                           "wind_speed_mph", "power", "type")
 
 
 def twin_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Deletions by the seven-day rule, up to just after the last record."""
-    return expiries(with_commands(_records(spark, folder)), clock_after_records(spark, folder))
+    events = with_commands(_records(spark, folder))
+    return expiries(events, clock_after_records(spark, folder), device_chunk_seconds(events))
 
 
 def turbine_rejects(spark: SparkSession, folder: str) -> DataFrame:
