@@ -131,3 +131,36 @@ def insert_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     for columns, rows in INSERTED_CHANGES:
         insert_values(spark, table, columns, rows)
     return spark.table(table).select(*[f.name for f in PRODUCTION_CHANGE.fields if f.name != "rowkey"])
+
+
+# --- SQL (DuckDB) stating what the queries return ------------------------------
+
+_TIMED_CHANGES_CTE = """
+WITH recs AS (SELECT DISTINCT ON (partition, "offset") * FROM production_changes),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                 THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S') END AS event_time
+  FROM recs)"""
+
+CHANGE_EVENT_TIME_SQL = _TIMED_CHANGES_CTE + """
+SELECT partition, "offset", created_at, event_time, event_time IS NOT NULL AS valid FROM timed"""
+
+CHANGE_REJECTS_SQL = _TIMED_CHANGES_CTE + """
+SELECT partition, "offset",
+       CASE WHEN created_at IS NULL THEN 'null_created_at' ELSE 'bad_created_at' END AS reason
+FROM timed WHERE event_time IS NULL"""
+
+SEASON_CHANGES_SQL = _TIMED_CHANGES_CTE + """
+SELECT partition, "offset", rowkey, title_id, coalesce(after.season_id, before.season_id) AS season_id,
+       before.episode_count AS old_episode_count, after.episode_count AS new_episode_count,
+       created_at, event_time
+FROM timed WHERE event_time IS NOT NULL AND change_type = 'season_length'"""
+
+INSERT_CHANGE_ROWS_SQL = """
+SELECT uuid, title_id, change_type, before, after, created_at FROM production_changes
+UNION ALL
+SELECT 1, 1, 'season_length', {'season_id': 1, 'episode_count': 12},
+       {'season_id': 1, 'episode_count': 8}, '2021-01-01 00:00:00'
+UNION ALL
+SELECT 1, 1, 'season_length', {'season_id': 1, 'episode_count': 12},
+       {'season_id': 1, 'episode_count': 8}, NULL"""
