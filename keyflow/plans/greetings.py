@@ -59,3 +59,15 @@ def labelled_tap(spark: SparkSession, folder: str) -> DataFrame:
     players = load(spark, folder, "players")
     return labelled_lines(players, PLAYERS_LABEL, "key", "name").select(
         "partition", "offset", "line")
+
+
+# --- SQL (DuckDB) stating what the queries return ------------------------------
+
+GREETINGS_SQL = """
+SELECT partition, "offset", '(DSL) Hello, ' || coalesce(name, 'null') AS dsl,
+       '(Processor API) Hello, ' || coalesce(name, 'null') AS processor
+FROM players"""
+
+LABELLED_TAP_SQL = """
+SELECT partition, "offset", '[players]: ' || coalesce(key, 'null') || ', ' || coalesce(name, 'null') AS line
+FROM players"""

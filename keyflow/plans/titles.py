@@ -60,3 +60,12 @@ def titles_avro_table(spark: SparkSession, folder: str) -> DataFrame:
     """Titles round-tripped through an Avro-valued table in the work folder."""
     return keep_as_avro_table(spark, load(spark, folder, "titles"),
                               new_work_path(spark, "titles_avro"))
+
+
+# --- SQL (DuckDB) stating what the queries return ------------------------------
+
+TITLES_INCREMENTAL_PULL_SQL = """
+SELECT id, title, max(id) OVER () AS next_mark FROM titles"""
+
+TITLES_AVRO_TABLE_SQL = """
+SELECT id, title FROM titles"""
