@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import utc_date, utc_text
-from keyflow.operators.event_time import ROWS_PER_CHUNK, with_event_time
+from keyflow.operators.event_time import ROWS_PER_CHUNK, offset_chunk_width, with_event_time
 from keyflow.operators.joins import interval_join
 from keyflow.operators.windows import mark_late, window_counts
 from keyflow.sources.json_codec import encode_json
@@ -35,13 +35,20 @@ JOIN_WITHIN_MS = 60_000
 # --- timing and validation ----------------------------------------------------
 
 def timed_pulses(pulses: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Distinct pulse records with event time, fallback flag and stream time."""
-    return with_event_time(distinct_records(pulses), rows_per_chunk=rows_per_chunk)
+    """Distinct pulse records with event time, fallback flag and stream time.
+
+    The chunk width only sizes tasks, so it is measured on the raw topic
+    (redelivered copies barely change it) and the de-duplication shuffle
+    is not run a second time just to size chunks.
+    """
+    return with_event_time(distinct_records(pulses),
+                           chunk_width=offset_chunk_width(pulses, rows_per_chunk))
 
 
 def timed_temps(temps: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Distinct temperature records with event time."""
-    return with_event_time(distinct_records(temps), rows_per_chunk=rows_per_chunk)
+    return with_event_time(distinct_records(temps),
+                           chunk_width=offset_chunk_width(temps, rows_per_chunk))
 
 
 def reject_vitals(timed_pulse: DataFrame, timed_temp: DataFrame) -> DataFrame:
