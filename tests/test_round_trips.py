@@ -74,3 +74,9 @@ def test_sentiment_rows_are_the_mentions_with_scores(spark, folder):
         assert all(0.0 <= v < 1.0 for v in r)
     again = sentiment.entity_sentiment_job(spark, folder)
     assert rows_of(again) == rows_of(rows)
+
+
+def test_game_count_estimate_within_five_percent(spark, folder):
+    estimate = leaderboard.approx_leaderboard_count(spark, folder).first()["games_estimate"]
+    exact = leaderboard.leaderboard_count(spark, folder).first()["games"]
+    assert exact > 0 and abs(estimate - exact) / exact <= 0.05
