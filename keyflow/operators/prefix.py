@@ -46,21 +46,31 @@ def time_bucket(col: str | Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
-def busiest_group_seconds(df: DataFrame, group: str, time_col: str, rows_per_chunk: int,
-                          longest: int) -> int:
+def busiest_group_seconds(df: DataFrame, groups: str | Sequence[str], time_col: str,
+                          rows_per_chunk: int, longest: int) -> int:
     """Chunk width in seconds that gives the busiest group about
     ``rows_per_chunk`` rows per chunk on average, at most ``longest``.
 
-    One grouped count with map-side partial aggregation (a hot group costs
-    one partial row per input partition) and a scalar maximum over the
-    per-group rates.  Narrower chunks split a hot group over more tasks.
+    ``groups`` names one grouping column or several, each grouped on its
+    own; the width suits the busiest group of any of them.  One scan and one
+    grouped count (grouping sets, with map-side partial aggregation, so a
+    hot group costs one partial row per input partition), then a scalar
+    maximum over the per-group rates.  Narrower chunks split a hot group
+    over more tasks.
     """
+    keys = [groups] if isinstance(groups, str) else list(groups)
     t = F.unix_seconds(F.col(time_col))
-    per_group = (df.where(F.col(group).isNotNull())
-                 .groupBy(group).agg(F.count("*").alias("n"), F.min(t).alias("lo"),
-                                     F.max(t).alias("hi")))
-    rate = per_group.agg(F.max(F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1)))
-                         .alias("r")).first()["r"]
+    per_group = df.groupingSets([[k] for k in keys], *keys).agg(
+        F.count("*").alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"),
+        F.grouping_id().alias("_set"))
+    # A row belongs to the set of the one key not aggregated away; null keys are skipped.
+    own_key = F.lit(False)
+    for i, k in enumerate(keys):
+        bit = 1 << (len(keys) - 1 - i)
+        own_key = own_key | ((F.col("_set").bitwiseAND(F.lit(bit)) == 0) & F.col(k).isNotNull())
+    rate = (per_group.where(own_key)
+            .agg(F.max(F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1))).alias("r"))
+            .first()["r"])
     if not rate:
         return longest
     return int(max(1, min(longest, rows_per_chunk // rate)))

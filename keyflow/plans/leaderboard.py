@@ -189,9 +189,8 @@ def fold_chunk_seconds(scores: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK)
     one chunk, so the largest task of the as-of scan and of the board fold
     stays bounded however skewed the keys are; never wider than an hour.
     """
-    valid = valid_scores(scores)
-    return min(busiest_group_seconds(valid, key, "record_ts", rows_per_chunk, CHUNK_SECONDS)
-               for key in ("player_id", "product_id"))
+    return busiest_group_seconds(valid_scores(scores), ["player_id", "product_id"], "record_ts",
+                                 rows_per_chunk, CHUNK_SECONDS)
 
 
 def _enriched_with_width(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:

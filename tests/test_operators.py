@@ -253,3 +253,11 @@ def test_leaderboard_changelog_with_minute_chunks_matches_sql(spark):
                              load(spark, folder, "products"), chunk_seconds=60)
     updates = board_updates(enriched, chunk_seconds=60)
     assert_same(updates, duck(folder), LEADERBOARD_CHANGELOG_SQL)
+
+
+def test_busiest_group_over_several_keys(spark):
+    # "a" is the busiest player (20 rows/s); game 1 only reaches 10 rows/s.
+    rows = [("a", 1 + i % 2, _ts(i / 20)) for i in range(200)] + [(None, 3, _ts(0))] * 5
+    df = spark.createDataFrame(rows, "player string, game long, t timestamp")
+    assert busiest_group_seconds(df, ["player", "game"], "t", 40, 3600) == 2
+    assert busiest_group_seconds(df, ["game"], "t", 40, 3600) == 4
