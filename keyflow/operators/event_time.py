@@ -43,7 +43,8 @@ def offset_chunk_width(df: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> i
 def with_event_time(records: DataFrame, text: str = "timestamp", *,
                     chunk_width: int | None = None,
                     rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``parsed``, ``event_time``, ``fallback``, ``stream_time`` and ``time_reject``.
+    """Add ``parsed``, ``event_time``, ``fallback``, ``stream_time``, ``time_reject``
+    and ``final_stream_time`` (the partition's highest event time overall).
 
     ``time_reject`` is ``bad_timestamp`` (text that is not an ISO-8601
     instant) or ``no_time`` (no text and nothing earlier in the partition);
@@ -53,7 +54,7 @@ def with_event_time(records: DataFrame, text: str = "timestamp", *,
     parsed = records.withColumn("parsed", parse_iso_instant(text))
     scanned = running_max(parsed, ["partition"], ["offset"],
                           {"_prev": F.col("parsed")}, number_bucket("offset", width),
-                          include_current=False)
+                          include_current=False, with_total=True)
     event_time = F.when(F.col(text).isNotNull(), F.col("parsed")).otherwise(F.col("_prev"))
     reject = (F.when(F.col(text).isNotNull() & F.col("parsed").isNull(), "bad_timestamp")
               .when(F.col(text).isNull() & F.col("_prev").isNull(), "no_time"))
@@ -62,7 +63,8 @@ def with_event_time(records: DataFrame, text: str = "timestamp", *,
         "fallback": F.col(text).isNull(),
         "stream_time": F.greatest(F.col("_prev"), F.col("parsed")),
         "time_reject": reject,
-    }).drop("_prev")
+        "final_stream_time": F.col("_prev_total"),
+    }).drop("_prev", "_prev_total")
 
 
 def final_stream_time(timed: DataFrame) -> DataFrame:

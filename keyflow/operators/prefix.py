@@ -127,11 +127,13 @@ def running_last(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
                 values: Mapping[str, Column], bucket: Column, *,
-                include_current: bool = True) -> DataFrame:
+                include_current: bool = True, with_total: bool = False) -> DataFrame:
     """Add, for each named value, the running maximum so far in its group.
 
     Same chunked plan as :func:`running_last`; nulls are ignored and a group
-    with no value yet gives null.
+    with no value yet gives null.  With ``with_total`` each row also gets
+    ``{name}_total``, the maximum over its whole group, taken from the same
+    per-chunk summary table, so it costs no further pass over the rows.
     """
     tmp = {name: f"_v_{name}" for name in values}
     base = df.withColumn(_CHUNK, bucket).withColumns(
@@ -144,8 +146,11 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
     summary = base.groupBy(*by, _CHUNK).agg(*[F.max(tmp[n]).alias(f"_s_{n}") for n in values])
     w_carry = (Window.partitionBy(*by).orderBy(_CHUNK)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*by, _CHUNK, *[
-        F.max(f"_s_{n}").over(w_carry).alias(f"_c_{n}") for n in values])
+    carry_cols = [F.max(f"_s_{n}").over(w_carry).alias(f"_c_{n}") for n in values]
+    if with_total:
+        w_all = Window.partitionBy(*by)
+        carry_cols += [F.max(f"_s_{n}").over(w_all).alias(f"{n}_total") for n in values]
+    carry = summary.select(*by, _CHUNK, *carry_cols)
 
     out = _carry_join(in_chunk, carry, [*by, _CHUNK])
     # greatest() skips nulls, so a missing side leaves the other.

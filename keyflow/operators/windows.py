@@ -37,13 +37,16 @@ def window_counts(timed: DataFrame, keys: Sequence[str] = ("key",), *,
 
     The aggregate is keyed by (key, window), so a hot key spreads over its
     windows and Spark combines counts map-side.  The partition's final
-    stream time is a one-row-per-partition table, broadcast to the records.
+    stream time comes with the records from :func:`with_event_time`; for
+    other input it is a one-row-per-partition table broadcast to them.
     """
     marked = mark_late(timed.where(F.col("event_time").isNotNull()), size_seconds, grace_seconds)
-    finals = F.broadcast(final_stream_time(timed))
+    counted = marked.where(~F.col("late"))
+    if "final_stream_time" not in timed.columns:
+        counted = counted.join(F.broadcast(final_stream_time(timed)), "partition")
     grace = F.expr(f"INTERVAL {grace_seconds} SECONDS")
-    counted = (marked.where(~F.col("late")).join(finals, "partition")
-               .withColumn("_closed", F.col("window_end") + grace <= F.col("final_stream_time")))
+    counted = counted.withColumn("_closed",
+                                 F.col("window_end") + grace <= F.col("final_stream_time"))
     return counted.groupBy(*keys, "window_start", "window_end").agg(
         F.count("*").alias("count"), F.max("event_time").alias("latest_pulse"),
         F.max("_closed").alias("closed"))

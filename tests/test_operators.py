@@ -261,3 +261,16 @@ def test_busiest_group_over_several_keys(spark):
     df = spark.createDataFrame(rows, "player string, game long, t timestamp")
     assert busiest_group_seconds(df, ["player", "game"], "t", 40, 3600) == 2
     assert busiest_group_seconds(df, ["game"], "t", 40, 3600) == 4
+
+
+def test_running_max_total_is_the_group_maximum(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice("aab"), t, rng.choice([None, rng.randint(0, 99)])) for t in range(120)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    out = running_max(df, ["g"], ["t"], {"top": F.col("v")}, number_bucket("t", 9),
+                      with_total=True)
+    want = {}
+    for g, _, v in rows:
+        if v is not None:
+            want[g] = max(want.get(g, v), v)
+    assert {(r["g"], r["top_total"]) for r in out.collect()} == set(want.items())
