@@ -80,3 +80,15 @@ def test_game_count_estimate_within_five_percent(spark, folder):
     estimate = leaderboard.approx_leaderboard_count(spark, folder).first()["games_estimate"]
     exact = leaderboard.leaderboard_count(spark, folder).first()["games"]
     assert exact > 0 and abs(estimate - exact) / exact <= 0.05
+
+
+def test_whole_leaderboard_job_writes_its_outputs(spark, folder, scratch):
+    paths = leaderboard.run_leaderboard_job(spark, folder, f"{scratch}/leaderboard")
+    boards = spark.read.parquet(paths["boards"])
+    assert rows_of(boards) == rows_of(leaderboard.leaderboard_job(spark, folder))
+    rejects = spark.read.parquet(paths["rejects"])
+    assert rows_of(rejects) == rows_of(leaderboard.score_rejects(spark, folder))
+    updates = spark.read.json(paths["updates"])
+    enriched = leaderboard.scores_enriched(spark, folder)
+    assert rows_of(updates.select("partition", "offset")) == rows_of(
+        enriched.select("partition", "offset"))
