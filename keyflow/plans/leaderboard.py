@@ -241,6 +241,29 @@ def game_board_churn(spark: SparkSession, folder: str) -> DataFrame:
     return board_churn(enriched, chunk_seconds=width)
 
 
+def best_scores(enriched: DataFrame) -> DataFrame:
+    """Per player and game: scores sent, the best score and when it was first set.
+
+    One ``min_by`` aggregate keyed by (player, game): highest score first,
+    then earliest arrival.  It is combined map-side, so a hot player or
+    game costs one partial row per input partition.
+    """
+    pick = F.min_by(F.struct("score", "record_ts", "player_name", "game_name"),
+                    F.struct(-F.col("score"), *[F.col(c) for c in ARRIVAL_ORDER]))
+    per_pair = enriched.groupBy("player_id", "product_id").agg(
+        F.count("*").alias("scores"), pick.alias("_b"))
+    return per_pair.select("player_id", "product_id", "scores",
+                           F.col("_b.score").alias("best_score"),
+                           F.col("_b.record_ts").alias("set_at"),
+                           F.col("_b.player_name").alias("player_name"),
+                           F.col("_b.game_name").alias("game_name"))
+
+
+def player_best_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's best score per game, for player profiles."""
+    return best_scores(_enriched(spark, folder))
+
+
 def scores_with_players(spark: SparkSession, folder: str) -> DataFrame:
     """Temporal stream-table join of valid scores with players."""
     joined = join_players(load(spark, folder, "score_events"), load(spark, folder, "players"))
@@ -448,3 +471,11 @@ marked AS (
   FROM firsts e)
 SELECT product_id, count(*) AS scores, count(*) FILTER (WHERE changed) AS board_changes
 FROM marked GROUP BY product_id"""
+
+PLAYER_BEST_SCORES_SQL = _ENRICHED_CTE + """
+SELECT player_id, product_id, scores, b.score AS best_score, b.record_ts AS set_at,
+       b.player_name, b.game_name
+FROM (SELECT player_id, product_id, count(*) AS scores,
+             arg_min({'score': score, 'record_ts': record_ts, 'player_name': player_name,
+                      'game_name': game_name}, (-score, record_ts, partition, "offset")) AS b
+      FROM enriched GROUP BY player_id, product_id) best"""
