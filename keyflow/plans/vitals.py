@@ -206,6 +206,24 @@ def late_pulses(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "key", "event_time", "window_start", "stream_time")
 
 
+def late_share(timed_pulse: DataFrame) -> DataFrame:
+    """Per patient and UTC day of event time: pulses, late pulses and their share.
+
+    Keyed by (patient, day), so a hot patient spreads over its days and the
+    counts combine map-side.
+    """
+    marked = mark_late(timed_pulse.where(F.col("event_time").isNotNull()),
+                       WINDOW_SECONDS, GRACE_SECONDS)
+    per_day = marked.groupBy("key", utc_date("event_time").alias("day")).agg(
+        F.count("*").alias("pulses"), F.count_if("late").alias("late"))
+    return per_day.withColumn("late_share", F.col("late") / F.col("pulses"))
+
+
+def late_pulse_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pulses each monitor delivered too late, per day."""
+    return late_share(_pulses(spark, folder))
+
+
 def closed_pulse_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Final counts of closed windows."""
     return closed_windows(pulse_counts(_pulses(spark, folder))).select(
@@ -377,3 +395,8 @@ SELECT key, CAST(window_start AS DATE) AS day, count(*) AS alerts,
        max(heart_rate) AS max_heart_rate, max(body_temp.temperature) AS max_temperature
 FROM (""" + VITAL_ALERTS_SQL + """) a
 GROUP BY key, CAST(window_start AS DATE)"""
+
+LATE_PULSE_SHARE_SQL = _COUNTS_CTE + """
+SELECT key, CAST(make_timestamp(et * 1000) AS DATE) AS day, count(*) AS pulses,
+       count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM marked GROUP BY key, CAST(make_timestamp(et * 1000) AS DATE)"""
