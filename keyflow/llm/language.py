@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from keyflow.llm.tables import table
+from keyflow.llm.tables import sample_ids, table
 
 #: Labelled texts per language that the filters are built from, and n-grams kept for each.
 TEXTS_PER_LANGUAGE = 1500
@@ -111,10 +111,9 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     smallest hash of their id.  Rows without text or language teach nothing;
     without any labelled row, every text is predicted as unknown.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("text", "lang"))
+    # At most TEXTS_PER_LANGUAGE ids for each language.
+    chosen = (labelled.select("doc_id", "text").where("text IS NOT NULL")
+              .join(F.broadcast(sample_ids(labelled, "lang", TEXTS_PER_LANGUAGE)), "doc_id").select("text", "lang"))
     counts = (chosen.mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     share = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))

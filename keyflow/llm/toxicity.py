@@ -14,20 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 import zstandard
 
 from keyflow.llm.language import held_out
-from keyflow.llm.tables import table
+from keyflow.llm.tables import sample_ids, table
 
 #: Labelled texts of each class that the model is fitted on, and characters read of each of them.
-LEARN_TEXTS = {1: 2000, 0: 5000}
+LEARN_TEXTS = 4000
 LEARN_CHARS = 20_000
 #: Bytes of a window, and bytes that it shares with the next, so that no word is split in both.
 WINDOW, OVERLAP = 120, 12
 #: Bytes of each dictionary.
-DICTIONARY = 2048
+DICTIONARY = 3072
 #: Bytes of the pieces that tell classes apart; a piece marks a class if this share
 #: of its texts has it, and this many times the share of the other's.
 PIECE, LEAST_SHARE, LEAST_RATIO = 5, 0.01, 10
@@ -74,7 +74,7 @@ def train_dictionary(stretches: list[bytes]) -> bytes:
     """Content of a dictionary for the stretches; blank if there are too few to train one."""
     samples = [b"".join(stretches[i:i + 8]) for i in range(0, len(stretches), 8)]
     try:
-        return zstandard.train_dictionary(DICTIONARY, samples, d=6, k=12).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY, samples, d=6, k=16).as_bytes()
     except zstandard.ZstdError:
         return bytes(64)
 
@@ -128,21 +128,20 @@ def fit_weights(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) ->
     return weights
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model to ``labelled(doc_id, text, toxic)`` from a bounded sample of each class.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit a model to ``docs(doc_id, text)`` and ``labels(doc_id, toxic)`` from a bounded sample of each class.
 
     Two thirds of the sample train the dictionaries, the rest the weights.
     Unlabelled rows teach nothing; without labels every text scores one half,
     and with one class alone its texts' scores lean to that class.
     """
-    labelled = labelled.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(
-        "doc_id", "toxic", F.substring(F.coalesce("text", F.lit("")), 1, LEARN_CHARS).alias("text"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    most = F.when(F.col("toxic") == 1, LEARN_TEXTS[1]).otherwise(LEARN_TEXTS[0])
-    sample = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).toPandas()
-    sample = sample.sort_values(["toxic", "place"]).drop_duplicates("text")
-    seen = sample["place"] % 3 != 0
+    labels = labels.where("toxic IN (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    # At most LEARN_TEXTS ids for each class.
+    sample = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, LEARN_CHARS).alias("text")).join(
+        F.broadcast(sample_ids(labels, "toxic", LEARN_TEXTS)), "doc_id").toPandas()
+    sample = sample.sort_values(["toxic", "doc_id"]).drop_duplicates("text", ignore_index=True)
+    seen = sample.index % 3 != 0
     texts = {label: [b"".join(w[:WINDOW] for w in windows(t)) for t in sample.text[seen & (sample.toxic == label)]]
              for label in (0, 1)}
     both = texts[0] and texts[1]
@@ -172,6 +171,6 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").where(~held_out(4, 2)).select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
