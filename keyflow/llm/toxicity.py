@@ -148,10 +148,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(*(train_dictionary(marking_stretches(texts[a], texts[b])) if both else bytes(64)
                             for a, b in ((1, 0), (0, 1))))
     rest = sample[~seen]
+    if rest.empty:
+        model.weights = np.zeros(len(model.evidence("")))
+        return model
     share = rest["toxic"].map(lambda label: sizes[label] / (rest["toxic"] == label).sum())
-    evidence = np.array([model.evidence(t) for t in rest["text"]]).reshape(len(rest), -1)
-    model.weights = (fit_weights(evidence, rest["toxic"].to_numpy(), (share / share.mean()).to_numpy(float))
-                     if len(rest) else np.zeros(len(model.evidence(""))))
+    model.weights = fit_weights(np.array([model.evidence(t) for t in rest["text"]]),
+                                rest["toxic"].to_numpy(), (share / share.mean()).to_numpy(float))
     return model
 
 
