@@ -9,10 +9,9 @@ per (group, score), then the k highest scores.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,9 +52,13 @@ def ranked_array(df: DataFrame, group: Sequence[str], rank_col: str,
             .select(*group, F.transform("_a", lambda x: x["_e"]).alias(name)))
 
 
-def _group_value(v):
-    """A group value fit for equality tests: pandas gives NaN for a null id."""
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    """Rows as an Arrow batch of the declared types, so that nullable integers stay exact."""
+    kinds = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
+             T.StringType(): pa.string(), T.BooleanType(): pa.bool_()}
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, kinds[f.dataType]) for c, f in zip(columns, schema)], schema.fieldNames())
 
 
 def _board_merge(board: list[tuple], entries: list[tuple], k: int) -> list[tuple]:
@@ -84,7 +87,7 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
     carried into each chunk is folded from the small table of per-chunk top-k
     candidates, and each chunk then folds its own rows starting from its
     carry.  Both folds stream through hash-partitioned, sorted partitions with
-    ``mapInPandas``, so Python sees Arrow batches, never a whole group, and
+    ``mapInArrow``, so Python sees Arrow batches, never a whole group, and
     the largest unit of work is one chunk of one group.
     """
     fields = [score, *payload]
@@ -105,10 +108,10 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
     def carry_fold(batches):
         # Rows arrive sorted by (group, chunk, order); a board is folded per group.
         current, board, chunk_id, pending = object(), [], None, []
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for d in pdf.to_dict("records"):
-                g, c = _group_value(d[group]), d["_chunk"]
+            for d in batch.to_pylist():
+                g, c = d[group], d["_chunk"]
                 if g != current or c != chunk_id:
                     board = _board_merge(board, pending, k) if g == current else []
                     pending = []
@@ -116,12 +119,12 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
                     for entry in board:
                         out.append((g, c, *entry[1]))
                 pending.append((d[score], (*[d[o] for o in order], *[d[f] for f in fields])))
-            yield pd.DataFrame(out, columns=carry_cols)
+            yield _batch(out, carry_schema)
 
     carry = (cands.select(*carry_cols)
              .repartition(n_parts, group)
              .sortWithinPartitions(group, "_chunk", *order)
-             .mapInPandas(carry_fold, carry_schema))
+             .mapInArrow(carry_fold, carry_schema))
 
     keep_cols = list(keep)
     row_cols = list(dict.fromkeys([group, "_chunk", *order, *fields, *keep_cols]))
@@ -132,7 +135,6 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
                    for i in range(1, k + 1) for f in fields]
     out_schema = T.StructType([base.schema[group], *[base.schema[c] for c in keep_cols],
                                *slot_fields])
-    out_cols = out_schema.fieldNames()
 
     empty_slots = (None,) * (len(fields) * k)
 
@@ -141,14 +143,14 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
         # Columns are walked as plain lists; the flattened board is rebuilt only
         # when a score enters it, which is rare once the board has filled.
         current, board, slots = None, [], empty_slots
-        for pdf in batches:
-            groups, chunks = pdf[group].tolist(), pdf["_chunk"].tolist()
-            kinds, scores = pdf["_kind"].tolist(), pdf[score].tolist()
-            values = [pdf[f].tolist() for f in fields]
-            kept = [pdf[c].tolist() for c in keep_cols]
+        for batch in batches:
+            groups, chunks = batch[group].to_pylist(), batch["_chunk"].to_pylist()
+            kinds, scores = batch["_kind"].to_pylist(), batch[score].to_pylist()
+            values = [batch[f].to_pylist() for f in fields]
+            kept = [batch[c].to_pylist() for c in keep_cols]
             out = []
-            for i in range(len(pdf)):
-                at = (_group_value(groups[i]), chunks[i])
+            for i in range(batch.num_rows):
+                at = (groups[i], chunks[i])
                 if at != current:
                     current, board, slots = at, [], empty_slots
                 s = scores[i]
@@ -164,16 +166,8 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
                 if kinds[i] == 0:
                     continue
                 out.append((at[0], *[c[i] for c in kept], *slots))
-            yield pd.DataFrame(out, columns=out_cols)
+            yield _batch(out, out_schema)
 
     return (tagged.repartition(n_parts, group, "_chunk")
             .sortWithinPartitions(group, "_chunk", "_kind", *order)
-            .mapInPandas(chunk_fold, out_schema))
-
-
-def slots_to_array(df: DataFrame, k: int, fields: Sequence[str], name: str) -> DataFrame:
-    """Fold ``b{slot}_{field}`` columns back into an array of structs."""
-    structs = [F.struct(*[F.col(f"b{i}_{f}").alias(f) for f in fields]) for i in range(1, k + 1)]
-    arr = F.filter(F.array(*structs), lambda x: x[fields[0]].isNotNull())
-    slot_cols = [f"b{i}_{f}" for i in range(1, k + 1) for f in fields]
-    return df.withColumn(name, arr).drop(*slot_cols)
+            .mapInArrow(chunk_fold, out_schema))

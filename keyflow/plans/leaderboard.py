@@ -18,7 +18,7 @@ from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.event_time import ROWS_PER_CHUNK
 from keyflow.operators.prefix import busiest_group_seconds, time_bucket
 from keyflow.operators.topk import (board_changelog, first_per_value, ranked_array,
-                                    slots_to_array, top_k)
+                                    top_k)
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import ARRIVAL_ORDER, load
 

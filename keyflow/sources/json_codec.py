@@ -22,6 +22,17 @@ def to_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it.
+
+    Parsers stop at the end of the first value.  Inside a list, and as the value
+    of a field, the text parses only if no more than white space follows it.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (in_list == 1) & (F.size(in_field) == 1), F.lit(False))
+
+
 def has_field(keys: Column, name: str) -> Column:
     """Whether a decoded object's key list contains ``name``."""
     return F.array_contains(keys, name)

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
+
+from keyflow.sources.json_codec import is_one_object, to_long
 
 SEPARATOR = "|"
 
@@ -40,7 +42,9 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
     """Split and decode lines; ``reject`` names lines that do not decode.
 
     Output: ``source, line_no, key`` (null for bare lines), the schema's
-    fields, and ``reject`` (null when the line decoded).
+    fields, and ``reject`` (null when the line decoded): ``no_separator``,
+    ``empty``, ``bad_json`` (not one JSON object) or ``bad_field`` (a value that
+    isn't of its field's type; quoted numbers are).
     """
     if keyed:
         parts = F.split(F.col("value"), r"\|", 2)
@@ -52,12 +56,22 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
         payload = F.col("value")
     staged = lines.select("source", "line_no", key.alias("key"), payload.alias("_json"))
     decoded = staged.select(
-        "source", "line_no", "key", "_json", F.json_object_keys("_json").alias("_keys"),
-        F.from_json("_json", schema).alias("_v"))
+        "source", "line_no", "key", "_json", is_one_object(F.col("_json")).alias("_whole"),
+        F.from_json("_json", ", ".join(f"`{f.name}` string" for f in schema.fields)).alias("_v"))
+
+    def typed(field):
+        text = F.col("_v")[field.name]
+        if isinstance(field.dataType, StringType):
+            return text
+        return to_long(text) if isinstance(field.dataType, LongType) else text.try_cast(field.dataType)
+
+    wrong = F.lit(False)
+    for field in schema.fields:
+        wrong = wrong | (F.col("_v")[field.name].isNotNull() & typed(field).isNull())
     reject = (F.when(F.col("_json").isNull(), "no_separator" if keyed else "empty")
-              .when(F.col("_keys").isNull() | F.col("_v").isNull(), "bad_json"))
+              .when(~F.col("_whole"), "bad_json").when(wrong, "bad_field"))
     return decoded.select("source", "line_no", "key",
-                          *[F.col(f"_v.{f.name}").alias(f.name) for f in schema.fields],
+                          *[typed(f).alias(f.name) for f in schema.fields],
                           reject.alias("reject"))
 
 

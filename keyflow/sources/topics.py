@@ -47,18 +47,13 @@ def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame, time_col: str = "record_ts",
-                     delay: str = "1 hour") -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: rows equal in ``(partition, offset)``.
 
-    In batch the shuffle is hashed on the record id, which is close to
-    uniform, so no key can concentrate work; partial de-duplication happens
-    map-side.  On a stream, copies carry the same time as the original, so
-    de-duplication keeps ids only for ``delay`` behind the watermark on
-    ``time_col`` and the state stays bounded.
+    The shuffle is hashed on the record id, which is close to uniform, so no
+    key can concentrate work; partial de-duplication happens map-side.
+    Streaming jobs call this for each micro-batch.
     """
-    if df.isStreaming:
-        return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(RECORD_ID)
     return df.dropDuplicates(RECORD_ID)
 
 

@@ -15,7 +15,7 @@ from keyflow.plans.sentiment import ENTITY_SENTIMENT_AVRO, reject_tweets, sentim
 from keyflow.schemas import ENTITY_SENTIMENT
 from keyflow.sources.avro import AVRO_FORMAT, write_avro
 from keyflow.sources.topics import distinct_records, read_topic_stream, replay_from
-from keyflow.streaming.runner import batch_path, each_batch, run
+from keyflow.streaming.runner import batch_path, each_batch, run, without_earlier
 
 
 def entity_sentiment_stream(spark: SparkSession, source: str, out: str, checkpoint: str, *,
@@ -25,28 +25,27 @@ def entity_sentiment_stream(spark: SparkSession, source: str, out: str, checkpoi
     tweets = read_topic_stream(spark, source, schemas.TWEETS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_avro(sentiment_rows(batch).select("partition", "offset", "token_pos",
-                                                *ENTITY_SENTIMENT.fieldNames()),
+        rows = without_earlier(sentiment_rows(batch), f"{out}/results", batch_id, AVRO_FORMAT)
+        write_avro(rows.select("partition", "offset", "token_pos", *ENTITY_SENTIMENT.fieldNames()),
                    batch_path(f"{out}/results", batch_id))
-        reject_tweets(batch).write.mode("overwrite").parquet(
-            batch_path(f"{out}/rejects", batch_id))
+        without_earlier(reject_tweets(batch), f"{out}/rejects", batch_id).write.mode(
+            "overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
 
-    deduped = distinct_records(tweets)
-    return run(each_batch(deduped, checkpoint, handle), available_now=available_now)
+    return run(each_batch(tweets, checkpoint, handle), available_now=available_now)
 
 
 def season_changes_stream(spark: SparkSession, source: str, out: str, checkpoint: str, *,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Season changes to ``out/results`` (Avro) and rejects to ``out/rejects``."""
-    changes = distinct_records(read_topic_stream(spark, source, schemas.PRODUCTION_CHANGES,
-                                                 max_files_per_trigger))
+    changes = read_topic_stream(spark, source, schemas.PRODUCTION_CHANGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_avro(season_changes(batch).select(*SEASON_CHANGE_COLUMNS),
-                   batch_path(f"{out}/results", batch_id))
-        reject_changes(batch).write.mode("overwrite").parquet(
-            batch_path(f"{out}/rejects", batch_id))
+        records = distinct_records(batch)
+        rows = without_earlier(season_changes(records), f"{out}/results", batch_id, AVRO_FORMAT)
+        write_avro(rows.select(*SEASON_CHANGE_COLUMNS), batch_path(f"{out}/results", batch_id))
+        without_earlier(reject_changes(records), f"{out}/rejects", batch_id).write.mode(
+            "overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
 
     return run(each_batch(changes, checkpoint, handle), available_now=available_now)
 

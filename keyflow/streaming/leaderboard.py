@@ -3,11 +3,10 @@
 The score, player and game topics are read as one stream (a union tagged by
 topic), so one checkpoint holds all source positions.  Each micro-batch:
 
-1. appends its player and game versions to the changelog state and keeps
-   a latest-version snapshot per key (tombstones applied);
-2. enriches its scores as of arrival against the previous snapshot plus the
-   batch's own versions (input arrives in arrival order, so nothing newer
-   than the batch is needed);
+1. appends its player and game versions to the history of versions;
+2. enriches its scores, and those still waiting, as of their arrival against
+   the whole history, so a topic may be read ahead of the others; scores that
+   find no version yet wait for the next batch;
 3. folds the scores into the boards, starting from the previous batch's
    board places, emitting one keyed JSON update per enriched score;
 4. writes rejects, updates and the new board places under folders named by
@@ -26,40 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow import schemas
 from keyflow.plans.leaderboard import (CHUNK_SECONDS, ENRICHED_FIELDS, board_places,
                                        board_updates, encode_board_updates, enrich_scores,
-                                       ranked_array, reject_scores)
-from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runner import batch_path, each_batch, run
+                                       ranked_array, reject_scores, valid_scores)
+from keyflow.sources.topics import RECORD_ID, read_topic_stream
+from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, latest_batch, run
 
 TOPICS = ("score_events", "players", "products")
 
 
-def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
-    """The highest committed batch id below ``before`` under ``root``.
-
-    Reads folder names only (a file-system listing on the driver), so the
-    cost does not grow with the size of the state, and a folder counts only
-    once its write committed (its ``_SUCCESS`` marker exists).
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("batch=")):
-            continue
-        batch = int(name[len("batch="):])
-        if batch < before and (best is None or batch > best) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = batch
-    return best
-
-
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The state written by the latest batch before ``batch_id``, if any."""
-    last = _latest_batch(spark, root, batch_id)
+    last = latest_batch(spark, root, batch_id)
     if last is None:
         return None
     return spark.read.parquet(batch_path(root, last))
@@ -83,18 +58,19 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
                     for t in ("players", "products")}
         tables = {}
         for t, new in versions.items():
-            prev = _previous(spark, f"{state}/{t}", batch_id)
-            prev_rows = (prev.select(*schemas.PLAYERS.fieldNames())
-                         if prev is not None else new.limit(0))
-            known = prev_rows.unionByName(new)
-            tables[t] = known
-            _latest_versions(known).write.mode("overwrite").parquet(
-                batch_path(f"{state}/{t}", batch_id))
+            new.write.mode("overwrite").parquet(batch_path(f"{state}/{t}", batch_id))
+            earlier = earlier_batches(spark, f"{state}/{t}", batch_id)
+            tables[t] = new if earlier is None else new.unionByName(earlier.select(*new.columns))
 
         reject_scores(scores).write.mode("overwrite").parquet(
             batch_path(f"{out}/rejects", batch_id))
+        waiting = _previous(spark, f"{state}/waiting", batch_id)
+        if waiting is not None:
+            scores = scores.unionByName(waiting.select(*scores.columns))
         enriched = enrich_scores(scores, tables["players"], tables["products"],
-                                 chunk_seconds=chunk_seconds)
+                                 chunk_seconds=chunk_seconds).persist()
+        (valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti")
+         .write.mode("overwrite").parquet(batch_path(f"{state}/waiting", batch_id)))
         prev_places = _previous(spark, f"{state}/places", batch_id)
         new_rows = enriched.withColumn("_old", F.lit(False))
         if prev_places is not None:
@@ -111,18 +87,11 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         (board_places(rows.drop("_old")).drop("rank")
          .write.mode("overwrite").parquet(batch_path(f"{state}/places", batch_id)))
         rows.unpersist()
+        enriched.unpersist()
 
     return run(each_batch(merged, checkpoint, handle), available_now=available_now)
 
 
-def _latest_versions(changelog: DataFrame) -> DataFrame:
-    """The last version per key, tombstones kept (they hide older versions)."""
-    order = F.struct("record_ts", "partition", "offset")
-    latest = changelog.groupBy("key").agg(
-        F.max_by(F.struct(*changelog.columns), order).alias("_v"))
-    return latest.select("_v.*")
-
-
 def current_boards(spark: SparkSession, state: str) -> DataFrame:
     """Boards as of the last completed batch: ``product_id, high_scores``."""
     places = _previous(spark, f"{state}/places", 1 << 62)

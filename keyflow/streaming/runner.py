@@ -4,15 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keyflow.sources.topics import RECORD_ID
+
 
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's output under ``root``."""
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """The highest committed batch id below ``before`` under ``root``.
+
+    Reads folder names only (a file-system listing on the driver), so the
+    cost does not grow with the size of the state, and a folder counts only
+    once its write committed (its ``_SUCCESS`` marker exists).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        batch = int(name[len("batch="):])
+        if batch < before and (best is None or batch > best) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            best = batch
+    return best
+
+
+def earlier_batches(spark: SparkSession, root: str, batch_id: int,
+                    file_format: str = "parquet") -> DataFrame | None:
+    """All rows written under ``root`` by batches before ``batch_id``, if there are any."""
+    if latest_batch(spark, root, batch_id) is None:
+        return None
+    return spark.read.format(file_format).load(root).where(F.col("batch") < batch_id)
+
+
+def without_earlier(rows: DataFrame, root: str, batch_id: int,
+                    file_format: str = "parquet") -> DataFrame:
+    """``rows`` without redelivered records that an earlier batch wrote under ``root``.
+
+    However late a record arrives, it is kept once: nothing is dropped by age.
+    Only earlier rows in the offset range of this batch are compared.
+    """
+    earlier = earlier_batches(rows.sparkSession, root, batch_id, file_format)
+    span = rows.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+    if earlier is None or span["low"] is None:
+        return rows
+    seen = earlier.where(F.col("offset").between(span["low"], span["high"])).select(*RECORD_ID)
+    return rows.join(seen.distinct(), RECORD_ID, "left_anti")
+
+
 def run(writer: DataStreamWriter, *, available_now: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
     """Start a query; with ``available_now`` process what exists, then stop."""

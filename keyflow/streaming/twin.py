@@ -7,11 +7,9 @@ each micro-batch's records in arrival order into the ``desired`` and
 the append clock of the topics (record time, the time each record reached the
 log).  Each record first checks whether a sweep (a five-minute tick at or
 after both the reported version's arrival and its reported time plus seven
-days) came before it and, if so, starts the device empty; a device that
-receives nothing more is removed by an event-time timeout once the
-watermark passes its sweep.  A processing-time timeout would make Spark
-schedule a batch on every trigger, so a catch-up run could never finish;
-the append clock also makes replays give the same deletions.
+days) came before it and, if so, starts the device empty.  No timer removes
+silent devices, because the watermark that it needs would drop late records;
+a silent device costs one row of state until it reports again.
 """
 
 from __future__ import annotations
@@ -55,9 +53,6 @@ def _first_sweep(reported_ms: int, wall_ms: int) -> int:
 
 
 def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
     slots = {"desired": None, "reported": None}
     reported_ms = reported_wall = None
     if state.exists:
@@ -86,20 +81,14 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
                     "desired": slots["desired"], "reported": slots["reported"]})
     flat = [slots[s][f] if slots[s] else None for s in ("desired", "reported") for f in _SLOT]
     state.update(tuple(flat) + (reported_ms, reported_wall))
-    if reported_ms is not None:
-        # Devices that receive nothing more are dropped once the clock passes
-        # their sweep; later records check the sweep themselves (above).
-        due = _first_sweep(reported_ms, reported_wall)
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
 
 def twin_stream(spark: SparkSession, reported: str, desired: str, out: str, checkpoint: str, *,
-                clock_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True) -> StreamingQuery:
     """Publish the twin after every record to ``out`` (JSON lines keyed by device).
 
-    ``clock_delay`` is how far a record's append time may trail the newest
-    one seen before the record is treated as late and dropped.
+    Every record is applied, however late it arrives.
     """
     records = turbine_records(read_topic_stream(spark, reported, schemas.TURBINE_STATES),
                               read_topic_stream(spark, desired, schemas.TURBINE_STATES))
@@ -107,10 +96,9 @@ def twin_stream(spark: SparkSession, reported: str, desired: str, out: str, chec
                                                  "wall_ms": F.unix_millis("record_ts")})
     wind = F.col("wind_speed_mph")
     events = (events.withColumn("wind_speed_mph",
-                                F.when(wind.isNull(), F.lit(0.0)).otherwise(wind))
-              .withWatermark("record_ts", clock_delay))
+                                F.when(wind.isNull(), F.lit(0.0)).otherwise(wind)))
     twins = events.groupBy("key").applyInPandasWithState(
-        _fold, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _fold, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
     writer = (twins.select("key", F.to_json(F.struct("desired", "reported")).alias("value"),
                            "source", "partition", "offset", "pos")
               .writeStream.outputMode("append").format("json").option("path", out)
