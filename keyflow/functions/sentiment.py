@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.functions.text import entity_tokens
+
 SCORE_COLUMNS = ["sentiment_score", "sentiment_magnitude", "salience"]
 
 _MANTISSA = (1 << 53) - 1
@@ -34,6 +36,30 @@ def hash_scorer(df: DataFrame, identity: Sequence[str] = ("id", "token_pos", "en
     return df.withColumns({name: unit_hash(*cols, salt=name) for name in SCORE_COLUMNS})
 
 
+#: Words of the built-in model.
+POSITIVE_WORDS = ["moon", "hodl", "buy", "pump", "rally", "bullish", "long", "up"]
+NEGATIVE_WORDS = ["sell", "dip", "dump", "crash", "bearish", "short", "down"]
+
+
+def word_list_scorer(positive: Sequence[str] = POSITIVE_WORDS,
+                     negative: Sequence[str] = NEGATIVE_WORDS) -> Callable[[DataFrame], DataFrame]:
+    """A sentiment model that counts positive and negative tokens of ``text``.
+
+    The score is ``(1 + p) / (2 + p + n)``, one half without any such word;
+    the magnitude is the share of tokens that are such words, and the salience
+    the share of tokens that name the entity.
+    """
+    def score(df: DataFrame) -> DataFrame:
+        words = entity_tokens("text")
+        count = lambda test: F.size(F.filter(words, test))
+        p, n = (count(lambda w: w.isin(list(known))) for known in (positive, negative))
+        total = F.greatest(F.size(words), F.lit(1))
+        return df.withColumns({"sentiment_score": (1 + p) / (2 + p + n), "sentiment_magnitude": (p + n) / total,
+                               "salience": count(lambda w: w == F.col("entity")) / total})
+
+    return score
+
+
 def pandas_scorer(model: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[DataFrame], DataFrame]:
     """Wrap a pandas model (rows in, the three score columns out) as a scorer."""
 

@@ -318,7 +318,8 @@ LOOKUP_GAMES = [7, 999999]
 
 def leaderboard_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked board of the requested games."""
-    return lookup_board(board_places(_enriched(spark, folder)), LOOKUP_GAMES)
+    asked = _enriched(spark, folder).where(F.col("product_id").isin(LOOKUP_GAMES))
+    return lookup_board(board_places(asked), LOOKUP_GAMES)
 
 
 def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,8 @@ TITLES_INDEX = "titles"
 
 def incremental_pull(titles: DataFrame, mark: int | None) -> DataFrame:
     """Rows above ``mark`` with ``next_mark``, the highest id returned."""
-    rows = rows_after(titles, mark).select("id", "title")
-    next_mark = highest_id(rows)
+    next_mark = highest_id(rows_after(titles, mark))
+    rows = rows_after(titles, mark, upper=next_mark).select("id", "title")
     return rows.withColumn("next_mark", F.lit(next_mark).cast("bigint"))
 
 

@@ -194,8 +194,8 @@ LOOKUP_KEYS = ["500003", "no-such-device"]
 
 def twin_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Current twins of the requested devices (expired and unknown give no rows)."""
-    twins = digital_twin_job(spark, folder)
-    return twins.where(F.col("key").isin(LOOKUP_KEYS))
+    events = with_commands(_records(spark, folder).where(F.col("key").isin(LOOKUP_KEYS)))
+    return twins_as_of(events, clock_after_records(spark, folder), device_chunk_seconds(events))
 
 
 def twin_state_changelog(spark: SparkSession, folder: str) -> DataFrame:

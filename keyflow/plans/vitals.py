@@ -131,7 +131,7 @@ def run_vital_alerts_job(spark: SparkSession, folder: str, out: str) -> dict[str
 
 def write_counts(counts: DataFrame, path: str) -> None:
     """Store window counts partitioned by the window's UTC date, for range pruning."""
-    (counts.withColumn("window_date", F.to_date(F.col("window_start")))
+    (counts.withColumn("window_date", utc_date("window_start"))
      .write.mode("overwrite").partitionBy("window_date").parquet(path))
 
 

@@ -12,9 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def rows_after(table: DataFrame, mark: int | None, id_col: str = "id") -> DataFrame:
-    """Rows whose id exceeds ``mark`` (all rows when there is no mark)."""
-    return table if mark is None else table.where(F.col(id_col) > F.lit(mark))
+def rows_after(table: DataFrame, mark: int | None, id_col: str = "id",
+               upper: int | None = None) -> DataFrame:
+    """Rows whose id exceeds ``mark``, up to ``upper`` (no bound where one is None).
+
+    A live table answers every pass anew.  A pull therefore fixes ``upper``
+    before it reads, and rows that arrive meanwhile are left to the next one.
+    """
+    if mark is not None:
+        table = table.where(F.col(id_col) > F.lit(mark))
+    return table if upper is None else table.where(F.col(id_col) <= F.lit(upper))
 
 
 def highest_id(df: DataFrame, id_col: str = "id") -> int | None:
@@ -38,7 +45,7 @@ def read_jdbc_after(spark: SparkSession, url: str, table: str, mark: int | None,
                              numPartitions=num_partitions, properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
-    return rows_after(df, mark, id_col)
+    return rows_after(df, mark, id_col, upper_bound)
 
 
 def index_documents(rows: DataFrame, index: str, id_col: str = "id") -> DataFrame:
@@ -87,10 +94,10 @@ def append_to_index(spark: SparkSession, table: DataFrame, path: str, index: str
                     id_col: str = "id") -> DataFrame:
     """Append documents for rows newer than the index holds; return those rows.
 
-    The mark is fixed before writing, so the returned rows are exactly the
+    Both marks are fixed before writing, so the returned rows are exactly the
     ones appended, and a rerun with nothing new appends and returns nothing.
     """
     mark = index_mark(spark, path, id_col)
-    new_rows = rows_after(table, mark, id_col)
+    new_rows = rows_after(table, mark, id_col, highest_id(table, id_col))
     write_bulk(index_documents(new_rows, index, id_col), path)
     return new_rows
