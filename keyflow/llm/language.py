@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-import re
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,6 @@ SLOT_BITS = 18
 UNKNOWN = "und"
 
 _PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 # After lower-casing, a-z and the bytes of non-ASCII characters stay; the rest separates words.
 _BYTES = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -79,7 +77,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with most n-grams, and the share of all n-grams that it contains."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, counts = 0, np.zeros(8 * len(self.planes), np.int64)
         for codes in grams(text):

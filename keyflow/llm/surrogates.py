@@ -49,7 +49,10 @@ NAMES = {
 _SYLLABLES = {"Latin": ["ba", "del", "mir", "no", "ra", "sen", "ti", "vo"],
               "Cyrillic": ["ва", "дел", "мир", "но", "ра", "сен", "ти", "во"],
               "Greek": ["βα", "δελ", "μιρ", "νο", "ρα", "σεν", "τι", "βο"]}
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_LETTERS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
+            "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+#: Redraws of an address after which its surrogate grows longer, so that short ones can't run out.
+SAME_LENGTH_DRAWS = 8
 
 
 def _draw(key: str, *about: Column | str) -> Column:
@@ -66,11 +69,14 @@ def _pick(options: list[str], number: Column) -> Column:
 
 
 def _reshaped(value: Column, drawn: Column) -> Column:
-    """``value`` with every digit and letter drawn anew and everything else in place."""
+    """``value`` with every digit and letter drawn anew, in its script, and everything else in place."""
     def changed(sign: Column, i: Column) -> Column:
         # Longer values go on from the start of the digits, each time with another factor.
         number = _number(drawn, F.pmod(i * 3, F.lit(60)) + 1) * (F.floor(i / 20).cast("int") * 2 + 1)
-        letter = F.substring(F.lit(_LETTERS), F.pmod(number, F.lit(26)) + 1, F.lit(1))
+        of = lambda script: F.substring(
+            F.lit(_LETTERS[script]), F.pmod(number, F.lit(len(_LETTERS[script]))) + 1, F.lit(1))
+        letter = (F.when(sign.rlike(r"\p{IsCyrillic}"), of("Cyrillic")).when(sign.rlike(r"\p{IsGreek}"), of("Greek"))
+                  .otherwise(of("Latin")))
         return (F.when(sign.rlike(r"\p{Nd}"), F.pmod(number, F.lit(10)).cast("string"))
                 .when(sign.rlike(r"\p{Lu}"), F.upper(letter)).when(sign.rlike(r"\p{L}"), letter).otherwise(sign))
 
@@ -94,7 +100,8 @@ def surrogate(key: str) -> Column:
     host = F.substring_index(value, "@", -1)
     ending = F.substring_index(host, ".", -1)
     address = F.concat(
-        _reshaped(F.substring_index(value, "@", 1), drawn), F.lit("@"),
+        _reshaped(F.substring_index(value, "@", 1), drawn),
+        F.when(attempt > SAME_LENGTH_DRAWS, F.substring(drawn, 57, 8)).otherwise(""), F.lit("@"),
         # One host stays one host.
         _reshaped(F.substring(host, F.lit(1), F.length(host) - F.length(ending)), _draw(key, F.lit("host"), F.lower(host))), ending)
     octets = F.concat_ws(".", *(F.pmod(_number(drawn, 4 * i + 1), F.lit(254)) + 1 for i in range(4)))

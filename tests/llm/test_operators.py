@@ -276,3 +276,17 @@ def test_operators_accept_empty_tables(spark):
 def test_secret_digest(spark, sf0001):
     row = secrets.document_secrets(spark, sf0001).where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_address_surrogates_keep_script_and_never_run_out(spark):
+    # Made-up addresses: all one-letter names at two hosts that are as short, and one in Cyrillic.
+    short = [("email", f"{name}@{host}.com") for host in "xy" for name in "abcdefghijklmnopqrstuvwxyz"]
+    people = spark.createDataFrame(short + [("email", "иван@почта.рф")], "kind string, value string")
+    found = {r.value: r.surrogate for r in surrogates.assign_surrogates(people, "k").collect()}
+    assert len(set(found.values())) == 53 and not set(found) & set(found.values())
+    assert re.fullmatch(r"[а-я]{4}@[а-я]{5}\.рф", found["иван@почта.рф"])
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    filters = language.LanguageFilters.build({"en": [1, 2, 3]})
+    assert filters.predict("12 ² ½ _ !") == (language.UNKNOWN, 0.0) and filters.predict("é")[0] == "en"
