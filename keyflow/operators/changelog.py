@@ -41,14 +41,16 @@ def _count_at_most(df: DataFrame, limit: int) -> bool:
 def as_of_join(events: DataFrame, table: DataFrame, *, event_key: Column,
                table_key: str, values: Mapping[str, str], tombstone: Column,
                time_col: str = "record_ts", tiebreak: Sequence[str] = ("partition", "offset"),
-               bucket_seconds: int = 3600, broadcast_max_rows: int | None = None) -> DataFrame:
+               bucket_seconds: int = 3600, broadcast_max_rows: int | None = None,
+               state: str | None = None) -> DataFrame:
     """Inner join of each event with the table version current at its time.
 
     A version applies to an event when its ``time_col`` is at or before the
     event's; among those the last by ``(time_col, *tiebreak)`` wins.  Events
     whose current version is a tombstone, or that precede every version of
     their key, are dropped.  ``values`` maps output column names to table
-    columns.
+    columns.  With ``state`` named, such events stay, and that column says
+    whether their key was ``found``, ``deleted`` or ``unknown``.
 
     Two physical plans give the same rows:
 
@@ -75,7 +77,7 @@ def as_of_join(events: DataFrame, table: DataFrame, *, event_key: Column,
         iv = F.broadcast(intervals)
         cond = ((keyed["_k"] == iv["_tk"]) & (keyed[time_col] >= iv["_from"])
                 & (iv["_to"].isNull() | (keyed[time_col] < iv["_to"])))
-        matched = keyed.join(iv, cond, "inner")
+        matched = keyed.join(iv, cond, "left" if state else "inner")
     else:
         ev_type = F.struct(*[F.col(c) for c in ev_cols])
         ver_type = value_struct
@@ -94,9 +96,11 @@ def as_of_join(events: DataFrame, table: DataFrame, *, event_key: Column,
         matched = (scanned.where(F.col("_kind") == 1)
                    .select(*[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
                            F.col("_match").alias("_ver")))
-    return (matched.where(F.col("_ver").isNotNull() & ~F.col("_ver._tomb"))
-            .select(*[F.col(c) for c in ev_cols],
-                    *[F.col(f"_ver.{dst}").alias(dst) for dst in values]))
+    columns = [*[F.col(c) for c in ev_cols], *[F.col(f"_ver.{dst}").alias(dst) for dst in values]]
+    if state:
+        found = F.when(F.col("_ver").isNull(), "unknown").when(F.col("_ver._tomb"), "deleted").otherwise("found")
+        return matched.select(*columns, found.alias(state))
+    return matched.where(F.col("_ver").isNotNull() & ~F.col("_ver._tomb")).select(*columns)
 
 
 def _struct_type(df: DataFrame, expr: Column):

@@ -49,7 +49,7 @@ def season_changes(changes: DataFrame) -> DataFrame:
         F.coalesce(F.col("after.season_id"), F.col("before.season_id")).alias("season_id"),
         F.col("before.episode_count").alias("old_episode_count"),
         F.col("after.episode_count").alias("new_episode_count"),
-        "created_at", "event_time")
+        "created_at", "event_time", "record_ts")
 
 
 def declare_change_stream(spark: SparkSession, changes: DataFrame, name: str) -> str:
@@ -61,15 +61,35 @@ def declare_change_stream(spark: SparkSession, changes: DataFrame, name: str) ->
     return name
 
 
-#: The season-change stream as SQL over a declared change stream ``{source}``.
-SEASON_CHANGES_STATEMENT = """
-SELECT partition, offset, rowkey, title_id,
-       IFNULL(after.season_id, before.season_id) AS season_id,
-       before.episode_count AS old_episode_count,
-       after.episode_count AS new_episode_count,
-       created_at, event_time
-FROM {source}
-WHERE change_type = 'season_length' AND event_time IS NOT NULL"""
+def current_episode_counts(spark: SparkSession, changes: str, titles: str) -> DataFrame:
+    """Episode count of every season after its latest change, by SQL over two declared tables.
+
+    ``changes`` names flattened season changes and ``titles`` the titles.
+    Event time decides which change is the latest, then arrival; changes
+    without a title, a season or a new count say nothing and are left out.
+    """
+    return spark.sql(f"""
+        WITH latest AS (
+            SELECT title_id, season_id, count(*) AS changes, max(event_time) AS last_changed,
+                   max_by(new_episode_count, struct(event_time, record_ts, partition, offset)) AS episode_count
+            FROM {changes}
+            WHERE title_id IS NOT NULL AND season_id IS NOT NULL AND new_episode_count IS NOT NULL
+            GROUP BY title_id, season_id)
+        SELECT title_id, season_id, title, episode_count, changes, last_changed
+        FROM latest LEFT JOIN {titles} ON id = title_id""")
+
+
+def run_season_catalogue_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Write the current episode counts and the change records that were set aside."""
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("rejects", "counts")}
+    changes = _changes(spark, folder)
+    reject_changes(changes).write.mode("overwrite").parquet(paths["rejects"])
+    raw = declare_change_stream(spark, changes, "production_changes_stream")
+    season_changes(spark.table(raw)).createOrReplaceTempView("season_changes_stream")
+    load(spark, folder, "titles").createOrReplaceTempView("titles_table")
+    counts = current_episode_counts(spark, "season_changes_stream", "titles_table")
+    counts.write.mode("overwrite").parquet(paths["counts"])
+    return paths
 
 
 def insert_values(spark: SparkSession, table: str, columns: Sequence[str],
@@ -100,6 +120,12 @@ def season_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return season_changes(_changes(spark, folder)).select(*SEASON_CHANGE_COLUMNS)
 
 
+def season_episode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current episode count per title and season, for the programme catalogue."""
+    paths = run_season_catalogue_job(spark, folder, new_work_path(spark, "season-catalogue"))
+    return spark.read.parquet(paths["counts"])
+
+
 def change_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event time of every change record."""
     return with_event_time(_changes(spark, folder)).select(
@@ -156,6 +182,17 @@ SELECT partition, "offset", rowkey, title_id, coalesce(after.season_id, before.s
        created_at, event_time
 FROM timed WHERE event_time IS NOT NULL AND change_type = 'season_length'"""
 
+SEASON_EPISODE_COUNTS_SQL = _TIMED_CHANGES_CTE + """,
+lengths AS (
+  SELECT title_id, coalesce(after.season_id, before.season_id) AS season_id, after.episode_count AS episodes,
+         event_time, (event_time, record_ts, partition, "offset") AS arrival
+  FROM timed WHERE event_time IS NOT NULL AND change_type = 'season_length')
+SELECT l.title_id, l.season_id, any_value(t.title) AS title, arg_max(l.episodes, l.arrival) AS episode_count,
+       count(*) AS changes, max(l.event_time) AS last_changed
+FROM lengths l LEFT JOIN titles t ON t.id = l.title_id
+WHERE l.title_id IS NOT NULL AND l.season_id IS NOT NULL AND l.episodes IS NOT NULL
+GROUP BY l.title_id, l.season_id"""
+
 INSERT_CHANGE_ROWS_SQL = """
 SELECT uuid, title_id, change_type, before, after, created_at FROM production_changes
 UNION ALL

@@ -98,8 +98,9 @@ def enrich_scores(scores: DataFrame, players: DataFrame, products: DataFrame, *,
                   game_broadcast_rows: int | None = GAME_BROADCAST_ROWS) -> DataFrame:
     """Scores enriched with player and game as of arrival.
 
-    Returns ``partition, offset, record_ts`` and the five enriched fields; ids
-    come from the table values.
+    Returns ``partition, offset, record_ts``, the five enriched fields, whose
+    ids come from the table values, and ``game_id``, the game whose board the
+    score counts for: the game row's id or, where it lacks one, the score's own.
     """
     with_players = join_players(scores, players, chunk_seconds=chunk_seconds)
     with_games = join_games(with_players, products, chunk_seconds=chunk_seconds,
@@ -107,7 +108,8 @@ def enrich_scores(scores: DataFrame, players: DataFrame, products: DataFrame, *,
     return with_games.select(
         "partition", "offset", "record_ts",
         F.col("_player_id").alias("player_id"), F.col("_product_id").alias("product_id"),
-        "player_name", "game_name", "score")
+        "player_name", "game_name", "score",
+        F.coalesce("_product_id", "product_id").alias("game_id"))
 
 
 # --- boards -------------------------------------------------------------------
@@ -117,14 +119,14 @@ def board_places(enriched: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
 
     The first arrival of each distinct score holds it.
     """
-    firsts = first_per_value(enriched, ["product_id"], "score", ARRIVAL_ORDER)
-    return top_k(firsts, ["product_id"], "score", k, ARRIVAL_ORDER)
+    firsts = first_per_value(enriched, ["game_id"], "score", ARRIVAL_ORDER)
+    return top_k(firsts, ["game_id"], "score", k, ARRIVAL_ORDER)
 
 
 def boards(enriched: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """One row per game: ``product_id, high_scores`` (best first)."""
-    return ranked_array(board_places(enriched, k), ["product_id"], "rank",
-                        ENRICHED_FIELDS, "high_scores")
+    return ranked_array(board_places(enriched, k), ["game_id"], "rank", ENRICHED_FIELDS,
+                        "high_scores").withColumnRenamed("game_id", "product_id")
 
 
 def board_updates(enriched: DataFrame, k: int = BOARD_SIZE, *,
@@ -132,23 +134,23 @@ def board_updates(enriched: DataFrame, k: int = BOARD_SIZE, *,
     """The game's board right after every enriched score, in arrival order."""
     ordered = enriched.withColumn("_t", F.unix_micros("record_ts"))
     folded = board_changelog(
-        ordered, "product_id", "score", ["_t", "partition", "offset"],
-        ["player_id", "player_name", "game_name"],
+        ordered, "game_id", "score", ["_t", "partition", "offset"],
+        ["player_id", "product_id", "player_name", "game_name"],
         k, time_bucket("record_ts", chunk_seconds), keep=["partition", "offset", *keep])
-    # The board key is the game, so every place shares the row's product id.
     places = [F.struct(F.col(f"b{i}_player_id").alias("player_id"),
-                       F.col("product_id"),
+                       F.col(f"b{i}_product_id").alias("product_id"),
                        F.col(f"b{i}_player_name").alias("player_name"),
                        F.col(f"b{i}_game_name").alias("game_name"),
                        F.col(f"b{i}_score").alias("score")) for i in range(1, k + 1)]
     arr = F.filter(F.array(*places), lambda x: x["score"].isNotNull())
-    return folded.select("partition", "offset", *keep, "product_id", arr.alias("high_scores"))
+    return folded.select("partition", "offset", *keep, F.col("game_id").alias("product_id"),
+                         arr.alias("high_scores"))
 
 
 def lookup_board(places: DataFrame, game_ids: Sequence[int]) -> DataFrame:
     """Ranked places of the requested games; absent games give no rows."""
-    return (places.where(F.col("product_id").isin(list(game_ids)))
-            .select("product_id", F.col("rank").cast("int").alias("rank"), "player_id",
+    return (places.where(F.col("game_id").isin(list(game_ids)))
+            .select(F.col("game_id").alias("product_id"), F.col("rank").cast("int").alias("rank"), "player_id",
                     "player_name", "game_name", "score"))
 
 
@@ -224,7 +226,7 @@ def board_churn(enriched: DataFrame, k: int = BOARD_SIZE, *,
     arrivals are a map-side-combined ``min_by`` and are matched back on the
     record id, which spreads evenly, so the hot game is never one task.
     """
-    firsts = (first_per_value(enriched, ["product_id"], "score", ARRIVAL_ORDER)
+    firsts = (first_per_value(enriched, ["game_id"], "score", ARRIVAL_ORDER)
               .select("partition", "offset", F.lit(True).alias("_first")))
     updates = board_updates(enriched, k, chunk_seconds=chunk_seconds, keep=["score"])
     on_board = F.exists("high_scores", lambda x: x["score"] == F.col("score"))
@@ -250,7 +252,7 @@ def best_scores(enriched: DataFrame) -> DataFrame:
     """
     pick = F.min_by(F.struct("score", "record_ts", "player_name", "game_name"),
                     F.struct(-F.col("score"), *[F.col(c) for c in ARRIVAL_ORDER]))
-    per_pair = enriched.groupBy("player_id", "product_id").agg(
+    per_pair = enriched.groupBy("player_id", F.col("game_id").alias("product_id")).agg(
         F.count("*").alias("scores"), pick.alias("_b"))
     return per_pair.select("player_id", "product_id", "scores",
                            F.col("_b.score").alias("best_score"),
@@ -280,15 +282,43 @@ def scores_with_final_players(spark: SparkSession, folder: str) -> DataFrame:
                          "product_id", F.col("name").alias("player_name"), "score")
 
 
+def lost_score_rows(scores: DataFrame, players: DataFrame, products: DataFrame, *,
+                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Valid scores that found no player or no game, and whether a replay would keep them.
+
+    ``player_state`` and ``game_state`` are ``found``, ``deleted`` or
+    ``unknown`` as of the score's arrival.  ``recoverable`` says whether the
+    final tables have both.
+    """
+    lookups = {"player": (players, "player_id"), "game": (products, "product_id")}
+    rows = valid_scores(scores)
+    for name, (table, ident) in lookups.items():
+        rows = as_of_join(rows, table, event_key=F.col(ident).cast("string"), table_key="key", values={},
+                          tombstone=_tombstone(), bucket_seconds=chunk_seconds, state=f"{name}_state")
+    lost = rows.where("player_state <> 'found' OR game_state <> 'found'")
+    for name, (table, ident) in lookups.items():
+        final = entity_table(table).select(F.col("key").alias(f"_{name}"))
+        lost = lost.join(final, F.col(ident).cast("string") == F.col(f"_{name}"), "left")
+    return lost.select("partition", "offset", "player_id", "product_id", "score", "player_state", "game_state",
+                       (F.col("_player").isNotNull() & F.col("_game").isNotNull()).alias("recoverable"))
+
+
+def lost_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid scores that never reached a board, for support and replays."""
+    scores = load(spark, folder, "score_events")
+    return lost_score_rows(scores, load(spark, folder, "players"), load(spark, folder, "products"),
+                           chunk_seconds=fold_chunk_seconds(scores))
+
+
 def scores_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Scores with player and game names as of arrival (five-field record)."""
-    return _enriched(spark, folder).drop("record_ts")
+    return _enriched(spark, folder).drop("record_ts", "game_id")
 
 
 def top3_distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Board places as rows, with the score row holding each place."""
     return board_places(_enriched(spark, folder)).select(
-        "product_id", F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
+        F.col("game_id").alias("product_id"), F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
         "game_name", "score", "partition", "offset")
 
 
@@ -318,16 +348,13 @@ LOOKUP_GAMES = [7, 999999]
 
 def leaderboard_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked board of the requested games."""
-    asked = _enriched(spark, folder).where(F.col("product_id").isin(LOOKUP_GAMES))
+    asked = _enriched(spark, folder).where(F.col("game_id").isin(LOOKUP_GAMES))
     return lookup_board(board_places(asked), LOOKUP_GAMES)
 
 
 def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of distinct game ids with a board, over the whole data set.
-
-    A game row whose id value is null still gets a board but no id to count.
-    """
-    return leaderboard_job(spark, folder).agg(F.count_distinct("product_id").alias("games"))
+    """Number of games with a board, over the whole data set."""
+    return _enriched(spark, folder).agg(F.count_distinct("game_id").alias("games"))
 
 
 def approx_game_count(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -347,7 +374,7 @@ def approx_leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
     score's game, so its game ids are those of the enriched scores; the
     sketch reads them there and skips the ordered board fold.
     """
-    return approx_game_count(_enriched(spark, folder))
+    return approx_game_count(_enriched(spark, folder).select(F.col("game_id").alias("product_id")))
 
 
 def score_json_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +402,7 @@ with_player AS (
 scored AS (SELECT * FROM with_player WHERE rn = 1 AND NOT tomb),
 with_game AS (
   SELECT s.partition, s."offset", s.record_ts, s.player_id, g.id AS product_id, s.player_name,
+         coalesce(g.id, s.s_product_id) AS game,
          g.name AS game_name, s.score, g.id IS NULL AND g.name IS NULL AS tomb,
          row_number() OVER (PARTITION BY s.partition, s."offset"
                             ORDER BY g.record_ts DESC, g.partition DESC, g."offset" DESC) AS rn
@@ -384,11 +412,11 @@ enriched AS (SELECT * EXCLUDE (tomb, rn) FROM with_game WHERE rn = 1 AND NOT tom
 
 _PLACES_CTE = _ENRICHED_CTE + """,
 firsts AS (
-  SELECT *, row_number() OVER (PARTITION BY product_id, score
+  SELECT *, row_number() OVER (PARTITION BY game, score
                                ORDER BY record_ts, partition, "offset") AS nth
   FROM enriched),
 places AS (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY score DESC) AS rank
+  SELECT *, row_number() OVER (PARTITION BY game ORDER BY score DESC) AS rank
   FROM firsts WHERE nth = 1 QUALIFY rank <= 3)"""
 
 SCORES_ENRICHED_SQL = _ENRICHED_CTE + """
@@ -398,21 +426,21 @@ SCORES_WITH_PLAYERS_SQL = _ENRICHED_CTE + """
 SELECT partition, "offset", player_id, s_product_id AS product_id, player_name, score FROM scored"""
 
 TOP3_DISTINCT_SCORES_SQL = _PLACES_CTE + """
-SELECT product_id, rank, player_id, player_name, game_name, score, partition, "offset"
+SELECT game AS product_id, rank, player_id, player_name, game_name, score, partition, "offset"
 FROM places"""
 
 LEADERBOARD_BOARDS_SQL = _PLACES_CTE + """
-SELECT product_id,
+SELECT game AS product_id,
        list({'player_id': player_id, 'product_id': product_id, 'player_name': player_name,
              'game_name': game_name, 'score': score} ORDER BY rank) AS high_scores
-FROM places GROUP BY product_id"""
+FROM places GROUP BY game"""
 
 LEADERBOARD_LOOKUP_SQL = _PLACES_CTE + """
-SELECT product_id, rank, player_id, player_name, game_name, score
-FROM places WHERE product_id IN (7, 999999)"""
+SELECT game AS product_id, rank, player_id, player_name, game_name, score
+FROM places WHERE game IN (7, 999999)"""
 
 LEADERBOARD_COUNT_SQL = _PLACES_CTE + """
-SELECT count(DISTINCT product_id) AS games FROM places"""
+SELECT count(DISTINCT game) AS games FROM places"""
 
 SCORES_WITH_FINAL_PLAYERS_SQL = """
 WITH snap AS (
@@ -424,6 +452,36 @@ FROM score_events s JOIN snap ON snap.key = CAST(s.player_id AS VARCHAR)
 WHERE s.player_id IS NOT NULL AND s.product_id IS NOT NULL AND s.score IS NOT NULL
   AND NOT isnan(s.score) AND NOT (snap.v.id IS NULL AND snap.v.name IS NULL)"""
 
+LOST_SCORES_SQL = """
+WITH valid AS (
+  SELECT * FROM score_events
+  WHERE player_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL
+    AND NOT isnan(score)),
+versions AS (
+  SELECT 'player' AS kind, * FROM players UNION ALL SELECT 'game', * FROM products),
+final AS (
+  SELECT kind, key, arg_max(id IS NOT NULL OR name IS NOT NULL, (record_ts, partition, "offset")) AS held
+  FROM versions GROUP BY kind, key),
+current AS (
+  SELECT v.partition, v."offset", t.kind,
+         arg_max(t.id IS NOT NULL OR t.name IS NOT NULL, (t.record_ts, t.partition, t."offset")) AS held
+  FROM valid v JOIN versions t
+    ON t.record_ts <= v.record_ts
+   AND t.key = CAST(CASE WHEN t.kind = 'player' THEN v.player_id ELSE v.product_id END AS VARCHAR)
+  GROUP BY ALL),
+states AS (
+  SELECT v.partition, v."offset", v.player_id, v.product_id, v.score,
+         CASE WHEN p.held THEN 'found' WHEN NOT p.held THEN 'deleted' ELSE 'unknown' END AS player_state,
+         CASE WHEN g.held THEN 'found' WHEN NOT g.held THEN 'deleted' ELSE 'unknown' END AS game_state
+  FROM valid v
+  LEFT JOIN current p ON p.kind = 'player' AND p.partition = v.partition AND p."offset" = v."offset"
+  LEFT JOIN current g ON g.kind = 'game' AND g.partition = v.partition AND g."offset" = v."offset")
+SELECT s.*, coalesce(fp.held, false) AND coalesce(fg.held, false) AS recoverable
+FROM states s
+LEFT JOIN final fp ON fp.kind = 'player' AND fp.key = CAST(s.player_id AS VARCHAR)
+LEFT JOIN final fg ON fg.kind = 'game' AND fg.key = CAST(s.product_id AS VARCHAR)
+WHERE player_state <> 'found' OR game_state <> 'found'"""
+
 PLAYER_TABLE_LATEST_SQL = """
 WITH snap AS (
   SELECT key, arg_max({'id': id, 'name': name}, (record_ts, partition, "offset")) AS v
@@ -449,23 +507,23 @@ WHERE player_id IS NULL OR product_id IS NULL OR score IS NULL OR isnan(score)""
 LEADERBOARD_CHANGELOG_SQL = _PLACES_CTE + """,
 firsts_all AS (SELECT * FROM firsts WHERE nth = 1),
 prefix AS (
-  SELECT e.partition AS ep, e."offset" AS eo, e.product_id AS game, f.*,
+  SELECT e.partition AS ep, e."offset" AS eo, e.game AS board, f.*,
          row_number() OVER (PARTITION BY e.partition, e."offset" ORDER BY f.score DESC) AS place
   FROM enriched e JOIN firsts_all f
-    ON f.product_id IS NOT DISTINCT FROM e.product_id
+    ON f.game = e.game
    AND (f.record_ts, f.partition, f."offset") <= (e.record_ts, e.partition, e."offset")
   QUALIFY place <= 3)
-SELECT ep AS partition, eo AS "offset", game AS product_id,
+SELECT ep AS partition, eo AS "offset", board AS product_id,
        list({'player_id': player_id, 'product_id': product_id, 'player_name': player_name,
              'game_name': game_name, 'score': score} ORDER BY place) AS high_scores
-FROM prefix GROUP BY ep, eo, game"""
+FROM prefix GROUP BY ep, eo, board"""
 
 GAME_BOARD_CHURN_SQL = _PLACES_CTE + """,
 firsts_all AS (SELECT * FROM firsts WHERE nth = 1),
 marked AS (
-  SELECT e.product_id,
+  SELECT e.game AS product_id,
          e.nth = 1 AND (SELECT count(*) FROM firsts_all f
-                        WHERE f.product_id IS NOT DISTINCT FROM e.product_id
+                        WHERE f.game = e.game
                           AND f.score > e.score
                           AND (f.record_ts, f.partition, f."offset")
                               < (e.record_ts, e.partition, e."offset")) < 3 AS changed
@@ -474,9 +532,9 @@ SELECT product_id, count(*) AS scores, count(*) FILTER (WHERE changed) AS board_
 FROM marked GROUP BY product_id"""
 
 PLAYER_BEST_SCORES_SQL = _ENRICHED_CTE + """
-SELECT player_id, product_id, scores, b.score AS best_score, b.record_ts AS set_at,
+SELECT player_id, game AS product_id, scores, b.score AS best_score, b.record_ts AS set_at,
        b.player_name, b.game_name
-FROM (SELECT player_id, product_id, count(*) AS scores,
+FROM (SELECT player_id, game, count(*) AS scores,
              arg_min({'score': score, 'record_ts': record_ts, 'player_name': player_name,
                       'game_name': game_name}, (-score, record_ts, partition, "offset")) AS b
-      FROM enriched GROUP BY player_id, product_id) best"""
+      FROM enriched GROUP BY player_id, game) best"""

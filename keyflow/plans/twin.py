@@ -204,6 +204,31 @@ def twin_state_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return twin_changelog(events, device_chunk_seconds(events))
 
 
+def power_drift(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per device, how long its desired and reported power differed, and whether they do now.
+
+    A state holds until the device's next record, the last one until the last
+    record of all devices.  Unknown power on either side is no drift.
+    """
+    bucket = time_bucket("record_ts", chunk_seconds)
+    state = slot_state(events, "key", ORDER, F.col("type"), {"desired": "DESIRED", "reported": "REPORTED"},
+                       slot_value(), bucket)
+    held = running_last(state, ["key"], ORDER, {"_until": F.col("record_ts")}, bucket,
+                        include_current=False, descending=True)
+    end = F.lit(events.agg(F.max("record_ts")).first()[0]).cast("timestamp")
+    drifts = F.coalesce(F.col("desired.power") != F.col("reported.power"), F.lit(False))
+    micros = F.unix_micros(F.coalesce("_until", end)) - F.unix_micros("record_ts")
+    return held.groupBy("key").agg(
+        (F.sum(F.when(drifts, micros).otherwise(0)) / 1e6).alias("drift_seconds"),
+        F.max_by(drifts, F.struct(*ORDER)).alias("drifting"))
+
+
+def twin_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Turbines that don't follow their commands: ``key, drift_seconds, drifting``."""
+    events = with_commands(_records(spark, folder))
+    return power_drift(events, device_chunk_seconds(events))
+
+
 def daily_shutdowns(commands: DataFrame) -> DataFrame:
     """Shutdown commands per turbine and UTC day, with the strongest wind."""
     return (commands.groupBy("key", utc_date("event_time").alias("day"))
@@ -311,6 +336,21 @@ FROM slots
 WINDOW running AS (PARTITION BY key ORDER BY w, src, partition, "offset", pos
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+TWIN_DRIFT_SQL = _EVENTS_CTE + """,
+states AS (
+  SELECT key, w, lead(w) OVER arrival AS next_w, max(w) OVER () AS last_w,
+         last_value(CASE WHEN type = 'DESIRED' THEN v END IGNORE NULLS) OVER running AS desired,
+         last_value(CASE WHEN type = 'REPORTED' THEN v END IGNORE NULLS) OVER running AS reported
+  FROM slots
+  WINDOW arrival AS (PARTITION BY key ORDER BY w, src, partition, "offset", pos),
+         running AS (PARTITION BY key ORDER BY w, src, partition, "offset", pos
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+drifts AS (
+  SELECT *, coalesce(desired.power <> reported.power, false) AS apart FROM states)
+SELECT key, sum(CASE WHEN apart THEN coalesce(next_w, last_w) - w ELSE 0 END) / 1e6 AS drift_seconds,
+       bool_or(next_w IS NULL AND apart) AS drifting
+FROM drifts GROUP BY key"""
+
 TWIN_EXPIRY_SQL = _EVENTS_CTE + """
 SELECT key, make_timestamp(swept_at) AS swept_at, make_timestamp(rt) AS reported_time,
        CAST(floor((swept_at - rt) / 86400000000.0) AS BIGINT) AS age_days

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.time import utc_date, utc_text
 from keyflow.operators.event_time import ROWS_PER_CHUNK, offset_chunk_width, with_event_time
 from keyflow.operators.joins import interval_join
+from keyflow.operators.prefix import running_last, time_bucket
 from keyflow.operators.windows import mark_late, window_counts
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import distinct_records, load
@@ -30,6 +31,10 @@ HIGH_PULSE = 100
 FEVER_ABOVE = 100.4
 #: Largest gap between a window's latest beat and a reading, both ways.
 JOIN_WITHIN_MS = 60_000
+#: Alerts whose windows start at most this far apart belong to one episode.
+EPISODE_GAP_SECONDS = 300
+#: Chunk of the ordered scans over alert windows, of which a patient has one a minute at most.
+EPISODE_CHUNK_SECONDS = 30 * 86_400
 
 
 # --- timing and validation ----------------------------------------------------
@@ -83,8 +88,9 @@ def high_windows(counts: DataFrame, threshold: int = HIGH_PULSE) -> DataFrame:
 
 
 def fevers(timed_temp: DataFrame, above: float = FEVER_ABOVE) -> DataFrame:
-    """Timed readings above ``above`` (the unit is not checked)."""
-    return timed_temp.where(F.col("event_time").isNotNull() & (F.col("temperature") > above))
+    """Timed readings above ``above`` (the unit is not checked; NaN is no fever)."""
+    return timed_temp.where(F.col("event_time").isNotNull() & (F.col("temperature") > above)
+                            & ~F.isnan("temperature"))
 
 
 def pair_with_readings(windows: DataFrame, readings: DataFrame) -> DataFrame:
@@ -173,6 +179,34 @@ def vital_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(_pulses(spark, folder), _temps(spark, folder))
 
 
+def episodes(alert_rows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Alerts of a patient whose windows start at most ``gap_seconds`` apart, as one row.
+
+    Alerts are reduced to one row per window first.  Both ordered steps, the
+    gap to the window before and the start carried along an episode, run in
+    chunks of time, so a patient with many alerts is spread over tasks.
+    """
+    per_window = alert_rows.groupBy("key", "window_start").agg(
+        F.count("*").alias("alerts"), F.max("heart_rate").alias("heart_rate"),
+        F.max("body_temp.temperature").alias("temperature"))
+    chunk = time_bucket("window_start", EPISODE_CHUNK_SECONDS)
+    order = ["window_start"]
+    before = running_last(per_window, ["key"], order, {"_before": F.col("window_start")}, chunk,
+                          include_current=False)
+    close = F.unix_micros("window_start") - F.unix_micros("_before") <= gap_seconds * 1_000_000
+    starts = F.when(F.col("_before").isNull() | ~close, F.col("window_start"))
+    return (running_last(before, ["key"], order, {"started": starts}, chunk)
+            .groupBy("key", "started").agg(
+                (F.max("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))).alias("ended"),
+                F.sum("alerts").alias("alerts"), F.max("heart_rate").alias("peak_heart_rate"),
+                F.max("temperature").alias("peak_temperature")))
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per spell of fast pulse with fever, for the ward's overview."""
+    return episodes(vital_alerts_job(spark, folder))
+
+
 def daily_alert_summary(alert_rows: DataFrame) -> DataFrame:
     """Alerts per patient and UTC day of the window, with the peaks seen."""
     return (alert_rows.groupBy("key", utc_date("window_start").alias("day"))
@@ -367,7 +401,7 @@ _TEMPS_CTE = _COUNTS_CTE + "," + _timed_cte("body_temps", "temps")
 FEVER_READINGS_SQL = _TEMPS_CTE + """
 SELECT partition, "offset", key, make_timestamp(et * 1000) AS event_time, timestamp,
        temperature, unit
-FROM temps WHERE et IS NOT NULL AND temperature > 100.4"""
+FROM temps WHERE et IS NOT NULL AND temperature > 100.4 AND NOT isnan(temperature)"""
 
 PULSE_TEMPERATURE_INTERVAL_JOIN_SQL = _TEMPS_CTE + """
 SELECT c.key, make_timestamp(c.ws * 1000) AS window_start, c.cnt AS count,
@@ -380,7 +414,7 @@ SELECT c.key, make_timestamp(c.ws * 1000) AS window_start, CAST(c.cnt AS INTEGER
        t.partition AS temp_partition, t."offset" AS temp_offset,
        {'timestamp': t.timestamp, 'temperature': t.temperature, 'unit': t.unit} AS body_temp
 FROM counts c JOIN temps t ON t.key = c.key AND abs(t.et - c.latest) <= 60000
-WHERE c.closed AND c.cnt >= 100 AND t.et IS NOT NULL AND t.temperature > 100.4"""
+WHERE c.closed AND c.cnt >= 100 AND t.et IS NOT NULL AND t.temperature > 100.4 AND NOT isnan(t.temperature)"""
 
 VITAL_REJECTS_SQL = _TEMPS_CTE + """
 SELECT 'pulse' AS source, partition, "offset", time_reject AS reason
@@ -400,3 +434,16 @@ LATE_PULSE_SHARE_SQL = _COUNTS_CTE + """
 SELECT key, CAST(make_timestamp(et * 1000) AS DATE) AS day, count(*) AS pulses,
        count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE late) / count(*) AS late_share
 FROM marked GROUP BY key, CAST(make_timestamp(et * 1000) AS DATE)"""
+
+ALERT_EPISODES_SQL = """
+WITH a AS (""" + VITAL_ALERTS_SQL + """),
+gaps AS (
+  SELECT *, coalesce(window_start - lag(window_start) OVER (PARTITION BY key ORDER BY window_start)
+                     <= INTERVAL 5 MINUTE, false) AS goes_on
+  FROM a),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY key ORDER BY window_start) AS episode
+  FROM gaps)
+SELECT key, min(window_start) AS started, max(window_start) + INTERVAL 1 MINUTE AS ended, count(*) AS alerts,
+       max(heart_rate) AS peak_heart_rate, max(body_temp.temperature) AS peak_temperature
+FROM numbered GROUP BY key, episode"""

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.leaderboard import (CHUNK_SECONDS, ENRICHED_FIELDS, board_places,
-                                       board_updates, encode_board_updates, enrich_scores,
-                                       ranked_array, reject_scores, valid_scores)
+from keyflow.plans.leaderboard import (CHUNK_SECONDS, board_places, board_updates, boards,
+                                       encode_board_updates, enrich_scores, reject_scores,
+                                       valid_scores)
 from keyflow.sources.topics import RECORD_ID, read_topic_stream
 from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, latest_batch, run
 
@@ -94,6 +94,4 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
 
 def current_boards(spark: SparkSession, state: str) -> DataFrame:
     """Boards as of the last completed batch: ``product_id, high_scores``."""
-    places = _previous(spark, f"{state}/places", 1 << 62)
-    ranked = board_places(places)
-    return ranked_array(ranked, ["product_id"], "rank", ENRICHED_FIELDS, "high_scores")
+    return boards(_previous(spark, f"{state}/places", 1 << 62))

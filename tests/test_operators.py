@@ -18,7 +18,8 @@ from keyflow.operators.prefix import (busiest_group_seconds, number_bucket, runn
                                       running_max, with_position)
 from keyflow.operators.topk import board_changelog, first_per_value, top_k
 from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count,
-                                      board_updates, enrich_scores)
+                                      board_updates, boards, enrich_scores)
+from keyflow.plans.vitals import episodes
 from keyflow.sources.topics import load
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, norm
@@ -274,3 +275,31 @@ def test_running_max_total_is_the_group_maximum(spark):
         if v is not None:
             want[g] = max(want.get(g, v), v)
     assert {(r["g"], r["top_total"]) for r in out.collect()} == set(want.items())
+
+
+def test_alert_episodes_break_after_the_gap(spark):
+    minute = lambda m: _ts(60 * m)
+    # Windows 0, 5 and 10 follow each other at exactly the gap; 16 starts anew; 5 has two readings.
+    rows = [("p", minute(0), 110, 101.0), ("p", minute(5), 120, 100.5), ("p", minute(5), 120, 103.0),
+            ("p", minute(10), 105, 101.0), ("p", minute(16), 140, 102.0), ("q", minute(16), 100, 101.5)]
+    alerts = spark.createDataFrame(rows, "key string, window_start timestamp, heart_rate int, t double").select(
+        "key", "window_start", "heart_rate", F.struct(F.col("t").alias("temperature")).alias("body_temp"))
+    got = sorted(tuple(r) for r in episodes(alerts).select(
+        "key", "started", "ended", "alerts", "peak_heart_rate", "peak_temperature").collect())
+    assert got == [("p", minute(0), minute(11), 4, 120, 103.0), ("p", minute(16), minute(17), 1, 140, 102.0),
+                   ("q", minute(16), minute(17), 1, 100, 101.5)]
+
+
+def test_games_without_an_id_keep_boards_of_their_own(spark):
+    versions = "`key` string, id long, name string, record_ts timestamp, partition int, `offset` long"
+    players = spark.createDataFrame([("1", 1, "Ann", _ts(0), 0, 0)], versions)
+    games = spark.createDataFrame([("7", None, "Chess", _ts(0), 0, 1), ("8", None, "Go", _ts(0), 0, 2)], versions)
+    scores = spark.createDataFrame([(0, i, _ts(1 + i), 1, 7 + i % 2, float(i)) for i in range(4)],
+                                   "partition int, `offset` long, record_ts timestamp, player_id long, "
+                                   "product_id long, score double")
+    enriched = enrich_scores(scores, players, games)
+    found = {r.product_id: [(p.product_id, p.game_name, p.score) for p in r.high_scores]
+             for r in boards(enriched).collect()}
+    assert found == {7: [(None, "Chess", 2.0), (None, "Chess", 0.0)], 8: [(None, "Go", 3.0), (None, "Go", 1.0)]}
+    last = {r.product_id: len(r.high_scores) for r in board_updates(enriched).where("`offset` > 1").collect()}
+    assert last == {7: 2, 8: 2}
