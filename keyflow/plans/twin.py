@@ -86,12 +86,13 @@ def slot_value() -> Column:
                     F.col("power"), F.col("type"))
 
 
-def twin_changelog(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def twin_changelog(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS, *,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """The whole twin after every record and command (no expiry)."""
     state = slot_state(events, "key", ORDER, F.col("type"),
                        {"desired": "DESIRED", "reported": "REPORTED"}, slot_value(),
                        time_bucket("record_ts", chunk_seconds))
-    return state.select("source", "partition", "offset", "pos", "key", "desired", "reported")
+    return state.select("source", "partition", "offset", "pos", "key", "desired", "reported", *keep)
 
 
 def expiries(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
@@ -113,8 +114,10 @@ def expiries(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECOND
                     whole_days_between("swept_at", "event_time").alias("age_days")))
 
 
-def twins_as_of(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Twins held after the sweep at ``as_of``: ``key, desired, reported``.
+def twin_table(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Every device after the sweep at ``as_of``: ``key, desired, reported, expired_at``.
+
+    ``expired_at`` is the last deletion of a device that holds no state since.
 
     One aggregate per key: the last write of each slot, kept only when it
     arrived after the key's last deletion.  Spark pre-aggregates it
@@ -146,8 +149,14 @@ def twins_as_of(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SEC
         after = F.col("_last_deleted").isNull() | (F.col(f"{c}.w") > F.col("_last_deleted"))
         return F.when(after, F.col(f"{c}.v"))
 
-    out = per_key.select("key", live("_d").alias("desired"), live("_r").alias("reported"))
-    return out.where(F.col("desired").isNotNull() | F.col("reported").isNotNull())
+    out = per_key.select("key", live("_d").alias("desired"), live("_r").alias("reported"), "_last_deleted")
+    empty = F.col("desired").isNull() & F.col("reported").isNull()
+    return out.select("key", "desired", "reported", F.when(empty, F.col("_last_deleted")).alias("expired_at"))
+
+
+def twins_as_of(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Twins held after the sweep at ``as_of``: ``key, desired, reported``."""
+    return twin_table(events, as_of, chunk_seconds).where("expired_at IS NULL").drop("expired_at")
 
 
 def encode_twins(changes: DataFrame) -> DataFrame:
@@ -371,6 +380,10 @@ twins AS (
 DIGITAL_TWIN_JOB_SQL = _TWINS_CTE + """
 SELECT key, desired, reported FROM twins"""
 
+TWIN_TABLE_SQL = _TWINS_CTE + """
+SELECT k.key, t.desired, t.reported, CASE WHEN t.key IS NULL THEN make_timestamp(g.gone) END AS expired_at
+FROM (SELECT DISTINCT key FROM slots) k LEFT JOIN twins t USING (key) LEFT JOIN last_gone g USING (key)"""
+
 TWIN_LOOKUP_SQL = _TWINS_CTE + """
 SELECT key, desired, reported FROM twins WHERE key IN ('500003', 'no-such-device')"""
 

@@ -27,19 +27,11 @@ from keyflow.plans.leaderboard import (CHUNK_SECONDS, board_places, board_update
                                        encode_board_updates, enrich_scores, reject_scores,
                                        valid_scores)
 from keyflow.sources.topics import RECORD_ID, read_topic_stream
-from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, latest_batch, run
+from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, previous_batch, run
 
 TOPICS = ("score_events", "players", "products")
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest batch before ``batch_id``, if any."""
-    last = latest_batch(spark, root, batch_id)
-    if last is None:
-        return None
-    return spark.read.parquet(batch_path(root, last))
-
-
 def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str, out: str,
                        checkpoint: str, *, max_files_per_trigger: int | None = None,
                        chunk_seconds: int = CHUNK_SECONDS,
@@ -64,14 +56,14 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
 
         reject_scores(scores).write.mode("overwrite").parquet(
             batch_path(f"{out}/rejects", batch_id))
-        waiting = _previous(spark, f"{state}/waiting", batch_id)
+        waiting = previous_batch(spark, f"{state}/waiting", batch_id)
         if waiting is not None:
             scores = scores.unionByName(waiting.select(*scores.columns))
         enriched = enrich_scores(scores, tables["players"], tables["products"],
                                  chunk_seconds=chunk_seconds).persist()
         (valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti")
          .write.mode("overwrite").parquet(batch_path(f"{state}/waiting", batch_id)))
-        prev_places = _previous(spark, f"{state}/places", batch_id)
+        prev_places = previous_batch(spark, f"{state}/places", batch_id)
         new_rows = enriched.withColumn("_old", F.lit(False))
         if prev_places is not None:
             old = prev_places.select(*enriched.columns).withColumn("_old", F.lit(True))
@@ -94,4 +86,4 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
 
 def current_boards(spark: SparkSession, state: str) -> DataFrame:
     """Boards as of the last completed batch: ``product_id, high_scores``."""
-    return boards(_previous(spark, f"{state}/places", 1 << 62))
+    return boards(previous_batch(spark, f"{state}/places", 1 << 62))

@@ -40,6 +40,12 @@ def latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
     return best
 
 
+def previous_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The state written under ``root`` by the latest batch before ``batch_id``, if any."""
+    last = latest_batch(spark, root, batch_id)
+    return None if last is None else spark.read.parquet(batch_path(root, last))
+
+
 def earlier_batches(spark: SparkSession, root: str, batch_id: int,
                     file_format: str = "parquet") -> DataFrame | None:
     """All rows written under ``root`` by batches before ``batch_id``, if there are any."""

@@ -15,7 +15,8 @@ from keyflow.sources.topics import load
 from keyflow.streaming.jobs import entity_sentiment_stream, read_results, season_changes_stream
 from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
 from keyflow.streaming.twin import read_twin_updates, twin_stream
-from tests.oracle import rows_of
+from keyflow.streaming.twin_table import current_twin_table, twin_table_stream
+from tests.oracle import assert_same, duck, rows_of
 
 
 def _by_partition(spark, folder, table, dest, run):
@@ -57,6 +58,24 @@ def test_twin_stream_keeps_late_records(spark, sf0001, scratch):
         twin.twin_state_changelog(spark, sf0001).select(*columns))
 
 
+def test_twin_table_doesnt_depend_on_how_input_is_cut(spark, sf0001, scratch):
+    reported, desired, state, out, ckpt = (os.path.join(scratch, d) for d in (
+        "reported", "desired", "state", "out", "ckpt"))
+    # Later records first, so the second run brings older ones.
+    for late in (True, False):
+        for table, dest in (("reported_states", reported), ("desired_states", desired)):
+            load(spark, sf0001, table).where((F.col("record_ts") >= "2026-02-12") == late).coalesce(1).write.mode(
+                "append").parquet(dest)
+        twin_table_stream(spark, reported, desired, state, out, ckpt)
+    table = current_twin_table(spark, state, twin.clock_after_records(spark, sf0001))
+    assert_same(table, duck(sf0001), twin.TWIN_TABLE_SQL)
+    assert table.where("expired_at IS NOT NULL").count() > 0
+    assert rows_of(table.where("expired_at IS NULL").drop("expired_at")) == rows_of(twin.digital_twin_job(spark, sf0001))
+    for name, query in (("commands", twin.high_wind_shutdowns), ("changes", twin.twin_state_changelog)):
+        assert spark.read.json(f"{out}/{name}").count() == query(spark, sf0001).count()
+    assert rows_of(spark.read.parquet(f"{out}/rejects").drop("batch")) == rows_of(twin.turbine_rejects(spark, sf0001))
+
+
 @pytest.mark.parametrize("first", ["tables", "scores"])
 def test_leaderboard_stream_with_one_topic_ahead(spark, sf0001, scratch, first):
     topics = {t: os.path.join(scratch, t) for t in ("score_events", "players", "products")}
