@@ -30,9 +30,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGNED = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.([\w-]+)\.[\w-]*", re.ASCII)
-_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]++|-(?!----))+)-----END [A-Z ]*PRIVATE KEY-----")
+# Header lines of armoured keys; line breaks may have become spaces, so the two common ones end with their value.
+_ENCRYPTION = re.compile(r"(?:Proc-Type|DEK-Info):\s*[\w-]+,\s*\w+", re.ASCII)
+_HEADER = re.compile(r"^\s*[A-Za-z][\w-]*:.*$", re.ASCII | re.MULTILINE)
 # A DER sequence in base64 begins with M, in hexadecimal with 30; an OpenSSH container with its name.
-_BASE64 = re.compile(r"(?<![\w+/-])(?:M|b3BlbnNzaC1rZXktdjE)[\w+/-]{30,}={0,2}", re.ASCII)
+# In strings of JSON or of the environment a key may follow an escaped line break.
+_BASE64 = re.compile(r"(?:(?<![\w+/-])|(?<=\\[nrt]))(?:M|b3BlbnNzaC1rZXktdjE)(?=[\w+/\\-]{30})", re.ASCII)
+_LINE = re.compile(r"(?:\s|\\+[nrt])*+((?:[\w+/-]++|\\+(?:/|u002[BbFf]))++)", re.ASCII)
+_PADDING = re.compile(r"(?:=|\\+u003[Dd]){0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
 
 #: Kinds of spans in the order in which equal starts are listed; the first three come from patterns alone.
@@ -41,6 +47,14 @@ _OPENSSH = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 
 
+def _unescaped(text: str) -> str:
+    """Text from inside a string literal, with line breaks and signs as they were before."""
+    if "\\" not in text:
+        return text
+    text = re.sub(r"\\+u([0-9A-Fa-f]{4})", lambda m: chr(int(m[1], 16)), text)
+    return re.sub(r"\\+[nrt]", "\n", text).replace("\\", "")
+
+
 def _decoded(text: str) -> bytes:
     """The bytes of base64 text in either alphabet, padded or not; nothing if it isn't base64."""
     plain = re.sub(r"\s+", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
@@ -89,6 +103,62 @@ def is_private_key(data: bytes) -> bool:
             or len(tags) >= 6 and set(tags[:6]) == {_INTEGER})   # RSA or DSA numbers
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END marks is a private key, with or without header lines."""
+    body = _unescaped(body)
+    data = _decoded(_HEADER.sub("", _ENCRYPTION.sub("", body)))
+    # What such a header announces is encrypted as a whole, so nothing inside can be parsed.
+    return is_private_key(data) or bool(data) and _ENCRYPTION.search(body) is not None
+
+
+def _container_size(data: bytes) -> int:
+    """The size of a DER sequence or an OpenSSH container, or as much of it as its first bytes tell; 0 for others."""
+    if data.startswith(_OPENSSH):
+        at, field, fields = len(_OPENSSH), 0, 4  # cipher, derivation, its options, number of public keys
+        while field < fields:
+            if at + 4 > len(data):
+                return at + 4
+            value = int.from_bytes(data[at:at + 4])
+            at, fields = (at + 4, fields + value + 1) if field == 3 else (at + 4 + value, fields)
+            field += 1
+        return at
+    if len(data) < 6 or data[0] != _SEQUENCE:
+        return 0
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2:2 + width]) if width else data[1]) if width <= 4 else 0
+
+
+def _bare_key_end(text: str, start: int) -> int | None:
+    """Where the base64 key that begins at ``start`` ends, be it wrapped over lines; None if it is no key."""
+    plain, at, needed, first = "", start, 0, None
+    while line := _LINE.match(text, at):
+        plain, at = plain + _unescaped(line[1]), line.end()
+        first = first or (plain, at)
+        if len(plain) < needed:
+            continue
+        data = _decoded(plain[:len(plain) - (len(plain) % 4 == 1)])
+        needed = -(-_container_size(data) * 4 // 3)
+        if len(plain) == needed and is_private_key(data):
+            return _PADDING.match(text, at).end()
+        if len(plain) >= needed or needed > len(text) - start:
+            break
+    # An OpenSSH container that was cut off is still known by its beginning.
+    return _PADDING.match(text, first[1]).end() if first and is_private_key(_decoded(first[0])) else None
+
+
+def _key_spans(text: str) -> list[tuple[int, int]]:
+    """Spans of armoured private keys, and of bare ones in base64 outside of them."""
+    armoured = [m.span() for m in _ARMOUR.finditer(text) if is_armoured_key(m[1])]
+    bare, at = [], 0
+    for start, end in [*armoured, (len(text), len(text))]:
+        for m in _BASE64.finditer(text, at, start):
+            if m.start() >= at and (stop := _bare_key_end(text, m.start())):
+                bare.append((m.start(), stop))
+                at = stop
+        at = end
+    return armoured + bare
+
+
 def is_signed_header(text: str) -> bool:
     """Whether base64 text is the header of a signed token: a JSON object that names its algorithm."""
     try:
@@ -104,8 +174,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     found += [(*m.span(), "signed") for m in _SIGNED.finditer(text) if is_signed_header(m[1])]
-    found += [(*m.span(), "key") for m in _ARMOUR.finditer(text) if is_private_key(_decoded(m[1]))]
-    found += [(*m.span(), "key") for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [(*span, "key") for span in _key_spans(text)]
     found += [(*m.span(), "key") for m in _HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

@@ -169,6 +169,36 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.redact("") == ""
 
 
+# Made-up key material: containers filled with counted bytes.
+WRAPPED_KEY = bytes([0x30, 0x81, 0xA0, 0x02, 0x01, 0x00, 0x30, 0x03, 0x06, 0x01, 0x2A, 0x04, 0x81, 0x95]) + bytes(range(149))
+OPENSSH_KEY = b"openssh-key-v1\0" + b"".join(
+    len(part).to_bytes(4) + part for part in (b"none", b"none", b"")) + (1).to_bytes(4) + b"".join(
+    len(part).to_bytes(4) + part for part in (bytes(range(51)), bytes(range(140))))
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    ", r"\n", r"\r\n", r"\\n", " "])
+@pytest.mark.parametrize("data", [WRAPPED_KEY, OPENSSH_KEY])
+def test_keys_are_found_over_real_and_escaped_line_breaks(data, line_break):
+    plain = base64.b64encode(data).decode()
+    lines = [plain[i:i + 70] for i in range(0, len(plain), 70)]
+    bare = line_break.join(lines)
+    armoured = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+    for key in (bare, armoured, armoured.replace("/", r"\/").replace("=", r"\u003d")):
+        text = f'{{"k": "x{line_break}{key}{line_break}End of it"}}'
+        assert [(text[a:b], kind) for a, b, kind in secrets.find_secrets(text)] == [(key, "key")]
+
+
+@pytest.mark.parametrize("line_break", ["\n", r"\n", " "])
+def test_keys_are_found_behind_header_lines(line_break):
+    # Made up: bytes that stand for an encrypted key, which can't be parsed.
+    body = base64.b64encode(bytes(range(100, 196))).decode()
+    key = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF", "",
+                           body[:64], body[64:], "-----END RSA PRIVATE KEY-----"])
+    assert secrets.redact(f"a {key} b") == "a <secret> b"
+    unknown = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", body, "-----END RSA PRIVATE KEY-----"])
+    assert secrets.redact(unknown) == unknown
+
+
 def test_secret_spans_of_rows(spark):
     rows = secrets.scan_secrets(spark.createDataFrame([(1, None), (1, ""), (2, "é 0123456789abcdef")], DOCS)).collect()
     assert sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in rows) == [(1, []), (1, []), (2, [(2, 18, "hex")])]
