@@ -19,8 +19,14 @@ from keyflow.llm.tables import table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: null and empty texts, and those without a letter."""
-    return docs.where(language_of(spark, learn_languages(docs))("text") != UNKNOWN)
+    """Drop documents without any language: null and empty texts, and those without a letter.
+
+    Where no document is labelled, no language can be told, and all texts with a letter stay.
+    """
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(spark, filters)("text") != UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,9 @@ def test_stages_keep_columns_and_rows_in_step(spark, folder, request):
         docs = kept
     assert counts == sorted(counts, reverse=True) and 0.7 * counts[0] < counts[-1] < counts[0]
     assert docs.columns[-1] == "repeat" and docs.count() > 0
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "Some words."), (2, "слово"), (3, None), (4, ""), (5, "12 !")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "CAST(NULL AS STRING) AS lang")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
