@@ -149,6 +149,18 @@ def test_mix_meets_targets_and_cuts_texts(spark):
     assert taken == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_mix_takes_rows_without_id_and_with_repeated_ids(spark):
+    docs = [(None if i % 3 == 0 else i % 5, "ab"[i % 2], " ".join(words(i % 4 + 5, i))) for i in range(60)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string").repartition(3)
+    targets = {r.source_size: round(r.target) for r in mixing.mix_sources(table).collect()}
+    found = mixing.mixed_texts(table).collect()
+    for source in "ab":
+        size = sum(len(text.split()) for _, s, text in docs if s == source)
+        assert sum(len(r.text.split()) for r in found if r.source == source) == targets[size]
+    assert any(r.doc_id is None for r in found) and len({(r.text, r.repeat) for r in found}) == len(found)
+    assert sorted(map(str, found)) == sorted(map(str, mixing.mixed_texts(table.repartition(5)).collect()))
+
+
 # Made-up credentials: a token signed with nothing, and key containers of zeros.
 SIGNED = ".".join(base64.urlsafe_b64encode(json.dumps(part).encode()).decode().rstrip("=")
                   for part in ({"alg": "none", "typ": "JWT"}, {"sub": "test"})) + ".c2lnbmVk"
