@@ -1,7 +1,8 @@
 """Surrogates for personal data: the same person or address gets the same stand-in everywhere.
 
 E-mail addresses, telephone, card and account numbers, IP addresses and names
-behind a title are found by pattern.  Each distinct one gets a replacement of
+behind a title are found by pattern; the same names without a title are then
+replaced in the whole text.  Each distinct one gets a replacement of
 its type, derived from a secret key: names keep gender and script, numbers and
 addresses their format.  Replacements are checked against each other and
 against everything found, and drawn again where two would meet, so distinct
@@ -20,8 +21,15 @@ KEY_SETTING = "keyflow.surrogates.key"
 
 _FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Mlle", "Signora", "г-жа", "Госпожа", "Κυρία"]
 _MALE_TITLES = ["Mr", "Sir", "Herr", "Señor", "Sr", "Monsieur", "Signor", "г-н", "Господин", "Κύριος"]
-_TITLES = "|".join(_FEMALE_TITLES + _MALE_TITLES)
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_FEMALE_TITLES += ["Madam", "Lady", "Dame", "Doña", "Dra", "Professorin"]
+_MALE_TITLES += ["Mister", "Lord", "Herrn", "Don"]
+_OTHER_TITLES = ["Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Mx", "Rev", "д-р", "Доктор", "проф", "Профессор"]
+_TITLES = "|".join(_FEMALE_TITLES + _MALE_TITLES + _OTHER_TITLES)
+# A joined part such as O'Brien is one name, a possessive s is not part of it.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))++"
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|al|bin|ibn|ter|zu)"
+#: A name anywhere in a text, with or without a title.
+_WORD = rf"(?<!\p{{L}}){_NAME}"
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 
 #: Kinds of entities and their patterns, in the order in which they are tried.
@@ -30,7 +38,8 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "number": r"(?<![\w.,-])\d(?:[ -]?\d){11,18}(?![\w]|[.,]\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w])",
-    "name": rf"(?<![\p{{L}}])(?:{_TITLES})\.?\s(?:{_NAME}\s)?{_NAME}",
+    "name": (rf"(?<![\p{{L}}])(?:(?:{_TITLES})\.?\s)++(?:\p{{Lu}}\.\s?|{_PARTICLE}\s)*+{_NAME}"
+             rf"(?:\s(?:\p{{Lu}}\.\s?|{_PARTICLE}\s)*+{_NAME})*+"),
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -51,6 +60,10 @@ _SYLLABLES = {"Latin": ["ba", "del", "mir", "no", "ra", "sen", "ti", "vo"],
               "Greek": ["βα", "δελ", "μιρ", "νο", "ρα", "σεν", "τι", "βο"]}
 _LETTERS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
             "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+# Behind a title that tells no gender.
+NAMES["Latin"]["given"] = ["Alex", "Charlie", "Jamie", "Kim", "Robin", "Sam", "Toni"]
+NAMES["Cyrillic"]["given"] = ["Валя", "Женя", "Саша", "Слава"]
+NAMES["Greek"]["given"] = NAMES["Greek"]["female"] + NAMES["Greek"]["male"]
 #: Redraws of an address after which its surrogate grows longer, so that short ones can't run out.
 SAME_LENGTH_DRAWS = 8
 
@@ -111,6 +124,7 @@ def surrogate(key: str) -> Column:
             .when(F.col("kind") == "phone", phone).when(F.col("kind") == "number", _reshaped(value, drawn))
             .when(F.col("kind") == "female", _name(value, "female", drawn, attempt))
             .when(F.col("kind") == "male", _name(value, "male", drawn, attempt))
+            .when(F.col("kind") == "given", _name(value, "given", drawn, attempt))
             .otherwise(_name(value, "family", drawn, attempt)))
 
 
@@ -135,44 +149,61 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         assigned = checked.select("kind", "value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with every name that is a key of the map ``names`` replaced."""
+    found = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+    return F.array_join(F.flatten(F.zip_with(F.split(text, _WORD, -1), found, lambda gap, name: F.array(
+        gap, F.coalesce(F.try_element_at(names, name), name, F.lit(""))))), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of places.
 
     Null texts stay null and have none.  Equal entities get equal surrogates
     in all rows, whether or not rows or ids repeat; another ``key`` gives others.
+    Names behind a title are replaced without one too, in the same text, unless
+    the text also has them in lower case, as ordinary words.
     """
     digest = F.unhex(F.md5("text"))
     places = written(
         docs.where("text IS NOT NULL").select(digest.alias("digest"), F.posexplode(
             F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("place", "mention")).distinct(), "mentions")
-    name = rf"^((?:{_TITLES})\.?\s)(?:({_NAME})(\s))?({_NAME})$"
-    part = lambda i: F.regexp_extract("mention", name, i)
-    title = F.regexp_replace(part(1), r"\.?\s$", "")
     kind = F.coalesce(*(F.when(F.col("mention").rlike(f"^(?:{PATTERNS[k]})$"), k) for k in PATTERNS))
-    mentions = places.select("mention").distinct().select(
-        "mention", kind.alias("kind"), part(1).alias("title"), part(2).alias("given"), part(3).alias("space"),
-        part(4).alias("family"), F.when(title.isin(_FEMALE_TITLES), "female").otherwise("male").alias("gender"))
-    mentions = written(mentions, "distinct-mentions")
-    entities = (mentions.where("kind <> 'name'").select("kind", F.col("mention").alias("value"))
-                .union(mentions.where("kind = 'name' AND given <> ''").select("gender", "given"))
-                .union(mentions.where("kind = 'name'").select(F.lit("family"), "family"))).distinct()
-    chosen = assign_surrogates(written(entities, "entities"), key)
-    is_name = F.col("kind") == "name"
-    named = lambda new: chosen.toDF("_kind", "_value", new)
-    main = mentions.withColumns({"_kind": F.when(is_name, "family").otherwise(F.col("kind")),
-                                 "_value": F.when(is_name, F.col("family")).otherwise(F.col("mention"))})
-    main = main.join(named("main"), ["_kind", "_value"]).drop("_kind", "_value")
-    given = main.withColumns({"_kind": F.col("gender"), "_value": F.col("given")})
-    replaced = given.join(named("first"), ["_kind", "_value"], "left").select("mention", F.when(
-        is_name, F.concat("title", F.coalesce("first", F.lit("")), "space", "main")).otherwise(F.col("main")).alias("new"))
+    mentions = written(places.select("mention").distinct().withColumn("kind", kind), "distinct-mentions")
+    title = F.regexp_extract("mention", rf"^(?:(?:{_TITLES})\.?\s)++", 0)
+    has = lambda titles: title.rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.?\s")
+    parts = F.regexp_extract_all(F.substring("mention", F.length(title) + 1, F.length("mention")), F.lit(_WORD), F.lit(0))
+    gender = F.when(has(_FEMALE_TITLES), "female").when(has(_MALE_TITLES), "male").otherwise("given")
+    names = mentions.where("kind = 'name'").select("mention", gender.alias("gender"), F.size(parts).alias("n"), F.posexplode(
+        parts).alias("i", "value")).select("mention", F.when(F.col("i") == F.col("n") - 1, "family").otherwise(
+            F.col("gender")).alias("kind"), "value")
+    names = written(names.distinct(), "names")
+    others = mentions.where("kind <> 'name'").select("kind", F.col("mention").alias("value"))
+    chosen = assign_surrogates(written(others.union(names.select("kind", "value")).distinct(), "entities"), key)
+    replaced = (mentions.join(chosen.withColumnRenamed("kind", "_kind"), (F.col("kind") == F.col("_kind")) & (
+        F.col("mention") == F.col("value")), "left").select("mention", F.col("surrogate").alias("new")))
     lists = (places.join(replaced, "mention").groupBy("digest").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "new"))), lambda p: p["new"]).alias("_new")))
-    gaps = F.split("text", ENTITY, -1)
+        F.transform(F.sort_array(F.collect_list(F.struct("place", "mention", "new"))), lambda p: F.struct(
+            p["mention"].alias("mention"), p["new"].alias("new"))).alias("_new")))
+    # One stand-in for each name of a text; a family name or a known gender goes before the others.
+    rank = F.struct(F.array_position(F.array(*map(F.lit, ["family", "female", "male", "given"])), F.col("kind")), "surrogate")
+    known = (places.select("digest", "mention").distinct().join(names.join(chosen, ["kind", "value"]), "mention")
+             .groupBy("digest", "value").agg(F.min_by("surrogate", rank).alias("surrogate"))
+             .groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names")))
+    lists = lists.join(known, "digest", "left")
     rows = docs.withColumn("_digest", digest).join(lists, F.col("_digest") == F.col("digest"), "left")
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(
-        F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), ""))
+    gaps = F.split("text", ENTITY, -1)
+    untitled = F.map_filter("_names", lambda name, _: ~F.regexp_like(
+        "text", F.concat(F.lit(r"(?<!\p{L})"), F.lower(name), F.lit(r"(?!\p{L})"))))
+    rows = rows.withColumn("_untitled", untitled)
+    between = lambda gap: F.when(F.col("_untitled").isNull(), gap).otherwise(_renamed(gap, F.col("_untitled")))
+    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(F.zip_with(
+        gaps, "_new", lambda gap, p: F.array(between(gap), F.coalesce(
+            p["new"], _renamed(p["mention"], F.col("_names")), F.lit(""))))), ""))
+    more = F.when(F.col("_untitled").isNull(), 0).otherwise(F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.size(F.filter(
+        F.regexp_extract_all(gap, F.lit(_WORD), F.lit(0)), lambda name: F.map_contains_key("_untitled", name)))))
     return rows.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
-                       F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_replaced"))
+                       (F.coalesce(F.size("_new"), F.lit(0)) + more).cast("long").alias("n_replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

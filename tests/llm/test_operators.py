@@ -300,6 +300,20 @@ def test_surrogates_keep_format_and_identity(spark):
     assert long not in [r.text for r in other]
 
 
+def test_all_parts_and_untitled_mentions_of_names_are_replaced(spark):
+    # Made-up people.
+    texts = ["Mrs Anna Smith called. Smith said that Anna's car is Smith's.", "Mr John Paul Smith The one. The man and the dog.",
+             "Frau Prof. Dr. Weber, Dr Jan van Dyke O'Brien; O'Brien left.", "Smith and Anna are untitled here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    rows = sorted(surrogates.replace_personal_data(docs, "k").collect())
+    first = re.fullmatch(r"Mrs (\w+) (\w+) called\. (\w+) said that (\w+)'s car is (\w+)'s\.", rows[0].text)
+    assert first[1] == first[4] != "Anna" and first[2] == first[3] == first[5] != "Smith" and rows[0].n_replaced == 4
+    assert not re.search("John|Paul|Smith", rows[1].text) and rows[1].text.endswith(" one. The man and the dog.")
+    third = re.fullmatch(r"Frau Prof\. Dr\. (\w+), Dr (\w+) van (\w+) (\w+); (\w+) left\.", rows[2].text)
+    assert third[4] == third[5] and not {"Weber", "Jan", "Dyke"} & set(third.groups())
+    assert rows[3].text == texts[3] and rows[3].n_replaced == 0
+
+
 def test_many_names_stay_distinct(spark):
     people = [("family", f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)]
     found = surrogates.assign_surrogates(spark.createDataFrame(people, "kind string, value string"), "k").collect()
