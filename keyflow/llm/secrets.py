@@ -33,7 +33,7 @@ _SIGNED = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.([\w-]+)\.[\w-]*", re.ASCII)
 _ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]++|-(?!----))+)-----END [A-Z ]*PRIVATE KEY-----")
 # Header lines of armoured keys; line breaks may have become spaces, so the two common ones end with their value.
 _ENCRYPTION = re.compile(r"(?:Proc-Type|DEK-Info):\s*[\w-]+,\s*\w+", re.ASCII)
-_HEADER = re.compile(r"^\s*[A-Za-z][\w-]*:.*$", re.ASCII | re.MULTILINE)
+_HEADER = re.compile(r"^[ \t]*[A-Za-z][\w-]*:.*$", re.ASCII | re.MULTILINE)
 # A DER sequence in base64 begins with M, in hexadecimal with 30; an OpenSSH container with its name.
 # In strings of JSON or of the environment a key may follow an escaped line break.
 _BASE64 = re.compile(r"(?:(?<![\w+/-])|(?<=\\[nrt]))(?:M|b3BlbnNzaC1rZXktdjE)(?=[\w+/\\-]{30})", re.ASCII)

@@ -24,7 +24,7 @@ from keyflow.llm.tables import written
 
 #: Counters of a point. Code points share them by remainder, which keeps all Latin letters apart.
 COUNTERS = 160
-#: Words that the cells are cut by; all words are then dealt to the cells.
+#: About as many words are sampled to cut the cells by; all words are then dealt to the cells.
 SAMPLE = 1 << 17
 #: Wanted words in a cell, and in a leaf of the tree inside it.
 CELL, LEAF = 8192, 64
@@ -134,8 +134,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     Words are distinct and not empty.
     """
-    sample = vocabulary.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).toPandas()["word"]
-    trees = plan_cells(list(sample), vocabulary.count())
+    size = vocabulary.count()
+    # Chosen by hash where they are read, so that only the sample itself is sent.
+    chosen = F.shiftrightunsigned(F.xxhash64("word"), 1) / 2.0 ** 63 * size <= SAMPLE
+    trees = plan_cells(list(vocabulary.where(chosen).select("word").toPandas()["word"]), size)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
