@@ -28,6 +28,7 @@ def test_variants_equal_brute_force(spark, monkeypatch, cell, leaf):
     for _ in range(400):
         word = "".join(rng.choice("abéz") for _ in range(rng.randint(5, 9)))
         counts[word] += rng.choice([1, 2, 3, 25, 40])
+    counts["wörtern"], counts["wörterns"], counts["wörternes"] = 2, 20, 200
     rows = [(word, 0) for word, n in counts.items() for _ in range(n)] + [(None, 0), ("", 0), ("", 0)]
     rng.shuffle(rows)
     got = spelling.spelling_variants(spark.createDataFrame(rows, "word string, n int").select("word"), shortest=5).collect()
