@@ -42,19 +42,25 @@ def offset_chunk_width(df: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> i
 
 def with_event_time(records: DataFrame, text: str = "timestamp", *,
                     chunk_width: int | None = None,
-                    rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int = ROWS_PER_CHUNK, carried: DataFrame | None = None) -> DataFrame:
     """Add ``parsed``, ``event_time``, ``fallback``, ``stream_time``, ``time_reject``
     and ``final_stream_time`` (the partition's highest event time overall).
 
     ``time_reject`` is ``bad_timestamp`` (text that is not an ISO-8601
     instant) or ``no_time`` (no text and nothing earlier in the partition);
-    such records have a null ``event_time``.
+    such records have a null ``event_time``.  ``carried(partition, stream_time)``
+    holds the highest event times of records before these.
     """
     width = chunk_width or offset_chunk_width(records, rows_per_chunk)
     parsed = records.withColumn("parsed", parse_iso_instant(text))
     scanned = running_max(parsed, ["partition"], ["offset"],
                           {"_prev": F.col("parsed")}, number_bucket("offset", width),
                           include_current=False, with_total=True)
+    if carried is not None:
+        # One row for each topic partition.
+        before = F.broadcast(carried.select("partition", F.col("stream_time").alias("_carried")))
+        scanned = scanned.join(before, "partition", "left").withColumns(
+            {c: F.greatest(c, "_carried") for c in ("_prev", "_prev_total")}).drop("_carried")
     event_time = F.when(F.col(text).isNotNull(), F.col("parsed")).otherwise(F.col("_prev"))
     reject = (F.when(F.col(text).isNotNull() & F.col("parsed").isNull(), "bad_timestamp")
               .when(F.col(text).isNull() & F.col("_prev").isNull(), "no_time"))
@@ -70,8 +76,3 @@ def with_event_time(records: DataFrame, text: str = "timestamp", *,
 def final_stream_time(timed: DataFrame) -> DataFrame:
     """Highest event time per topic partition (one row per partition)."""
     return timed.groupBy("partition").agg(F.max("parsed").alias("final_stream_time"))
-
-
-def record_time_fallback(text: Column, record_ts: Column) -> Column:
-    """Streaming form: payload instant, else the record's own timestamp."""
-    return F.coalesce(parse_iso_instant(text), record_ts)

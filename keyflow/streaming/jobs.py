@@ -14,8 +14,8 @@ from keyflow.plans.greetings import greet
 from keyflow.plans.sentiment import ENTITY_SENTIMENT_AVRO, reject_tweets, sentiment_rows
 from keyflow.schemas import ENTITY_SENTIMENT
 from keyflow.sources.avro import AVRO_FORMAT, write_avro
-from keyflow.sources.topics import distinct_records, read_topic_stream, replay_from
-from keyflow.streaming.runner import batch_path, each_batch, run, without_earlier
+from keyflow.sources.topics import read_topic_stream, replay_from
+from keyflow.streaming.runner import batch_path, each_batch, new_records, run
 
 
 def entity_sentiment_stream(spark: SparkSession, source: str, out: str, checkpoint: str, *,
@@ -25,11 +25,10 @@ def entity_sentiment_stream(spark: SparkSession, source: str, out: str, checkpoi
     tweets = read_topic_stream(spark, source, schemas.TWEETS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = without_earlier(sentiment_rows(batch), f"{out}/results", batch_id, AVRO_FORMAT)
-        write_avro(rows.select("partition", "offset", "token_pos", *ENTITY_SENTIMENT.fieldNames()),
+        records = new_records(batch, out, batch_id)
+        write_avro(sentiment_rows(records).select("partition", "offset", "token_pos", *ENTITY_SENTIMENT.fieldNames()),
                    batch_path(f"{out}/results", batch_id))
-        without_earlier(reject_tweets(batch), f"{out}/rejects", batch_id).write.mode(
-            "overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
+        reject_tweets(records).write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
 
     return run(each_batch(tweets, checkpoint, handle), available_now=available_now)
 
@@ -41,11 +40,9 @@ def season_changes_stream(spark: SparkSession, source: str, out: str, checkpoint
     changes = read_topic_stream(spark, source, schemas.PRODUCTION_CHANGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch)
-        rows = without_earlier(season_changes(records), f"{out}/results", batch_id, AVRO_FORMAT)
-        write_avro(rows.select(*SEASON_CHANGE_COLUMNS), batch_path(f"{out}/results", batch_id))
-        without_earlier(reject_changes(records), f"{out}/rejects", batch_id).write.mode(
-            "overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
+        records = new_records(batch, out, batch_id)
+        write_avro(season_changes(records).select(*SEASON_CHANGE_COLUMNS), batch_path(f"{out}/results", batch_id))
+        reject_changes(records).write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id))
 
     return run(each_batch(changes, checkpoint, handle), available_now=available_now)
 

@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from keyflow.sources.topics import RECORD_ID
+from keyflow.functions.time import utc_date
+from keyflow.sources.topics import distinct_records
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -19,13 +21,15 @@ def batch_path(root: str, batch_id: int) -> str:
 def latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
     """The highest committed batch id below ``before`` under ``root``.
 
-    Reads folder names only (a file-system listing on the driver), so the
-    cost does not grow with the size of the state, and a folder counts only
-    once its write committed (its ``_SUCCESS`` marker exists).
+    Usually that is the batch right before, which is looked at first; only if
+    it isn't there are the folder names listed.  A folder counts only once its
+    write committed (its ``_SUCCESS`` marker exists).
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(batch_path(root, before - 1), "_SUCCESS")):
+        return before - 1
     if not fs.exists(path):
         return None
     best = None
@@ -54,19 +58,55 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int,
     return spark.read.format(file_format).load(root).where(F.col("batch") < batch_id)
 
 
-def without_earlier(rows: DataFrame, root: str, batch_id: int,
-                    file_format: str = "parquet") -> DataFrame:
-    """``rows`` without redelivered records that an earlier batch wrote under ``root``.
+def new_records(records: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """The records of a batch that no earlier batch has read, each once.
 
-    However late a record arrives, it is kept once: nothing is dropped by age.
-    Only earlier rows in the offset range of this batch are compared.
+    ``{state}/seen`` keeps the span of offsets that each batch read of each partition, so no
+    earlier output is looked at.  A record inside an earlier span is a redelivery.  A partition
+    may be read ahead of others and its files in any order, but a batch must take the records
+    between two offsets as a whole, as files of consecutive records do.
     """
-    earlier = earlier_batches(rows.sparkSession, root, batch_id, file_format)
-    span = rows.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-    if earlier is None or span["low"] is None:
-        return rows
-    seen = earlier.where(F.col("offset").between(span["low"], span["high"])).select(*RECORD_ID)
-    return rows.join(seen.distinct(), RECORD_ID, "left_anti")
+    spark = records.sparkSession
+    rows = distinct_records(records)
+    seen = previous_batch(spark, f"{state}/seen", batch_id)
+    if seen is not None:
+        read = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        near = (seen.join(read, "partition").where("last >= low AND first <= high")
+                .select(F.col("partition").alias("_partition"), "first", "last"))
+        # One span for each overlapping batch and partition, so the list is short.
+        rows = rows.join(F.broadcast(near), (F.col("partition") == F.col("_partition"))
+                         & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+    spans = rows.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    if seen is not None:
+        spans = seen.select(*spans.columns).unionByName(spans)
+    spans.coalesce(1).write.mode("overwrite").parquet(batch_path(f"{state}/seen", batch_id))
+    return rows
+
+
+def write_by_day(rows: DataFrame, time: str, root: str, batch_id: int) -> None:
+    """Store a batch's ``rows`` under ``root`` by the UTC day of ``time``; a repeated batch replaces itself."""
+    (rows.withColumns({"day": utc_date(time), "batch": F.lit(batch_id)}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(root))
+
+
+def stored_near(rows: DataFrame, time: str, root: str, batch_id: int, schema: StructType,
+                within_seconds: int = 0) -> DataFrame:
+    """What earlier batches stored under ``root`` for the days that ``rows`` touch.
+
+    Reads the folders of those days only, however much is stored for others.
+    """
+    spark = rows.sparkSession
+    around = F.explode(F.array(*(F.col(time) + F.make_dt_interval(secs=F.lit(s))
+                                 for s in {-within_seconds, within_seconds})))
+    days = rows.select(around.alias("at")).select(utc_date("at").alias("day")).distinct().collect()
+    jvm = spark.sparkContext._jvm
+    folders = [f"{root}/day={row['day']}" for row in days]
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [folder for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return stored.where(F.col("batch") < batch_id).select(*schema.fieldNames())
 
 
 def run(writer: DataStreamWriter, *, available_now: bool = True,

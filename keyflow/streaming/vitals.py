@@ -1,14 +1,17 @@
-"""The vital-sign alert job as two continuous queries.
-
-The first query counts pulses per patient-minute with a five-second
-watermark and appends each window once it has closed to an intermediate
-table.  The second streams that table and the temperature topic into an
-interval join.  Two queries are needed because a single query takes the
-lowest watermark of all inputs: a quiet temperature topic would hold every
-pulse window open.  Without the partition-time fallback (it needs ordered
-state before the watermark), a pulse with no payload time takes its record
-time, and Spark's watermark is global and moves between micro-batches, so
-late-record decisions can differ from the exact batch rule near the limit.
+"""Patient monitoring as two continuous queries, exact however unevenly the topics are read.
+
+The first query times pulses, counts them in minute windows and publishes each
+window once it has closed.  Every topic partition has its own clock, the
+highest event time read so far, which is carried from batch to batch; so are
+the windows that are still open.  Spark's own watermark is one for all
+partitions and moves between batches only, so it would refuse other pulses.
+
+The second query reads the closed windows and the temperature topic and pairs
+fast pulses with fevers.  Neither side has to wait for the other: what is new
+on one side meets all that is stored on the other for the same days.
+
+Both keep a row for each patient, and :func:`ward_status` joins the two.
+Each partition of a topic has to be read in offset order.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.functions.time import parse_iso_instant
-from keyflow.operators.event_time import record_time_fallback
-from keyflow.plans.vitals import FEVER_ABOVE, HIGH_PULSE, JOIN_WITHIN_MS, encode_alerts
+from keyflow.functions.time import utc_date
+from keyflow.operators.event_time import with_event_time
+from keyflow.operators.windows import mark_late
+from keyflow.plans.vitals import (GRACE_SECONDS, HIGH_PULSE, JOIN_WITHIN_MS, WINDOW_SECONDS, encode_alerts, fevers,
+                                  pair_with_readings)
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runner import run
+from keyflow.streaming.runner import (batch_path, each_batch, new_records, previous_batch, run, stored_near,
+                                      write_by_day)
 
 #: Closed windows as the intermediate table stores them.
 CLOSED_WINDOW = T.StructType([
@@ -35,53 +41,121 @@ CLOSED_WINDOW = T.StructType([
 ])
 
 
-def _timed(stream: DataFrame) -> DataFrame:
-    malformed = F.col("timestamp").isNotNull() & parse_iso_instant("timestamp").isNull()
-    return (stream.where(~malformed)
-            .withColumn("event_time", record_time_fallback(F.col("timestamp"), F.col("record_ts"))))
-
-
-def closed_windows_stream(spark: SparkSession, pulses: str, windows_out: str, checkpoint: str, *,
-                          grace: str = "5 seconds", available_now: bool = True) -> StreamingQuery:
-    """Append every closed one-minute window to ``windows_out`` (Parquet)."""
-    timed = (_timed(read_topic_stream(spark, pulses, schemas.PULSE_EVENTS))
-             .withWatermark("event_time", grace)
-             .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    counts = (timed.groupBy("key", F.window("event_time", "60 seconds"))
-              .agg(F.count("*").alias("count"), F.max("event_time").alias("latest_pulse"))
-              .select("key", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "count", "latest_pulse"))
-    writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", windows_out).option("checkpointLocation", checkpoint))
-    return run(writer, available_now=available_now)
-
-
-def alerts_stream(spark: SparkSession, windows: str, temps: str, alerts_out: str,
-                  checkpoint: str, *, join_delay: str = "130 seconds",
-                  available_now: bool = True) -> StreamingQuery:
-    """Join closed high-rate windows with fevers; write keyed JSON alerts.
-
-    Join state is kept for the sixty-second span on both sides plus grace.
-    """
-    high = (spark.readStream.schema(CLOSED_WINDOW).parquet(windows)
-            .where(F.col("count") >= HIGH_PULSE)
-            .select("key", "window_start", F.col("count").cast("int").alias("heart_rate"),
-                    F.col("latest_pulse").alias("event_time"))
-            .withWatermark("event_time", join_delay))
-    fevers = (_timed(read_topic_stream(spark, temps, schemas.BODY_TEMPS))
-              .where(F.col("temperature") > FEVER_ABOVE)
-              .select(F.col("key").alias("temp_key"), F.col("partition").alias("temp_partition"),
-                      F.col("offset").alias("temp_offset"), F.col("event_time").alias("temp_time"),
-                      "timestamp", "temperature", "unit")
-              .withWatermark("temp_time", join_delay))
-    within = F.expr(f"INTERVAL {JOIN_WITHIN_MS} MILLISECONDS")
-    joined = high.join(fevers, (high["key"] == fevers["temp_key"])
-                       & (fevers["temp_time"] >= high["event_time"] - within)
-                       & (fevers["temp_time"] <= high["event_time"] + within))
-    alerts = joined.select("key", "window_start", "heart_rate", "temp_partition", "temp_offset",
-                           F.struct("timestamp", "temperature", "unit").alias("body_temp"))
-    writer = (encode_alerts(alerts).select("key", F.col("json").alias("value"), "window_start",
-                                           "temp_partition", "temp_offset")
-              .writeStream.outputMode("append").format("json").option("path", alerts_out)
-              .option("checkpointLocation", checkpoint))
-    return run(writer, available_now=available_now)
+def _timed(records: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """New records with event times, and the partitions' clocks after them."""
+    before = previous_batch(records.sparkSession, f"{state}/clocks", batch_id)
+    timed = with_event_time(new_records(records, state, batch_id), carried=before).persist()
+    clocks = timed.select("partition", F.col("final_stream_time").alias("stream_time"))
+    if before is not None:
+        clocks = clocks.unionByName(before.select(*clocks.columns))
+    path = batch_path(f"{state}/clocks", batch_id)
+    (clocks.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
+     .coalesce(1).write.mode("overwrite").parquet(path))
+    return timed, records.sparkSession.read.parquet(path)
+
+
+def _merged(rows: DataFrame, state: str, batch_id: int, by: list[str], **parts) -> DataFrame:
+    """``rows`` joined into the table that the batch before left under ``state``, written and returned."""
+    before = previous_batch(rows.sparkSession, state, batch_id)
+    if before is not None:
+        rows = rows.unionByName(before.select(*rows.columns))
+    path = batch_path(state, batch_id)
+    rows.groupBy(*by).agg(*(part.alias(name) for name, part in parts.items())).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def closed_windows_stream(spark: SparkSession, pulses: str, state: str, out: str, checkpoint: str, *,
+                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Publish closed one-minute windows to ``out/closed_windows`` and rejects to ``out/rejects``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed, clocks = _timed(batch, state, batch_id)
+        (timed.where("time_reject IS NOT NULL").select("partition", "offset", F.col("time_reject").alias("reason"))
+         .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
+        marked = mark_late(timed.where("event_time IS NOT NULL"), WINDOW_SECONDS, GRACE_SECONDS)
+        window = ["partition", "key", "window_start", "window_end"]
+        counts = marked.where("NOT late").groupBy(*window).agg(
+            F.count("*").alias("count"), F.max("event_time").alias("latest_pulse"), F.lit(False).alias("closed"))
+        # Windows that closed before can't get pulses any more, so only open ones go on.
+        before = previous_batch(spark, f"{state}/windows", batch_id)
+        if before is not None:
+            counts = counts.unionByName(before.where("NOT closed").select(*counts.columns))
+        path = batch_path(f"{state}/windows", batch_id)
+        grace = F.expr(f"INTERVAL {GRACE_SECONDS} SECONDS")
+        (counts.groupBy(*window).agg(F.sum("count").alias("count"), F.max("latest_pulse").alias("latest_pulse"))
+         .join(F.broadcast(clocks), "partition")
+         .withColumn("closed", F.col("window_end") + grace <= F.col("stream_time")).drop("stream_time")
+         .write.mode("overwrite").parquet(path))
+        closed = spark.read.parquet(path).where("closed").select(*CLOSED_WINDOW.fieldNames())
+        closed.write.mode("overwrite").parquet(batch_path(f"{out}/closed_windows", batch_id))
+
+        latest = F.struct("window_start", F.col("count").cast("int").alias("heart_rate"))
+        none = F.lit(None).cast("struct<window_start: timestamp, heart_rate: int>")
+        patients = closed.select("key", latest.alias("latest"), F.lit(0).cast("long").alias("late_pulses")).unionByName(
+            marked.groupBy("key").agg(F.count_if("late").alias("late_pulses")).withColumn("latest", none))
+        _merged(patients, f"{state}/patients", batch_id, ["key"],
+                latest=F.max("latest"), late_pulses=F.sum("late_pulses"))
+        timed.unpersist()
+
+    stream = read_topic_stream(spark, pulses, schemas.PULSE_EVENTS, max_files_per_trigger)
+    return run(each_batch(stream, checkpoint, handle), available_now=available_now)
+
+
+def alerts_stream(spark: SparkSession, windows: str, temps: str, state: str, out: str, checkpoint: str, *,
+                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Pair closed windows in the folder ``windows`` with fevers; keyed JSON alerts to ``out/alerts``."""
+    closed = spark.readStream.schema(CLOSED_WINDOW).option("recursiveFileLookup", True).parquet(windows)
+    stream = read_topic_stream(spark, temps, schemas.BODY_TEMPS, max_files_per_trigger).unionByName(
+        closed, allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed, _ = _timed(batch.where("window_start IS NULL").select(*schemas.BODY_TEMPS.fieldNames()), state, batch_id)
+        reason = F.coalesce("time_reject", F.when(F.col("temperature").isNull(), "null_temperature"))
+        (timed.select("partition", "offset", reason.alias("reason")).where("reason IS NOT NULL")
+         .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
+
+        high = batch.where(F.col("count") >= HIGH_PULSE).select(
+            "key", "window_start", F.col("count").cast("int").alias("heart_rate"),
+            F.col("latest_pulse").alias("event_time")).dropDuplicates(["key", "window_start"])
+        # A batch of windows that was published again after a failure is known already.
+        known = stored_near(high, "event_time", f"{state}/high", batch_id, high.schema).select("key", "window_start")
+        high = high.join(known, ["key", "window_start"], "left_anti").persist()
+        hot = fevers(timed).select("key", "partition", "offset", "event_time", "timestamp", "temperature", "unit")
+        write_by_day(high, "event_time", f"{state}/high", batch_id)
+        write_by_day(hot, "event_time", f"{state}/fevers", batch_id)
+        within = JOIN_WITHIN_MS // 1000
+        earlier_high = stored_near(hot, "event_time", f"{state}/high", batch_id, high.schema, within)
+        earlier_hot = stored_near(high, "event_time", f"{state}/fevers", batch_id, hot.schema, within)
+        pairs = pair_with_readings(high, hot.unionByName(earlier_hot)).unionByName(
+            pair_with_readings(earlier_high, hot))
+        alerts = pairs.select("key", "window_start", "heart_rate", "temp_partition", "temp_offset",
+                              F.struct("timestamp", "temperature", "unit").alias("body_temp")).persist()
+        (encode_alerts(alerts).select("key", F.col("json").alias("value"), "window_start", "temp_partition", "temp_offset")
+         .write.mode("overwrite").json(batch_path(f"{out}/alerts", batch_id)))
+
+        reading = F.struct(F.col("event_time").alias("measured_at"), "partition", "offset", "temperature", "unit")
+        readings = (timed.where("event_time IS NOT NULL AND temperature IS NOT NULL")
+                    .select("key", reading.alias("latest"), F.lit(0).cast("long").alias("alerts"))
+                    .unionByName(alerts.select("key", F.lit(1).cast("long").alias("alerts")), allowMissingColumns=True))
+        _merged(readings, f"{state}/readings", batch_id, ["key"], latest=F.max("latest"), alerts=F.sum("alerts"))
+        for part in (alerts, high, timed):
+            part.unpersist()
+
+    return run(each_batch(stream, checkpoint, handle), available_now=available_now)
+
+
+def ward_status(spark: SparkSession, windows_state: str, alerts_state: str) -> DataFrame:
+    """Each patient's latest pulse rate and temperature, late pulses and alerts so far."""
+    patients = previous_batch(spark, f"{windows_state}/patients", 1 << 62).select(
+        "key", F.col("latest.window_start").alias("minute"), "latest.heart_rate", "late_pulses")
+    readings = previous_batch(spark, f"{alerts_state}/readings", 1 << 62).select(
+        "key", "latest.measured_at", "latest.temperature", "latest.unit", "alerts")
+    return patients.join(readings, "key", "full").select(
+        "key", "minute", "heart_rate", "measured_at", "temperature", "unit",
+        F.coalesce("late_pulses", F.lit(0)).alias("late_pulses"), F.coalesce("alerts", F.lit(0)).alias("alerts"))
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts that :func:`alerts_stream` has written."""
+    return spark.read.schema("key string, value string, window_start timestamp, temp_partition int, "
+                             "temp_offset bigint").json(f"{out}/alerts")

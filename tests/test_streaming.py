@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.plans import changes, leaderboard, twin, vitals
-from keyflow.sources.topics import load, read_topic
+from keyflow.sources.topics import load
 from keyflow.streaming.jobs import read_results, season_changes_stream
 from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
 from keyflow.streaming.twin import read_twin_updates, twin_stream
-from keyflow.streaming.vitals import alerts_stream, closed_windows_stream
+from keyflow.streaming.vitals import alerts_stream, closed_windows_stream, read_alerts, ward_status
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
@@ -114,9 +114,13 @@ def test_twin_stream_expires_devices_on_the_append_clock(spark, scratch):
         "timestamp": _iso(8 * DAY), "wind_speed_mph": 0.0, "power": "OFF", "type": "DESIRED"}}
 
 
+def _monitor(spark, root):
+    """Run both monitoring queries over the topic folders under ``root``."""
+    closed_windows_stream(spark, f"{root}/pulse_events", f"{root}/windows", f"{root}/out", f"{root}/ck1")
+    alerts_stream(spark, f"{root}/out/closed_windows", f"{root}/body_temps", f"{root}/alerts", f"{root}/out2", f"{root}/ck2")
+
+
 def test_vital_streams_raise_an_alert(spark, scratch):
-    pulses, temps = os.path.join(scratch, "pulses"), os.path.join(scratch, "temps")
-    windows, alerts_out = os.path.join(scratch, "windows"), os.path.join(scratch, "alerts")
     # Made-up monitor readings: 120 beats in the first minute, a fever ten
     # seconds after it, and beats ten minutes later that close the window.
     beats = [(i, 0, T0 + dt.timedelta(seconds=i / 2), "p1", _iso(i / 2)) for i in range(120)]
@@ -124,14 +128,36 @@ def test_vital_streams_raise_an_alert(spark, scratch):
               for i in range(3)]
     fever = [(1, 0, T0 + dt.timedelta(seconds=70), "p1", _iso(70), 102.2, "F"),
              (2, 0, T0 + dt.timedelta(seconds=71), "p1", _iso(71), 99.0, "F")]
-    _write(spark, beats, schemas.PULSE_EVENTS, pulses)
-    _write(spark, fever, schemas.BODY_TEMPS, temps)
-    closed_windows_stream(spark, pulses, windows, os.path.join(scratch, "ck1"))
-    alerts_stream(spark, windows, temps, alerts_out, os.path.join(scratch, "ck2"))
-    got = [json.loads(r["value"]) for r in spark.read.text(alerts_out).select(
-        F.get_json_object("value", "$.value").alias("value")).collect()]
-    assert got == [{"heart_rate": 120, "body_temp": {
-        "timestamp": _iso(70), "temperature": 102.2, "unit": "F"}}]
-    batch = vitals.alerts(vitals.timed_pulses(read_topic(spark, pulses, schemas.PULSE_EVENTS)),
-                          vitals.timed_temps(read_topic(spark, temps, schemas.BODY_TEMPS)))
-    assert [r["heart_rate"] for r in batch.collect()] == [120]
+    _write(spark, beats, schemas.PULSE_EVENTS, f"{scratch}/pulse_events")
+    _write(spark, fever, schemas.BODY_TEMPS, f"{scratch}/body_temps")
+    _monitor(spark, scratch)
+    assert [(r.key, json.loads(r.value)) for r in read_alerts(spark, f"{scratch}/out2").collect()] == [
+        ("p1", {"heart_rate": 120, "body_temp": {"timestamp": _iso(70), "temperature": 102.2, "unit": "F"}})]
+    row = ward_status(spark, f"{scratch}/windows", f"{scratch}/alerts").first()
+    assert (row.heart_rate, row.temperature, row.late_pulses, row.alerts) == (120, 99.0, 0, 1)
+
+
+def test_vital_streams_equal_batch_when_partitions_are_read_unevenly(spark, sf0001, scratch):
+    # Partition p is at its offset quantile ``shares[p]`` after the first run; then some records come again.
+    shares = {"pulse_events": [0.2, 1.0, 0.6, 0.0], "body_temps": [1.0, 0.0, 0.3, 0.9]}
+    for later in (False, True):
+        for table, share in shares.items():
+            rows = load(spark, sf0001, table)
+            cuts = {r.partition: r.cuts for r in rows.groupBy("partition").agg(F.percentile_approx(
+                "offset", [i / 10 for i in range(11)]).alias("cuts")).collect()}
+            cut = F.element_at(F.create_map(*(F.lit(x) for p, c in cuts.items() for x in (
+                p, c[int(share[p] * 10)] if share[p] else -1))), F.col("partition"))
+            part = rows.where((F.col("offset") > cut) | (F.col("offset") % 7 == 0) if later else F.col("offset") <= cut)
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{table}")
+        _monitor(spark, scratch)
+    names = ["key", "window_start", "heart_rate", "temp_partition", "temp_offset"]
+    alerts = read_alerts(spark, f"{scratch}/out2").withColumn("heart_rate", F.get_json_object("value", "$.heart_rate").cast("int"))
+    assert rows_of(alerts.select(names)) == rows_of(vitals.vital_alerts_job(spark, sf0001).select(names))
+    windows = spark.read.parquet(f"{scratch}/out/closed_windows").drop("batch")
+    assert rows_of(windows) == rows_of(vitals.closed_pulse_windows(spark, sf0001))
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").withColumn("source", F.lit("pulse")).unionByName(
+        spark.read.parquet(f"{scratch}/out2/rejects").withColumn("source", F.lit("temp"))).drop("batch")
+    assert rows_of(rejects.select("source", "partition", "offset", "reason")) == rows_of(vitals.vital_rejects(spark, sf0001))
+    ward = ward_status(spark, f"{scratch}/windows", f"{scratch}/alerts")
+    assert rows_of(ward.select("key", "late_pulses").where("late_pulses > 0")) == rows_of(
+        vitals.late_pulses(spark, sf0001).groupBy("key").count())
