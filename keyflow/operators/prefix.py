@@ -161,8 +161,8 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 
 def with_position(df: DataFrame, order: Sequence[str], bucket: Column,
-                  name: str = "seq") -> DataFrame:
-    """Add the 1-based position of each row in a total ``order`` over the table.
+                  name: str = "seq", by: Sequence[str] = ()) -> DataFrame:
+    """Add the 1-based position of each row in a total ``order`` over the table, or over each ``by`` group.
 
     A global ``row_number()`` would sort everything in one task.  Here rows
     are numbered inside each bucket (``bucket`` must grow with ``order``) and
@@ -171,11 +171,11 @@ def with_position(df: DataFrame, order: Sequence[str], bucket: Column,
     """
     base = df.withColumn(_CHUNK, bucket)
     numbered = base.withColumn("_n", F.row_number().over(
-        Window.partitionBy(_CHUNK).orderBy(*_cols(order))))
-    sizes = base.groupBy(_CHUNK).agg(F.count("*").alias("_size"))
-    starts = sizes.select(_CHUNK, F.coalesce(F.sum("_size").over(
-        Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+        Window.partitionBy(*by, _CHUNK).orderBy(*_cols(order))))
+    sizes = base.groupBy(*by, _CHUNK).agg(F.count("*").alias("_size"))
+    starts = sizes.select(*by, _CHUNK, F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_start"))
-    return (numbered.join(starts, _CHUNK)
+    return (numbered.join(starts, [*by, _CHUNK])
             .withColumn(name, (F.col("_start") + F.col("_n")).cast("long"))
             .drop(_CHUNK, "_n", "_start"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import parse_utc_pattern
+from keyflow.operators.prefix import running_last, time_bucket
 from keyflow.schemas import PRODUCTION_CHANGE, SEASON_LENGTH
 from keyflow.session import new_work_path
 from keyflow.sources.topics import distinct_records, load
@@ -79,6 +80,22 @@ def current_episode_counts(spark: SparkSession, changes: str, titles: str) -> Da
         FROM latest LEFT JOIN {titles} ON id = title_id""")
 
 
+def episode_count_versions(changes: DataFrame, chunk_seconds: int = 30 * 86_400) -> DataFrame:
+    """``title_id, season_id, valid_from, valid_to, episode_count`` from flattened season changes.
+
+    Event time decides, then arrival; of changes at one time only the last counts.  ``valid_to`` is
+    null for the current version.  The next version is found in chunks of time, so a season with
+    very many changes is spread over tasks.
+    """
+    season = ["title_id", "season_id"]
+    last = F.max_by("new_episode_count", F.struct("record_ts", "partition", "offset"))
+    versions = (changes.where("title_id IS NOT NULL AND season_id IS NOT NULL AND new_episode_count IS NOT NULL")
+                .groupBy(*season, F.col("event_time").alias("valid_from")).agg(last.alias("episode_count")))
+    return running_last(versions, season, ["valid_from"], {"valid_to": F.col("valid_from")},
+                        time_bucket("valid_from", chunk_seconds), include_current=False, descending=True).select(
+        *season, "valid_from", "valid_to", "episode_count")
+
+
 def run_season_catalogue_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Write the current episode counts and the change records that were set aside."""
     paths = {name: f"{out.rstrip('/')}/{name}" for name in ("rejects", "counts")}
@@ -116,8 +133,11 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_changes_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Flattened season-length changes."""
-    return season_changes(_changes(spark, folder)).select(*SEASON_CHANGE_COLUMNS)
+    """Flattened season-length changes.
+
+    Redelivered copies are exact, so they are dropped among the changes that are kept.
+    """
+    return distinct_records(season_changes(load(spark, folder, "production_changes"))).select(*SEASON_CHANGE_COLUMNS)
 
 
 def season_episode_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +213,18 @@ FROM lengths l LEFT JOIN titles t ON t.id = l.title_id
 WHERE l.title_id IS NOT NULL AND l.season_id IS NOT NULL AND l.episodes IS NOT NULL
 GROUP BY l.title_id, l.season_id"""
 
+EPISODE_COUNT_VERSIONS_SQL = _TIMED_CHANGES_CTE + """,
+versions AS (
+  SELECT title_id, coalesce(after.season_id, before.season_id) AS season_id, event_time AS valid_from,
+         arg_max(after.episode_count, (record_ts, partition, "offset")) AS episode_count
+  FROM timed
+  WHERE event_time IS NOT NULL AND change_type = 'season_length' AND title_id IS NOT NULL
+    AND coalesce(after.season_id, before.season_id) IS NOT NULL AND after.episode_count IS NOT NULL
+  GROUP BY ALL)
+SELECT title_id, season_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY title_id, season_id ORDER BY valid_from) AS valid_to, episode_count
+FROM versions"""
+
 INSERT_CHANGE_ROWS_SQL = """
 SELECT uuid, title_id, change_type, before, after, created_at FROM production_changes
 UNION ALL

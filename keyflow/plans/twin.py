@@ -19,7 +19,10 @@ from keyflow.operators.event_time import ROWS_PER_CHUNK
 from keyflow.operators.prefix import busiest_group_seconds, running_last, time_bucket, with_position
 from keyflow.operators.state import emit_with_command, slot_state, version_expiry
 from keyflow.sources.json_codec import encode_json
-from keyflow.sources.topics import load
+from keyflow.schemas import TURBINE_STATE
+from keyflow.session import new_work_path
+from keyflow.sources.publish import publish, read_published
+from keyflow.sources.topics import distinct_records, load
 
 #: Wind speed (mph) above which a running turbine is shut down.
 HIGH_WIND_MPH = 65.0
@@ -259,6 +262,21 @@ def high_wind_shutdowns(spark: SparkSession, folder: str) -> DataFrame:
                            "power", "type")
 
 
+def run_shutdown_publish_job(spark: SparkSession, folder: str, topic: str) -> int:
+    """Append the shutdown commands that ``topic`` lacks, behind the desired states; returns how many."""
+    return publish(high_wind_shutdowns(spark, folder), topic, STATE_FIELDS, load(spark, folder, "desired_states"))
+
+
+def shutdown_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The desired-state topic after all shutdown commands have been published to it."""
+    topic = new_work_path(spark, "desired-commands")
+    run_shutdown_publish_job(spark, folder, topic)
+    columns = ["partition", "offset", "key", *STATE_FIELDS]
+    commands = read_published(spark, topic, TURBINE_STATE).select(*columns, F.lit(True).alias("command"))
+    older = distinct_records(load(spark, folder, "desired_states"))
+    return older.select(*columns, F.lit(False).alias("command")).unionByName(commands)
+
+
 def turbine_state_union(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records and commands in one ordered stream with a 1-based ``seq``."""
     events = with_commands(_records(spark, folder))
@@ -332,6 +350,15 @@ HIGH_WIND_SHUTDOWNS_SQL = _EVENTS_CTE + """
 SELECT partition, "offset", key, timestamp, wind_speed_mph, power, type
 FROM events WHERE pos = 1"""
 
+SHUTDOWN_PUBLISH_SQL = _EVENTS_CTE + """,
+older AS (SELECT DISTINCT ON (partition, "offset") * FROM desired_states)
+SELECT partition, "offset", key, timestamp, wind_speed_mph, power, type, false AS command FROM older
+UNION ALL
+SELECT partition, coalesce((SELECT max("offset") FROM older o WHERE o.partition = e.partition), -1)
+         + row_number() OVER (PARTITION BY partition ORDER BY "offset"),
+       key, timestamp, wind_speed_mph, power, type, true
+FROM events e WHERE pos = 1"""
+
 TURBINE_STATE_UNION_SQL = _EVENTS_CTE + """
 SELECT row_number() OVER (ORDER BY w, src, partition, "offset", pos) AS seq, source, partition,
        "offset", pos, key, timestamp, wind_speed_mph, power, type

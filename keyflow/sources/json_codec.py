@@ -33,9 +33,14 @@ def is_one_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & (in_list == 1) & (F.size(in_field) == 1), F.lit(False))
 
 
-def has_field(keys: Column, name: str) -> Column:
-    """Whether a decoded object's key list contains ``name``."""
-    return F.array_contains(keys, name)
+def json_object(text: Column) -> Column:
+    """The fields of a text that is one whole JSON object, as texts by name; null for any other text.
+
+    One parse tells all: put into a list inside an object, the text has to be the list's only
+    element and the list the object's only field.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "map<string, array<map<string, string>>>")
+    return F.when((F.size(wrapped) == 1) & (F.size(wrapped["v"]) == 1), wrapped["v"][0])
 
 
 def encode_json(df: DataFrame, key: Column | None, fields: Sequence[str | Column],

@@ -9,7 +9,9 @@ pair before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,30 +69,42 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_topic(spark, table_path(folder, name), name=name)
 
 
-def decimal_key(col: Column | str) -> Column:
-    """A numeric id rendered as the decimal text used for record keys."""
-    return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
-
-
-#: A start position: the earliest record, only new records, or an offset.
+#: A start position: the earliest record, only records after those in the topic now, or an offset.
 EARLIEST = "earliest"
 LATEST = "latest"
 
+Starts = Mapping[int, str | int] | str
+
+
+def fixed_starts(df: DataFrame, starts: Starts) -> dict[int, str | int]:
+    """``starts`` with the offset after the last record of ``df`` in place of each ``"latest"``.
+
+    A partition without records starts with its first one.  ``"latest"`` for
+    all partitions covers those that don't exist yet, too.
+    """
+    everywhere = starts == LATEST
+    if everywhere or not isinstance(starts, str) and LATEST in starts.values():
+        ends = {row["partition"]: row["end"] + 1 for row in
+                df.groupBy("partition").agg(F.max("offset").alias("end")).collect()}
+        if everywhere:
+            return ends
+        return {part: ends.get(part, EARLIEST) if start == LATEST else start for part, start in starts.items()}
+    return {} if isinstance(starts, str) else dict(starts)
+
 
-def replay_from(df: DataFrame, starts: dict[int, str | int]) -> DataFrame:
+def replay_from(df: DataFrame, starts: Starts, others: str | None = None) -> DataFrame:
     """Records at or after each partition's start position.
 
     ``starts`` maps a partition to ``"earliest"``, ``"latest"`` (nothing
-    already in the log) or an offset.  Partitions not named are skipped.
-    The predicate is plain SQL, so it reaches the Parquet scan.
+    already in the log) or an offset.  Partitions not named are skipped, or
+    read as a whole if ``others`` is ``"earliest"``.  The predicate is plain
+    SQL, so it reaches the Parquet scan.
     """
-    cond = F.lit(False)
+    cond = F.lit(False) if others is None else ~F.col("partition").isin(list(starts))
     for part, start in starts.items():
         in_part = F.col("partition") == F.lit(part)
         if start == EARLIEST:
             cond = cond | in_part
-        elif start == LATEST:
-            continue
-        else:
+        elif start != LATEST:
             cond = cond | (in_part & (F.col("offset") >= F.lit(int(start))))
     return df.where(cond)
