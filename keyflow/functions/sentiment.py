@@ -47,13 +47,13 @@ def word_list_scorer(positive: Sequence[str] = POSITIVE_WORDS,
 
     The score is ``(1 + p) / (2 + p + n)``, one half without any such word;
     the magnitude is the share of tokens that are such words, and the salience
-    the share of tokens that name the entity.
+    the share of tokens that name the entity, both with one token more, so that they stay below 1.
     """
     def score(df: DataFrame) -> DataFrame:
         words = entity_tokens("text")
         count = lambda test: F.size(F.filter(words, test))
         p, n = (count(lambda w: w.isin(list(known))) for known in (positive, negative))
-        total = F.greatest(F.size(words), F.lit(1))
+        total = F.greatest(F.size(words), F.lit(0)) + 1
         return df.withColumns({"sentiment_score": (1 + p) / (2 + p + n), "sentiment_magnitude": (p + n) / total,
                                "salience": count(lambda w: w == F.col("entity")) / total})
 

@@ -7,8 +7,6 @@ stream as a labelled debug line.  Both are narrow projections.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +36,6 @@ def labelled_lines(records: DataFrame, label: str, key: str = "key",
         "line", F.concat(F.lit(f"[{label}]: "), _text(key), F.lit(", "), _text(value)))
 
 
-def for_each_record(df: DataFrame, action: Callable) -> None:
-    """Run a terminal action per record, inside the executors."""
-    df.foreach(action)
-
-
 def greetings(spark: SparkSession, folder: str) -> DataFrame:
     """Greetings for the player stream read as keyless text (value = name)."""
     values = load(spark, folder, "players").select("partition", "offset",

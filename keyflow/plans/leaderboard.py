@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.event_time import ROWS_PER_CHUNK
 from keyflow.operators.prefix import busiest_group_seconds, time_bucket
+from keyflow.operators.serving import read_keys, store_by_key
 from keyflow.operators.topk import (board_changelog, first_per_value, ranked_array,
                                     top_k)
+from keyflow.session import new_work_path
 from keyflow.sources.json_codec import encode_json
-from keyflow.sources.topics import ARRIVAL_ORDER, load
+from keyflow.sources.topics import ARRIVAL_ORDER, RECORD_ID, load
 
 #: Places on a board.
 BOARD_SIZE = 3
@@ -30,6 +32,8 @@ ENRICHED_FIELDS = ["player_id", "product_id", "player_name", "game_name", "score
 GAME_BROADCAST_ROWS = 200_000
 #: Event-time chunk for skew-safe ordered scans (seconds).
 CHUNK_SECONDS = 3600
+#: Size of a sketch of distinct games, as a power of two.
+SKETCH_BITS = 13
 
 
 # --- validation ---------------------------------------------------------------
@@ -243,6 +247,30 @@ def game_board_churn(spark: SparkSession, folder: str) -> DataFrame:
     return board_churn(enriched, chunk_seconds=width)
 
 
+def standings(scores: DataFrame) -> DataFrame:
+    """Place of every player in every game: ``product_id, player_id, best_score, place, players``.
+
+    ``scores`` has ``game_id``, ``player_id`` and ``score``.  Players are first counted by best score, so a game
+    with very many players is ranked over its distinct scores only.
+    """
+    best = scores.groupBy("game_id", "player_id").agg(F.max("score").alias("best_score"))
+    better = Window.partitionBy("game_id").orderBy(F.desc("best_score"))
+    ties = best.groupBy("game_id", "best_score").agg(F.count("*").alias("_n")).select(
+        "game_id", "best_score",
+        (1 + F.coalesce(F.sum("_n").over(better.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("place"),
+        F.sum("_n").over(Window.partitionBy("game_id")).alias("players"))
+    return best.join(ties, ["game_id", "best_score"]).select(
+        F.col("game_id").alias("product_id"), "player_id", "best_score", "place", "players")
+
+
+def player_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every player stands, also below the top three."""
+    scores = load(spark, folder, "score_events")
+    own = scores.select(*RECORD_ID, F.col("player_id").alias("_own")).dropDuplicates(RECORD_ID)
+    # The player is the one that the score names, whatever the player's row says.
+    return standings(_enriched(spark, folder).join(own, RECORD_ID).withColumn("player_id", F.col("_own")))
+
+
 def best_scores(enriched: DataFrame) -> DataFrame:
     """Per player and game: scores sent, the best score and when it was first set.
 
@@ -347,9 +375,10 @@ LOOKUP_GAMES = [7, 999999]
 
 
 def leaderboard_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranked board of the requested games."""
-    asked = _enriched(spark, folder).where(F.col("game_id").isin(LOOKUP_GAMES))
-    return lookup_board(board_places(asked), LOOKUP_GAMES)
+    """Ranked board of the requested games, served from the stored boards."""
+    path = new_work_path(spark, "boards")
+    store_by_key(board_places(_enriched(spark, folder)), "game_id", path)
+    return lookup_board(read_keys(spark, path, "game_id", LOOKUP_GAMES), LOOKUP_GAMES)
 
 
 def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,24 +386,28 @@ def leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
     return _enriched(spark, folder).agg(F.count_distinct("game_id").alias("games"))
 
 
-def approx_game_count(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct game ids in a stream of board updates.
+def game_sketches(updates: DataFrame) -> DataFrame:
+    """One sketch of the games that ``updates(product_id)`` name, of a few kilobytes whatever their number.
 
-    HyperLogLog++ sketches are built per partition and merged, so the state
-    is a few kilobytes whatever the volume; ``rsd`` is the relative error.
+    Sketches of later updates are added as further rows; nothing is counted again.
     """
-    return updates.agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("games_estimate"))
+    return updates.agg(F.hll_sketch_agg(F.col("product_id").cast("long"), SKETCH_BITS).alias("games"))
+
+
+def approx_game_count(sketches: DataFrame) -> DataFrame:
+    """Estimated number of distinct games in all ``sketches``, usually within 2 %."""
+    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("games")).cast("double").alias("games_estimate"))
 
 
 def approx_leaderboard_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of games with a board (HyperLogLog++).
+    """Estimated number of games with a board, from a stored sketch.
 
     The update stream carries one update per enriched score, keyed by that
-    score's game, so its game ids are those of the enriched scores; the
-    sketch reads them there and skips the ordered board fold.
+    score's game, so its game ids are those of the enriched scores.
     """
-    return approx_game_count(_enriched(spark, folder).select(F.col("game_id").alias("product_id")))
+    path = new_work_path(spark, "game-sketches")
+    game_sketches(_enriched(spark, folder).select(F.col("game_id").alias("product_id"))).write.parquet(path)
+    return approx_game_count(spark.read.parquet(path))
 
 
 def score_json_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -531,6 +564,14 @@ marked AS (
 SELECT product_id, count(*) AS scores, count(*) FILTER (WHERE changed) AS board_changes
 FROM marked GROUP BY product_id"""
 
+PLAYER_STANDINGS_SQL = _ENRICHED_CTE + """,
+best AS (
+  SELECT game, s.player_id, max(e.score) AS best_score
+  FROM enriched e JOIN score_events s USING (partition, "offset") GROUP BY game, s.player_id)
+SELECT game AS product_id, player_id, best_score, rank() OVER (PARTITION BY game ORDER BY best_score DESC) AS place,
+       count(*) OVER (PARTITION BY game) AS players
+FROM best"""
+
 PLAYER_BEST_SCORES_SQL = _ENRICHED_CTE + """
 SELECT player_id, game AS product_id, scores, b.score AS best_score, b.record_ts AS set_at,
        b.player_name, b.game_name

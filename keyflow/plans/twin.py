@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.time import parse_iso_instant, utc_date, whole_days_between
 from keyflow.operators.event_time import ROWS_PER_CHUNK
 from keyflow.operators.prefix import busiest_group_seconds, running_last, time_bucket, with_position
+from keyflow.operators.serving import read_keys, store_by_key
 from keyflow.operators.state import emit_with_command, slot_state, version_expiry
 from keyflow.sources.json_codec import encode_json
 from keyflow.schemas import TURBINE_STATE
@@ -205,9 +206,10 @@ LOOKUP_KEYS = ["500003", "no-such-device"]
 
 
 def twin_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Current twins of the requested devices (expired and unknown give no rows)."""
-    events = with_commands(_records(spark, folder).where(F.col("key").isin(LOOKUP_KEYS)))
-    return twins_as_of(events, clock_after_records(spark, folder), device_chunk_seconds(events))
+    """Current twins of the requested devices (expired and unknown give no rows), from the stored twins."""
+    path = new_work_path(spark, "twins")
+    store_by_key(digital_twin_job(spark, folder), "key", path)
+    return read_keys(spark, path, "key", LOOKUP_KEYS)
 
 
 def twin_state_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from keyflow.operators.event_time import ROWS_PER_CHUNK, offset_chunk_width, wit
 from keyflow.operators.joins import interval_join
 from keyflow.operators.prefix import running_last, time_bucket
 from keyflow.operators.windows import mark_late, window_counts
+from keyflow.session import new_work_path
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import distinct_records, load
 
@@ -179,6 +180,34 @@ def vital_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(_pulses(spark, folder), _temps(spark, folder))
 
 
+#: Body temperature in Celsius above which a reading marked ``C`` is a fever.
+FEVER_ABOVE_CELSIUS = 38.0
+
+
+def missed(timed_pulse: DataFrame, timed_temp: DataFrame) -> DataFrame:
+    """Alerts that late pulses or fevers in Celsius would have raised, and the job didn't.
+
+    ``heart_rate`` counts a closed window's late pulses too, ``live_rate`` leaves them out.
+    """
+    marked = mark_late(timed_pulse.where("event_time IS NOT NULL"), WINDOW_SECONDS, GRACE_SECONDS)
+    over = F.col("window_end") + F.make_dt_interval(secs=F.lit(GRACE_SECONDS)) <= F.col("final_stream_time")
+    full = (marked.groupBy("key", "window_start").agg(
+        F.count("*").cast("int").alias("heart_rate"), F.count_if(~F.col("late")).cast("int").alias("live_rate"),
+        F.max("event_time").alias("event_time"), F.max(over).alias("closed"))
+            .where((F.col("heart_rate") >= HIGH_PULSE) & F.col("closed")).drop("closed"))
+    celsius = F.coalesce(F.lower(F.trim("unit")) == "c", F.lit(False))
+    hot = timed_temp.where(F.col("event_time").isNotNull() & ~F.isnan("temperature") & (
+        F.col("temperature") > F.when(celsius, FEVER_ABOVE_CELSIUS).otherwise(FEVER_ABOVE)))
+    alert = ["key", "window_start", "temp_partition", "temp_offset"]
+    return (pair_with_readings(full, hot).join(alerts(timed_pulse, timed_temp).select(alert), alert, "left_anti")
+            .select(*alert, "heart_rate", "live_rate", "temperature", "unit"))
+
+
+def missed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that the ward should have had."""
+    return missed(_pulses(spark, folder), _temps(spark, folder))
+
+
 def episodes(alert_rows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Alerts of a patient whose windows start at most ``gap_seconds`` apart, as one row.
 
@@ -308,14 +337,21 @@ RANGE_TO = datetime(2026, 2, 10, 6, 0, 0, tzinfo=timezone.utc)
 RANGE_KEY = "100001"
 
 
+def _stored_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The range out of the stored counts: only its days are read."""
+    path = new_work_path(spark, "pulse-counts")
+    write_counts(pulse_counts(_pulses(spark, folder)), path)
+    return read_count_range(spark, path, RANGE_FROM, RANGE_TO)
+
+
 def bpm_window_range(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of all patients whose window starts in the range."""
-    return range_view(pulse_counts(_pulses(spark, folder)), RANGE_FROM, RANGE_TO)
+    return range_view(_stored_range(spark, folder), RANGE_FROM, RANGE_TO)
 
 
 def bpm_key_range(spark: SparkSession, folder: str) -> DataFrame:
     """One patient's counts over the range, in time order."""
-    return key_range_view(pulse_counts(_pulses(spark, folder)), RANGE_KEY, RANGE_FROM, RANGE_TO)
+    return key_range_view(_stored_range(spark, folder), RANGE_KEY, RANGE_FROM, RANGE_TO)
 
 
 # --- SQL (DuckDB) stating what the queries return ------------------------------
@@ -424,6 +460,19 @@ SELECT 'temp', partition, "offset",
        coalesce(time_reject, CASE WHEN temperature IS NULL THEN 'null_temperature' END)
 FROM temps WHERE time_reject IS NOT NULL OR temperature IS NULL"""
 
+MISSED_ALERTS_SQL = _TEMPS_CTE + """,
+whole AS (
+  SELECT key, ws, count(*) AS cnt, count(*) FILTER (WHERE NOT late) AS live, max(et) AS latest
+  FROM marked JOIN finals USING (partition) GROUP BY key, ws HAVING bool_or(ws + 65000 <= fin)),
+raised AS (SELECT key, window_start, temp_partition, temp_offset FROM (""" + VITAL_ALERTS_SQL + """))
+SELECT w.key, make_timestamp(w.ws * 1000) AS window_start, t.partition AS temp_partition, t."offset" AS temp_offset,
+       CAST(w.cnt AS INTEGER) AS heart_rate, CAST(w.live AS INTEGER) AS live_rate, t.temperature, t.unit
+FROM whole w JOIN temps t ON t.key = w.key AND abs(t.et - w.latest) <= 60000
+WHERE w.cnt >= 100 AND t.et IS NOT NULL AND NOT isnan(t.temperature)
+  AND t.temperature > CASE WHEN lower(trim(t.unit)) = 'c' THEN 38.0 ELSE 100.4 END
+  AND NOT EXISTS (SELECT 1 FROM raised r WHERE r.key = w.key AND r.window_start = make_timestamp(w.ws * 1000)
+                    AND r.temp_partition = t.partition AND r.temp_offset = t."offset")"""
+
 ALERTS_PER_PATIENT_DAY_SQL = """
 SELECT key, CAST(window_start AS DATE) AS day, count(*) AS alerts,
        max(heart_rate) AS max_heart_rate, max(body_temp.temperature) AS max_temperature

@@ -22,17 +22,6 @@ def to_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether the whole text is one JSON object, with nothing after it.
-
-    Parsers stop at the end of the first value.  Inside a list, and as the value
-    of a field, the text parses only if no more than white space follows it.
-    """
-    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (in_list == 1) & (F.size(in_field) == 1), F.lit(False))
-
-
 def json_object(text: Column) -> Column:
     """The fields of a text that is one whole JSON object, as texts by name; null for any other text.
 
@@ -55,9 +44,3 @@ def encode_json(df: DataFrame, key: Column | None, fields: Sequence[str | Column
         out.append(key.alias("key"))
     out.append(F.to_json(F.struct(*cols)).alias("json"))
     return df.select(*out)
-
-
-def write_keyed_json(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``key`` and ``json`` columns as keyed JSON lines (key, value)."""
-    (df.select(F.col("key"), F.col("json").alias("value"))
-     .write.mode(mode).json(path))

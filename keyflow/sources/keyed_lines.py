@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from keyflow.sources.json_codec import is_one_object, to_long
+from keyflow.sources.json_codec import json_object, to_long
 
 SEPARATOR = "|"
 
@@ -56,8 +56,7 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
         payload = F.col("value")
     staged = lines.select("source", "line_no", key.alias("key"), payload.alias("_json"))
     decoded = staged.select(
-        "source", "line_no", "key", "_json", is_one_object(F.col("_json")).alias("_whole"),
-        F.from_json("_json", ", ".join(f"`{f.name}` string" for f in schema.fields)).alias("_v"))
+        "source", "line_no", "key", "_json", json_object(F.col("_json")).alias("_v"))
 
     def typed(field):
         text = F.col("_v")[field.name]
@@ -69,7 +68,7 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
     for field in schema.fields:
         wrong = wrong | (F.col("_v")[field.name].isNotNull() & typed(field).isNull())
     reject = (F.when(F.col("_json").isNull(), "no_separator" if keyed else "empty")
-              .when(~F.col("_whole"), "bad_json").when(wrong, "bad_field"))
+              .when(F.col("_v").isNull(), "bad_json").when(wrong, "bad_field"))
     return decoded.select("source", "line_no", "key",
                           *[typed(f).alias(f.name) for f in schema.fields],
                           reject.alias("reject"))
@@ -79,3 +78,12 @@ def read_keyed_lines(spark: SparkSession, path: str, schema: StructType,
                      keyed: bool) -> DataFrame:
     """Read and decode a folder of keyed or bare JSON lines."""
     return decode_lines(numbered_lines(spark, path), schema, keyed)
+
+
+def ingest_lines(spark: SparkSession, path: str, schema: StructType, keyed: bool, rejects: str) -> DataFrame:
+    """The records of a folder of lines; lines that don't decode go to ``rejects`` (JSON) with their reason."""
+    lines = read_keyed_lines(spark, path, schema, keyed)
+    bad = lines.where("reject IS NOT NULL").select("source", "line_no", "reject")
+    (numbered_lines(spark, path).join(bad, ["source", "line_no"]).select("source", "line_no", "reject", "value")
+     .write.mode("append").json(rejects))
+    return lines.where("reject IS NULL").drop("reject")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def rows_after(table: DataFrame, mark: int | None, id_col: str = "id",
@@ -101,3 +102,34 @@ def append_to_index(spark: SparkSession, table: DataFrame, path: str, index: str
     new_rows = rows_after(table, mark, id_col, highest_id(table, id_col))
     write_bulk(index_documents(new_rows, index, id_col), path)
     return new_rows
+
+
+def write_changes(changes: DataFrame, index: str, path: str, id_col: str = "id") -> None:
+    """Write ``changes(id, action, ...)`` as one more run of bulk files: documents to index and ids to delete."""
+    run = 1 + max(_runs(changes.sparkSession, path), default=0)
+    target = F.struct(F.lit(index).alias("_index"), F.col(id_col).cast("string").alias("_id"))
+    document = F.to_json(F.struct(*[c for c in changes.columns if c != "action"]))
+    lines = F.when(F.col("action") == "delete", F.to_json(F.struct(target.alias("delete")))).otherwise(
+        F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document))
+    changes.select(lines.alias("value")).write.text(f"{path}/run={run}")
+
+
+def _runs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the runs under ``path`` that have been started."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else [])]
+    return [int(name[4:]) for name in names if name.startswith("run=")]
+
+
+def indexed_documents(spark: SparkSession, path: str, schema: StructType, id_col: str = "id") -> DataFrame:
+    """The documents that an index holds after all runs of bulk files under ``path``."""
+    if not _runs(spark, path):
+        return spark.createDataFrame([], schema)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    line = F.from_json("value", f"{fields}, delete struct<_id: string>, index struct<_id: string>")
+    lines = spark.read.text(path).select("run", line.alias("_d")).where("_d.index IS NULL").select(
+        "run", F.coalesce(f"_d.{id_col}", F.col("_d.delete._id").cast("long")).alias("_id"), "_d")
+    last = lines.groupBy("_id").agg(F.max_by("_d", "run").alias("_d"))
+    return last.where("_d.delete IS NULL").select(*(f"_d.{name}" for name in schema.fieldNames()))

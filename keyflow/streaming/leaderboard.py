@@ -3,10 +3,10 @@
 The score, player and game topics are read as one stream (a union tagged by
 topic), so one checkpoint holds all source positions.  Each micro-batch:
 
-1. appends its player and game versions to the history of versions;
-2. enriches its scores, and those still waiting, as of their arrival against
-   the whole history, so a topic may be read ahead of the others; scores that
-   find no version yet wait for the next batch;
+1. adds its player and game versions to those that scores may still need;
+2. enriches its scores, and those still waiting, as of their arrival, so a
+   topic may be read ahead of the others; scores that find no version yet
+   wait, until both tables have been read past their arrival;
 3. folds the scores into the boards, starting from the previous batch's
    board places, emitting one keyed JSON update per enriched score;
 4. writes rejects, updates and the new board places under folders named by
@@ -18,25 +18,34 @@ overwrites its own folders, so no score is counted twice or lost.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.leaderboard import (CHUNK_SECONDS, board_places, board_updates, boards,
-                                       encode_board_updates, enrich_scores, reject_scores,
-                                       valid_scores)
-from keyflow.sources.topics import RECORD_ID, read_topic_stream
-from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, previous_batch, run
+from keyflow.plans.leaderboard import (CHUNK_SECONDS, approx_game_count, board_places, board_updates, boards,
+                                       encode_board_updates, enrich_scores, game_sketches, reject_scores, valid_scores)
+from keyflow.sources.topics import ARRIVAL_ORDER, RECORD_ID, read_topic_stream
+from keyflow.streaming.runner import batch_path, each_batch, previous_batch, run
 
 TOPICS = ("score_events", "players", "products")
 
 
 def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str, out: str,
                        checkpoint: str, *, max_files_per_trigger: int | None = None,
-                       chunk_seconds: int = CHUNK_SECONDS,
+                       chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Run the leaderboard over topic folders (``sources`` maps topic to folder)."""
+    """Run the leaderboard over topic folders (``sources`` maps topic to folder).
+
+    ``partitions`` is the number of partitions of each topic, which must be
+    read in arrival order.  Once all have been read, a batch knows which
+    versions no later score can need and which scores will never find one.
+    It drops the former, so that its cost follows the current tables and not
+    their history, and writes the latter to ``out/lost``.  Without the number
+    everything is kept.
+    """
     streams = [read_topic_stream(spark, sources[t], schemas.TOPICS[t], max_files_per_trigger)
                .withColumn("topic", F.lit(t)) for t in TOPICS]
     merged = streams[0]
@@ -48,10 +57,10 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
             *schemas.SCORE_EVENTS.fieldNames())
         versions = {t: batch.where(F.col("topic") == t).select(*schemas.PLAYERS.fieldNames())
                     for t in ("players", "products")}
+        clocks = _clocks(batch, state, batch_id)
         tables = {}
         for t, new in versions.items():
-            new.write.mode("overwrite").parquet(batch_path(f"{state}/{t}", batch_id))
-            earlier = earlier_batches(spark, f"{state}/{t}", batch_id)
+            earlier = previous_batch(spark, f"{state}/{t}", batch_id)
             tables[t] = new if earlier is None else new.unionByName(earlier.select(*new.columns))
 
         reject_scores(scores).write.mode("overwrite").parquet(
@@ -61,8 +70,19 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
             scores = scores.unionByName(waiting.select(*scores.columns))
         enriched = enrich_scores(scores, tables["players"], tables["products"],
                                  chunk_seconds=chunk_seconds).persist()
-        (valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti")
-         .write.mode("overwrite").parquet(batch_path(f"{state}/waiting", batch_id)))
+        unmatched = valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti").persist()
+        read = {t: clocks[t][0] if len(clocks[t]) == partitions else None for t in TOPICS}
+        hopeless = (F.col("record_ts") < F.lit(min(read["players"], read["products"]))
+                    if read["players"] and read["products"] else F.lit(False))
+        unmatched.where(hopeless).write.mode("overwrite").parquet(batch_path(f"{out}/lost", batch_id))
+        kept = batch_path(f"{state}/waiting", batch_id)
+        unmatched.where(~hopeless).write.mode("overwrite").parquet(kept)
+        oldest = spark.read.parquet(kept).agg(F.min("record_ts")).first()[0]
+        needed = read["score_events"] and min(filter(None, (read["score_events"], oldest)))
+        for t, table in tables.items():
+            (table if needed is None else versions_from(table, needed)).write.mode("overwrite").parquet(
+                batch_path(f"{state}/{t}", batch_id))
+        unmatched.unpersist()
         prev_places = previous_batch(spark, f"{state}/places", batch_id)
         new_rows = enriched.withColumn("_old", F.lit(False))
         if prev_places is not None:
@@ -78,12 +98,43 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
          .write.mode("overwrite").json(batch_path(f"{out}/updates", batch_id)))
         (board_places(rows.drop("_old")).drop("rank")
          .write.mode("overwrite").parquet(batch_path(f"{state}/places", batch_id)))
+        sketches = game_sketches(enriched.select(F.col("game_id").alias("product_id")))
+        before = previous_batch(spark, f"{state}/sketches", batch_id)
+        if before is not None:
+            sketches = sketches.unionByName(before.select("games")).agg(F.hll_union_agg("games").alias("games"))
+        sketches.write.mode("overwrite").parquet(batch_path(f"{state}/sketches", batch_id))
         rows.unpersist()
         enriched.unpersist()
 
     return run(each_batch(merged, checkpoint, handle), available_now=available_now)
 
 
+def _clocks(batch: DataFrame, state: str, batch_id: int) -> dict[str, list[datetime]]:
+    """The last arrival read of every partition of each topic, earliest first."""
+    spark = batch.sparkSession
+    ends = batch.groupBy("topic", "partition").agg(F.max("record_ts").alias("end"))
+    before = previous_batch(spark, f"{state}/clocks", batch_id)
+    if before is not None:
+        ends = ends.unionByName(before.select(*ends.columns)).groupBy("topic", "partition").agg(F.max("end").alias("end"))
+    path = batch_path(f"{state}/clocks", batch_id)
+    ends.coalesce(1).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).collect()
+    return {t: sorted(row["end"] for row in rows if row["topic"] == t) for t in TOPICS}
+
+
+def versions_from(table: DataFrame, time: datetime) -> DataFrame:
+    """The versions that hold at ``time`` or begin later."""
+    columns = [F.col(c) for c in table.columns]
+    last = (table.where(F.col("record_ts") <= F.lit(time)).groupBy("key")
+            .agg(F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("_last")).select("_last.*"))
+    return last.unionByName(table.where(F.col("record_ts") > F.lit(time)))
+
+
+def estimated_games(spark: SparkSession, state: str) -> DataFrame:
+    """About how many games have a board, from one small sketch that every batch adds to."""
+    return approx_game_count(previous_batch(spark, f"{state}/sketches", 1 << 62))
+
+
 def current_boards(spark: SparkSession, state: str) -> DataFrame:
     """Boards as of the last completed batch: ``product_id, high_scores``."""
     return boards(previous_batch(spark, f"{state}/places", 1 << 62))

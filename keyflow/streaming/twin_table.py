@@ -3,7 +3,7 @@
 Both turbine topics are read as one stream, so one checkpoint holds all
 source positions.  Each micro-batch writes, under folders named by its id:
 
-* rejects, and shutdown commands and state changes as device-keyed JSON;
+* rejects, and shutdown commands, state changes and expiries as device-keyed JSON;
 * its valid records, to the history that the twin table is read from;
 * the last write of every slot, from which the next batch's changes go on.
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.twin import (CHUNK_SECONDS, ORDER, STATE_FIELDS, device_chunk_seconds, encode_twins,
-                                reject_turbines, turbine_records, twin_changelog, twin_table, with_commands)
+from keyflow.plans.twin import (CHUNK_SECONDS, MAX_AGE_MS, ORDER, STATE_FIELDS, SWEEP_SECONDS, device_chunk_seconds,
+                                encode_twins, reject_turbines, turbine_records, twin_changelog, twin_table, with_commands)
+from keyflow.operators.state import sweep_after
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, previous_batch, run
@@ -50,9 +51,19 @@ def twin_table_stream(spark: SparkSession, reported: str, desired: str, state: s
         changes = twin_changelog(rows, chunk_seconds, keep=["_held"]).where("NOT _held")
         (encode_twins(changes).select("key", F.col("json").alias("value"), "source", "partition", "offset", "pos")
          .write.mode("overwrite").json(batch_path(f"{out}/changes", batch_id)))
-        last = F.max_by(F.struct(*events.columns), F.struct(*ORDER)).alias("last")
-        (rows.groupBy("key", "type").agg(last).select("last.*")
-         .write.mode("overwrite").parquet(batch_path(f"{state}/slots", batch_id)))
+        last = F.max_by(F.struct(*events.columns, "_held"), F.struct(*ORDER)).alias("last")
+        path = batch_path(f"{state}/slots", batch_id)
+        rows.groupBy("key", "type").agg(last).select("last.*").write.mode("overwrite").parquet(path)
+
+        # A silent device sends nothing, so every batch looks for those that fell due since the last.
+        clock = lambda slots: slots and slots.agg(F.max("record_ts")).first()[0]
+        slots = spark.read.parquet(path)
+        swept = sweep_after(F.greatest("record_ts", F.col("event_time") + F.expr(f"INTERVAL {MAX_AGE_MS} MILLISECONDS")),
+                            SWEEP_SECONDS)
+        due = slots.where("type = 'REPORTED'").withColumn("expired_at", swept).where(
+            (F.col("expired_at") <= F.lit(clock(slots)))
+            & (~F.col("_held") | (F.col("expired_at") > F.lit(clock(held)))))
+        due.select("key", "expired_at").write.mode("overwrite").json(batch_path(f"{out}/expired", batch_id))
 
     return run(each_batch(records, checkpoint, handle), available_now=available_now)
 

@@ -17,7 +17,7 @@ from keyflow.operators.joins import interval_join, lookup_join
 from keyflow.operators.prefix import (busiest_group_seconds, number_bucket, running_last,
                                       running_max, with_position)
 from keyflow.operators.topk import board_changelog, first_per_value, top_k
-from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count,
+from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count, game_sketches,
                                       board_updates, boards, enrich_scores)
 from keyflow.plans.vitals import episodes
 from keyflow.sources.topics import load
@@ -235,7 +235,8 @@ def test_approx_game_count_is_close(spark):
     ids = spark.range(200_000).select(
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 5000)
         .alias("product_id"))
-    est = approx_game_count(ids).first()["games_estimate"]
+    halves = [game_sketches(ids.where(half)) for half in ("product_id < 3000", "product_id >= 2000")]
+    est = approx_game_count(halves[0].unionByName(halves[1])).first()["games_estimate"]
     assert abs(est - 5000) / 5000 <= 0.05
 
 

@@ -17,7 +17,8 @@ from keyflow import schemas
 from keyflow.plans import changes, leaderboard, twin, vitals
 from keyflow.sources.topics import load
 from keyflow.streaming.jobs import read_results, season_changes_stream
-from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
+from keyflow.streaming.leaderboard import current_boards, estimated_games, leaderboard_stream
+from keyflow.streaming.runner import previous_batch
 from keyflow.streaming.twin import read_twin_updates, twin_stream
 from keyflow.streaming.vitals import alerts_stream, closed_windows_stream, read_alerts, ward_status
 from tests.conftest import data_dir
@@ -56,9 +57,17 @@ def test_leaderboard_stream_equals_batch(spark, scratch):
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
     ckpt = os.path.join(scratch, "ckpt")
     _feed(spark, folder, ["score_events", "players", "products"], os.path.join(scratch, "src"),
-          lambda p: leaderboard_stream(spark, p, state, out, ckpt, max_files_per_trigger=1))
+          lambda p: leaderboard_stream(spark, p, state, out, ckpt, max_files_per_trigger=1, partitions=4))
     want = leaderboard.leaderboard_job(spark, folder)
     assert rows_of(current_boards(spark, state)) == rows_of(want)
+    assert abs(estimated_games(spark, state).first()[0] / want.count() - 1) < 0.05
+    # Only versions that a later score can still need are kept, and scores without a player or game don't wait on.
+    kept = previous_batch(spark, f"{state}/players", 1 << 62)
+    assert kept.count() < load(spark, folder, "players").count()
+    lost = spark.read.parquet(f"{out}/lost").select("partition", "offset")
+    waiting = previous_batch(spark, f"{state}/waiting", 1 << 62).select("partition", "offset")
+    assert lost.count() > 0
+    assert rows_of(lost.unionByName(waiting)) == rows_of(leaderboard.lost_scores(spark, folder).select("partition", "offset"))
     updates = spark.read.json(f"{out}/updates")
     assert updates.count() == leaderboard.scores_enriched(spark, folder).count()
 

@@ -74,6 +74,9 @@ def test_twin_table_doesnt_depend_on_how_input_is_cut(spark, sf0001, scratch):
     for name, query in (("commands", twin.high_wind_shutdowns), ("changes", twin.twin_state_changelog)):
         assert spark.read.json(f"{out}/{name}").count() == query(spark, sf0001).count()
     assert rows_of(spark.read.parquet(f"{out}/rejects").drop("batch")) == rows_of(twin.turbine_rejects(spark, sf0001))
+    # Devices that stay silent are told of, though no record of theirs arrives.
+    told = {r.key for r in spark.read.json(f"{out}/expired").collect()}
+    assert {r.key for r in table.where("expired_at IS NOT NULL").collect()} <= told
 
 
 @pytest.mark.parametrize("first", ["tables", "scores"])
