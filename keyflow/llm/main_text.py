@@ -4,7 +4,8 @@ A page without its markup is a list of lines, one for each block element.
 Text lengths summed over a sliding window of lines surge where the article
 begins and dive to nothing where it ends; the text between is kept.  Menus,
 adverts, comments and other furniture count as empty lines, so they make no
-surge of their own and end one beside them.
+surge of their own and end one beside them.  An article element is a hint
+only: text in it needs no surge.
 """
 
 from __future__ import annotations
@@ -23,25 +24,29 @@ from keyflow.llm.tables import table
 
 #: Lines of a window.
 LINES = 4
-#: Stretches of an unmarked page that are kept hold at least this share of the longest one's text.
-LEAST_SHARE = 0.25
-#: A line with more than this share of its text in links is a menu.
+#: Characters in a window that make a surge.
+SURGE = 40
+#: Neighbouring short lines with more than this share of their text in links are a menu.
 MOST_LINKED = 0.6
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)[^>]*(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
               "samp small span strike strong sub sup time tt u var wbr".split())
+# Elements whose content is no text of the page. Without an end tag only their start tag is left out.
+_HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in "noscript template svg object select".split()}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag is often left out: they end where the next one begins.
 _LOOSE = set("p li dt dd td th tr option".split())
-_FURNITURE = set("nav footer aside form button dialog".split())
+_FURNITURE = set("nav footer aside form button dialog option".split())
+# Elements that hold the article, so a name on them tells of the page and not of furniture.
+_WHOLE = set("html body".split())
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _FURNITURE_LABEL = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side-?bar|footer|"
+    r"(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bwithout[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side-?bar|footer|"
     r"masthead|cookies?|consent|notices?|notification|alert|popup|modal|newsletter|subscribe|signup|login|share|"
     r"sharing|social|related|recommend\w*|comments?|replies|respond|disqus|search|widget|toolbar|copyright|pager|"
     r"pagination|tags|complementary|contentinfo)(?![a-z])", re.IGNORECASE)
@@ -50,29 +55,30 @@ _FURNITURE_LABEL = re.compile(
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE or tag == "header" and not in_article:
         return True
-    return any(_FURNITURE_LABEL.search(m[1]) for m in _LABEL.finditer(attributes))
+    return tag not in _WHOLE and any(_FURNITURE_LABEL.search(m[1]) for m in _LABEL.finditer(attributes))
 
 
-def page_lines(html: str) -> Iterator[tuple[str, bool, bool]]:
-    """Lines of a page in order: text, whether it is furniture, whether an article element holds it."""
+def page_lines(html: str) -> Iterator[tuple[str, bool, bool, bool]]:
+    """Lines of a page in order: text, whether furniture, whether in an article element, whether mostly links."""
     text: list[str] = []
     total = linked = 0
     in_link = False
     # Open block elements: tag, whether furniture, whether inside an article.
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
     open_count: Counter[str] = Counter()
-    seen_article = False
+    unclosed: set[str] = set()
+    seen: set[str] = set()
 
-    def line() -> Iterator[tuple[str, bool, bool]]:
+    def line() -> Iterator[tuple[str, bool, bool, bool]]:
         nonlocal total, linked
         words = " ".join(unescape("".join(text)).split())
         if words:
-            yield words, open_tags[-1][1] or linked > MOST_LINKED * total, open_tags[-1][2]
+            yield words, *open_tags[-1][1:], linked > MOST_LINKED * total
         text.clear()
         total = linked = 0
 
     at = 0
-    for found in _MARKUP.finditer(html):
+    while found := _MARKUP.search(html, at):
         piece = html[at:found.start()]
         at = found.end()
         text.append(piece)
@@ -83,6 +89,14 @@ def page_lines(html: str) -> Iterator[tuple[str, bool, bool]]:
             in_link = not found[2]
         if tag == "br":
             text.append(" ")
+        if tag in _HIDDEN:
+            if not found[2] and not found[4].endswith("/") and tag not in unclosed:
+                end = _HIDDEN[tag].search(html, at)
+                if end:
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if not tag or tag in _INLINE:
             continue
         yield from line()
@@ -100,11 +114,13 @@ def page_lines(html: str) -> Iterator[tuple[str, bool, bool]]:
             while open_tags[-1][0] in _LOOSE:
                 open_count[open_tags.pop()[0]] -= 1
         _, furniture, in_article = open_tags[-1]
-        if tag in ("article", "main") and not seen_article and not _is_furniture(tag, found[4], True):
+        own = _is_furniture(tag, found[4], in_article)
+        if tag in ("article", "main") and not own and not any(open_in_article for *_, open_in_article in open_tags):
             # The first article can't be part of a menu; one that isn't closed before it ends here.
-            seen_article, furniture, in_article = True, False, True
+            furniture, in_article = furniture and "article" in seen, True
+            seen.add("article")
         else:
-            furniture = furniture or _is_furniture(tag, found[4], in_article)
+            furniture = furniture or own
         open_tags.append((tag, furniture, in_article))
         open_count[tag] += 1
     text.append(html[at:])
@@ -122,20 +138,27 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
     White space inside a block is one space and character references are
-    decoded.  Where the page marks an article, its text is kept whole; else
-    the stretch with most text is kept, and those at least ``LEAST_SHARE`` as long.
+    decoded.  Every stretch of lines is kept that reaches ``SURGE`` characters in
+    some window or has text in an article element; if none does, the longest is.
     """
-    lines = list(page_lines(html or ""))
+    lines, gap = [], 0
+    for line in page_lines(html or ""):
+        # Adverts in a row don't end an article as a menu does.
+        gap = gap + 1 if line[1] and not line[3] else 0
+        if gap < LINES:
+            lines.append(line)
     if not lines:
         return ""
-    marked = any(in_article and not furniture for _, furniture, in_article in lines)
-    lengths = np.array([0 if furniture or in_article < marked else len(text)
-                        for text, furniture, in_article in lines], np.int64)
+    menu = np.array([linked and not in_article and len(text) < SURGE for text, _, in_article, linked in lines])
+    beside = np.concatenate([[False], menu, [False]])
+    menu &= beside[:-2] | beside[2:]
+    lengths = np.array([0 if furniture else len(text) for text, furniture, *_ in lines], np.int64) * ~menu
+    marked = np.array([in_article for _, _, in_article, _ in lines]) & (lengths > 0)
     stretches = surges(lengths)
-    sizes = [lengths[start:end].sum() for start, end in stretches]
-    return "\n".join(lines[i][0] for (start, end), size in zip(stretches, sizes)
-                     if marked or size >= LEAST_SHARE * max(sizes)
-                     for i in range(start, end) if lengths[i])
+    blocks = np.convolve(lengths, np.ones(LINES, np.int64))[LINES - 1:]
+    kept = [(start, end) for start, end in stretches if blocks[start:end].max() >= SURGE or marked[start:end].any()]
+    kept = kept or sorted(stretches, key=lambda stretch: -lengths[slice(*stretch)].sum())[:1]
+    return "\n".join(lines[i][0] for start, end in kept for i in range(start, end) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
