@@ -11,19 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 import zstandard
 
 from keyflow.llm.language import held_out
-from keyflow.llm.tables import sample_ids, table
+from keyflow.llm.tables import sample_ids, table, written
 
-#: Labelled texts of each class that the model is fitted on, and characters read of each of them.
+#: Labelled texts of each class that the model is fitted on. They are read as a whole.
 LEARN_TEXTS = 4000
-LEARN_CHARS = 20_000
+#: Most telling pieces, and most frequent stretches of text, that a dictionary is trained on.
+LEARN_PIECES, LEARN_STRETCHES = 20_000, 5_000
+#: How often a stretch counts at most.
+LEARN_REPEATS = 200
 #: Bytes of a window, and bytes that it shares with the next, so that no word is split in both.
 WINDOW, OVERLAP = 120, 12
 #: Bytes of each dictionary.
@@ -50,24 +55,66 @@ def _pieces(data: bytes) -> np.ndarray:
     return codes
 
 
-def marking_stretches(own: list[bytes], other: list[bytes]) -> list[bytes]:
-    """Stretches of the texts ``own`` made of pieces that are much rarer in ``other``."""
-    def found_in(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.unique(_pieces(t)) for t in texts]), return_counts=True)
+def plain(text: str) -> bytes:
+    """A whole text as its windows show it."""
+    return b"".join(window[:WINDOW] for window in windows(text))
 
-    (pieces, texts), (others, other_texts) = found_in(own), found_in(other)
-    _, here, there = np.intersect1d(pieces, others, assume_unique=True, return_indices=True)
-    elsewhere = np.zeros(len(pieces))
-    elsewhere[here] = other_texts[there]
-    marks = pieces[(texts >= LEAST_SHARE * len(own)) & (
-        texts / len(own) >= LEAST_RATIO * (elsewhere + 1) / len(other))]
-    stretches = []
-    for text in own:
-        at = np.flatnonzero(np.isin(_pieces(text), marks))
-        for run in np.split(at, np.flatnonzero(np.diff(at) > PIECE) + 1):
-            if len(run):
-                stretches.append(text[run[0]:run[-1] + PIECE])
-    return stretches
+
+def telling_pieces(sample: DataFrame) -> dict[int, np.ndarray]:
+    """For each class, the pieces that many of its texts have and few of the other's.
+
+    ``sample(toxic, text)`` is counted in tasks, every piece once for a text.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in (0, 1):
+                texts = batch.filter(pc.equal(batch["toxic"], label))["text"].to_pylist()
+                if texts:
+                    pieces, counts = np.unique(np.concatenate([np.unique(_pieces(plain(t))) for t in texts]),
+                                               return_counts=True)
+                    columns = [counts if label == other else np.zeros_like(counts) for other in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(pieces.astype(np.int64)), *map(pa.array, columns)],
+                                                     ["piece", "n0", "n1"])
+
+    sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    counts = written(sample.mapInArrow(counted, "piece long, n0 long, n1 long").groupBy("piece").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pieces")
+    marks = {}
+    for own, other in ((0, 1), (1, 0)):
+        share = F.col(f"n{own}") / sizes.get(own, 1)
+        ratio = share / ((F.col(f"n{other}") + 1) / sizes.get(other, 1))
+        rows = counts.where((share >= LEAST_SHARE) & (ratio >= LEAST_RATIO)).orderBy(F.desc(ratio), "piece")
+        marks[own] = np.sort(rows.limit(LEARN_PIECES).toPandas()["piece"].to_numpy(np.uint64))
+    return marks
+
+
+def stretches_of(text: bytes, marks: np.ndarray) -> list[bytes]:
+    """Stretches of a text made of pieces in ``marks``."""
+    at = np.flatnonzero(np.isin(_pieces(text), marks))
+    runs = np.split(at, np.flatnonzero(np.diff(at) > PIECE) + 1)
+    # A stretch much longer than the dictionary teaches nothing more as one piece.
+    return [text[i:min(i + WINDOW, run[-1] + PIECE)] for run in runs if len(run)
+            for i in range(run[0], run[-1] + PIECE, WINDOW)]
+
+
+def marking_stretches(sample: DataFrame, marks: dict[int, np.ndarray]) -> dict[int, list[bytes]]:
+    """For each class, the stretches that mark its texts in ``sample(toxic, text)``, repeated as often as they occur."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                some = stretches_of(plain(text), marks[label])
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(some), pa.int32()), pa.array(some, pa.binary())],
+                                                 ["toxic", "stretch"])
+
+    counts = written(sample.mapInArrow(found, "toxic int, stretch binary").groupBy("toxic", "stretch").count(), "stretches")
+    result = {}
+    for label in (0, 1):
+        rows = counts.where(F.col("toxic") == label).orderBy(F.desc("count"), "stretch").limit(LEARN_STRETCHES).collect()
+        often = [(row["stretch"], i) for row in rows for i in range(min(row["count"], LEARN_REPEATS))]
+        # Mixed, as they are in texts, but always in the same way.
+        often.sort(key=lambda one: zlib.crc32(bytes(one[0]) + bytes([one[1]])))
+        result[label] = [bytes(stretch) for stretch, _ in often]
+    return result
 
 
 def train_dictionary(stretches: list[bytes]) -> bytes:
@@ -131,29 +178,38 @@ def fit_weights(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) ->
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to ``docs(doc_id, text)`` and ``labels(doc_id, toxic)`` from a bounded sample of each class.
 
-    Two thirds of the sample train the dictionaries, the rest the weights.
+    Two thirds of the sample train the dictionaries, the rest the weights.  Texts stay in the
+    tasks: only telling pieces, frequent stretches and a few numbers for each text are sent.
     Unlabelled rows teach nothing; without labels every text scores one half,
     and with one class alone its texts' scores lean to that class.
     """
     labels = labels.where("toxic IN (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    # At most LEARN_TEXTS ids for each class.
-    sample = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, LEARN_CHARS).alias("text")).join(
-        F.broadcast(sample_ids(labels, "toxic", LEARN_TEXTS)), "doc_id").toPandas()
-    sample = sample.sort_values(["toxic", "doc_id"]).drop_duplicates("text", ignore_index=True)
-    seen = sample.index % 3 != 0
-    texts = {label: [b"".join(w[:WINDOW] for w in windows(t)) for t in sample.text[seen & (sample.toxic == label)]]
-             for label in (0, 1)}
-    both = texts[0] and texts[1]
-    model = ToxicityModel(*(train_dictionary(marking_stretches(texts[a], texts[b])) if both else bytes(64)
-                            for a, b in ((1, 0), (0, 1))))
-    rest = sample[~seen]
-    if rest.empty:
+    # At most LEARN_TEXTS ids for each class. Of equal texts one is enough.
+    text = F.coalesce("text", F.lit(""))
+    sample = written(docs.select("doc_id", text.alias("text")).join(
+        F.broadcast(sample_ids(labels, "toxic", LEARN_TEXTS)), "doc_id").select(F.col("toxic").cast("int"), "text")
+        .distinct(), "learned")
+    third = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    seen, rest = sample.where(~third), sample.where(third)
+    stretches = marking_stretches(seen, telling_pieces(seen))
+    both = seen.select("toxic").distinct().count() == 2
+    model = ToxicityModel(*(train_dictionary(stretches[label]) if both else bytes(64) for label in (1, 0)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = [shared.value.evidence(text) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(evidence, pa.list_(pa.float64()))],
+                                             ["toxic", "evidence"])
+
+    rows = rest.mapInArrow(shown, "toxic int, evidence array<double>").orderBy("toxic", "evidence").collect()
+    if not rows:
         model.weights = np.zeros(len(model.evidence("")))
         return model
-    share = rest["toxic"].map(lambda label: sizes[label] / (rest["toxic"] == label).sum())
-    model.weights = fit_weights(np.array([model.evidence(t) for t in rest["text"]]),
-                                rest["toxic"].to_numpy(), (share / share.mean()).to_numpy(float))
+    toxic = np.array([row["toxic"] for row in rows])
+    share = np.array([sizes[label] / np.count_nonzero(toxic == label) for label in toxic])
+    model.weights = fit_weights(np.array([row["evidence"] for row in rows]), toxic, share / share.mean())
     return model
 
 
