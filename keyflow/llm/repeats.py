@@ -23,6 +23,9 @@ import xxhash
 
 from keyflow.llm.tables import table, written
 
+#: Hashes with more than one part in so many of all windows are looked up where the windows are.
+FREQUENT = 1000
+
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -100,20 +103,28 @@ def _start_level(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """The windows whose hash occurs in more than one document."""
-    shared = (windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("hash"))
-    return windows.join(shared, "hash")
+    """The rows of a written table of windows whose hash several documents have, with the smallest as ``first``.
+
+    A hash may have a large share of all windows.  There are at most ``FREQUENT`` such hashes, so
+    they are sent to the windows and not the windows to them.
+    """
+    counts = written(windows.groupBy("hash").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("first < last").select("hash", "first", "n"), "hashes")
+    often = F.col("n") > windows.count() / FREQUENT
+    frequent = F.broadcast(counts.where(often).drop("n"))
+    others = windows.join(frequent, "hash", "left_anti").join(counts.where(~often).drop("n"), "hash")
+    return windows.join(frequent, "hash").unionByName(others)
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, starts``: where windows of ``docs(doc_id, text)`` start that a smaller id has too."""
     quarter = length // 4
-    short = _repeated(written(_start_level(docs, length), "windows"))
+    short = _repeated(written(_start_level(docs, length), "windows")).drop("first")
     halves = short.select("doc_id", F.explode(F.array(
         F.struct(F.col("left").alias("hash"), (F.col("start") - quarter).alias("start")),
         F.struct(F.col("right").alias("hash"), "start"))).alias("half")).select("doc_id", "half.*")
-    halves = _repeated(halves.where("hash IS NOT NULL").distinct())
+    halves = _repeated(written(halves.where("hash IS NOT NULL").distinct(), "halves"))
     near = halves.groupBy("doc_id").agg(F.collect_list("start").alias("halves"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +143,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     ["hash", "doc_id", "start"])
 
     windows = written(docs.join(near, "doc_id").mapInArrow(whole, "hash long, doc_id long, start int"), "windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return (windows.join(first.where("first < last").select("hash", "first"), "hash").where("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    return _repeated(windows).where("first < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

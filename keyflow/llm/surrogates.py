@@ -11,6 +11,8 @@ entities stay distinct.  All work is done by built-in column functions.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -207,6 +209,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates in place of personal data: ``doc_id, text, n_replaced``."""
-    key = spark.conf.get(KEY_SETTING, "keyflow")
+    """All documents with surrogates in place of personal data: ``doc_id, text, n_replaced``.
+
+    The key is the session's setting ``KEY_SETTING``.  Without it one is drawn that nobody knows, so
+    surrogates can't be traced back, and differ between runs.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or token_hex(32)
     return replace_personal_data(table(spark, folder, "documents").select("doc_id", "text"), key)
