@@ -66,12 +66,31 @@ def test_leaderboard_stream_equals_batch(spark, scratch):
     assert kept.count() < load(spark, folder, "players").count()
     lost = spark.read.parquet(f"{out}/lost").select("partition", "offset")
     waiting = previous_batch(spark, f"{state}/waiting", 1 << 62).select("partition", "offset")
-    assert lost.count() > 0
     assert rows_of(lost.unionByName(waiting)) == rows_of(leaderboard.lost_scores(spark, folder).select("partition", "offset"))
     updates = spark.read.json(f"{out}/updates")
     assert updates.count() == leaderboard.scores_enriched(spark, folder).count()
 
 
+def test_scores_without_a_player_wait_until_the_tables_are_past_them(spark, scratch):
+    # Made-up topics of one partition. The score of player 9 comes before anything is known of 9.
+    topics = {t: f"{scratch}/{t}" for t in ("score_events", "players", "products")}
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+
+    def batch(scores, players, products):
+        for table, rows in zip(topics, (scores, players, products)):
+            _write(spark, rows, schemas.TOPICS[table], topics[table])
+        leaderboard_stream(spark, topics, f"{scratch}/state", f"{scratch}/out", f"{scratch}/ckpt", partitions=1)
+        waiting = previous_batch(spark, f"{scratch}/state/waiting", 1 << 62)
+        return waiting.count(), spark.read.parquet(f"{scratch}/out/lost").count()
+
+    first = [(1, 0, at(0), "1", 1, "Ann"), (2, 0, at(1), "1", 1, "Anna")]
+    assert batch([(1, 0, at(5), 1, 7, 3.0), (2, 0, at(6), 9, 7, 4.0)], first, [(1, 0, at(0), "7", 7, "Go")]) == (1, 0)
+    assert batch([], [(3, 0, at(9), "9", 9, "Ida")], [(2, 0, at(9), "8", 8, "Chess")]) == (0, 1)
+    versions = previous_batch(spark, f"{scratch}/state/players", 1 << 62)
+    assert sorted(r.name for r in versions.collect()) == ["Anna", "Ida"]
+    assert [len(r.high_scores) for r in current_boards(spark, f"{scratch}/state").collect()] == [1]
+
+
 def test_twin_stream_publishes_every_record(spark, scratch):
     folder = data_dir("sf0.001")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
