@@ -18,7 +18,7 @@ from keyflow.functions.time import parse_iso_instant, utc_date, whole_days_betwe
 from keyflow.operators.event_time import ROWS_PER_CHUNK
 from keyflow.operators.prefix import busiest_group_seconds, running_last, time_bucket, with_position
 from keyflow.operators.serving import read_keys, store_by_key
-from keyflow.operators.state import emit_with_command, slot_state, version_expiry
+from keyflow.operators.state import emit_with_command, slot_state, sweep_after, version_expiry
 from keyflow.sources.json_codec import encode_json
 from keyflow.schemas import TURBINE_STATE
 from keyflow.session import new_work_path
@@ -99,6 +99,39 @@ def twin_changelog(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS, *,
     return state.select("source", "partition", "offset", "pos", "key", "desired", "reported", *keep)
 
 
+def live_changelog(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS, *, keep: Sequence[str] = ()) -> DataFrame:
+    """The twin after every record and command; a device that was deleted before one starts again empty.
+
+    ``deleted_at`` is the device's last deletion before the record.  Where
+    ``events`` bring a ``deleted_at`` of their own, it counts too, so the last
+    write of each slot can stand for all records before it.
+    """
+    bucket = time_bucket("record_ts", chunk_seconds)
+    reported = F.col("type") == "REPORTED"
+    rows = running_last(events, ["key"], ORDER, {"_before": F.when(reported, F.struct("record_ts", "event_time"))},
+                        bucket, include_current=False)
+    swept = first_sweep("_before.record_ts", "_before.event_time")
+    known = F.col("deleted_at") if "deleted_at" in events.columns else F.lit(None).cast("timestamp")
+    # A record that arrives exactly at a sweep is applied before it.
+    rows = rows.withColumn("_gone", F.greatest(known, F.when(swept < F.col("record_ts"), swept))).drop("deleted_at")
+    write = F.struct(slot_value().alias("value"), F.col("record_ts").alias("at"))
+    state = running_last(rows, ["key"], ORDER, {"desired": F.when(~reported, write), "reported": F.when(reported, write),
+                                                "deleted_at": F.col("_gone")}, bucket)
+
+    def held(slot: str) -> Column:
+        kept = F.col("deleted_at").isNull() | (F.col(f"{slot}.at") > F.col("deleted_at"))
+        return F.when(kept, F.col(f"{slot}.value")).alias(slot)
+
+    return state.select("source", "partition", "offset", "pos", "key", held("desired"), held("reported"),
+                        "deleted_at", *keep)
+
+
+def first_sweep(arrival: str, reported_time: str) -> Column:
+    """The sweep that deletes a device unless it reports again before."""
+    due = F.col(reported_time) + F.expr(f"INTERVAL {MAX_AGE_MS} MILLISECONDS")
+    return sweep_after(F.greatest(F.col(arrival), due), SWEEP_SECONDS)
+
+
 def expiries(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Every deletion by the age rule: ``key, swept_at, reported_time, age_days``.
 
@@ -122,6 +155,7 @@ def twin_table(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECO
     """Every device after the sweep at ``as_of``: ``key, desired, reported, expired_at``.
 
     ``expired_at`` is the last deletion of a device that holds no state since.
+    ``events`` may be what :func:`folded` made of them.
 
     One aggregate per key: the last write of each slot, kept only when it
     arrived after the key's last deletion.  Spark pre-aggregates it
@@ -131,8 +165,9 @@ def twin_table(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECO
     gone = expiries(events, as_of, chunk_seconds).select(
         "key", F.col("swept_at").alias("_deleted"))
     order = F.struct(*[F.col(c) for c in ORDER])
+    known = F.col("deleted_at") if "deleted_at" in events.columns else F.lit(None).cast("timestamp")
     rows = events.select("key", "type", "record_ts", order.alias("_ord"),
-                         slot_value().alias("_v"), F.lit(None).cast("timestamp").alias("_deleted"))
+                         slot_value().alias("_v"), known.alias("_deleted"))
     marks = gone.select("key", F.lit(None).cast("string").alias("type"),
                         F.lit(None).cast("timestamp").alias("record_ts"),
                         F.lit(None).cast(rows.schema["_ord"].dataType).alias("_ord"),
@@ -158,6 +193,26 @@ def twin_table(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECO
     return out.select("key", "desired", "reported", F.when(empty, F.col("_last_deleted")).alias("expired_at"))
 
 
+def folded(events: DataFrame, until: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """The few events that :func:`twin_table` still needs once all that arrived before ``until`` are known.
+
+    Of those, each device keeps the last write of each slot, and in
+    ``deleted_at`` its last deletion that no later record can undo.  Later
+    events stay as they are.
+    """
+    if "deleted_at" not in events.columns:
+        events = events.withColumn("deleted_at", F.lit(None).cast("timestamp"))
+    known = events.where(F.col("record_ts") < until)
+    # As of the epoch only those reports expire that a known later one follows too late.
+    gone = (expiries(known, F.timestamp_seconds(F.lit(0)), chunk_seconds)
+            .groupBy("key").agg(F.max("swept_at").alias("_gone")))
+    last = F.max_by(F.struct(*[c for c in events.columns if c != "deleted_at"]), F.struct(*ORDER))
+    writes = known.groupBy("key", "type").agg(last.alias("last"), F.max("deleted_at").alias("deleted_at"))
+    kept = (writes.join(gone, "key", "left")
+            .select("last.*", F.greatest("deleted_at", "_gone").alias("deleted_at")))
+    return kept.unionByName(events.where(F.col("record_ts") >= until))
+
+
 def twins_as_of(events: DataFrame, as_of: Column, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Twins held after the sweep at ``as_of``: ``key, desired, reported``."""
     return twin_table(events, as_of, chunk_seconds).where("expired_at IS NULL").drop("expired_at")

@@ -28,7 +28,7 @@ from keyflow import schemas
 from keyflow.plans.leaderboard import (CHUNK_SECONDS, approx_game_count, board_places, board_updates, boards,
                                        encode_board_updates, enrich_scores, game_sketches, reject_scores, valid_scores)
 from keyflow.sources.topics import ARRIVAL_ORDER, RECORD_ID, read_topic_stream
-from keyflow.streaming.runner import batch_path, each_batch, previous_batch, run
+from keyflow.streaming.runner import batch_path, each_batch, previous_batch, read_until, run
 
 TOPICS = ("score_events", "players", "products")
 
@@ -57,7 +57,7 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
             *schemas.SCORE_EVENTS.fieldNames())
         versions = {t: batch.where(F.col("topic") == t).select(*schemas.PLAYERS.fieldNames())
                     for t in ("players", "products")}
-        clocks = _clocks(batch, state, batch_id)
+        read = read_until(batch, "topic", partitions, state, batch_id)
         tables = {}
         for t, new in versions.items():
             earlier = previous_batch(spark, f"{state}/{t}", batch_id)
@@ -71,14 +71,13 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         enriched = enrich_scores(scores, tables["players"], tables["products"],
                                  chunk_seconds=chunk_seconds).persist()
         unmatched = valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti").persist()
-        read = {t: clocks[t][0] if len(clocks[t]) == partitions else None for t in TOPICS}
         hopeless = (F.col("record_ts") < F.lit(min(read["players"], read["products"]))
-                    if read["players"] and read["products"] else F.lit(False))
+                    if "players" in read and "products" in read else F.lit(False))
         unmatched.where(hopeless).write.mode("overwrite").parquet(batch_path(f"{out}/lost", batch_id))
         kept = batch_path(f"{state}/waiting", batch_id)
         unmatched.where(~hopeless).write.mode("overwrite").parquet(kept)
         oldest = spark.read.parquet(kept).agg(F.min("record_ts")).first()[0]
-        needed = read["score_events"] and min(filter(None, (read["score_events"], oldest)))
+        needed = min(filter(None, (read["score_events"], oldest))) if "score_events" in read else None
         for t, table in tables.items():
             (table if needed is None else versions_from(table, needed)).write.mode("overwrite").parquet(
                 batch_path(f"{state}/{t}", batch_id))
@@ -109,19 +108,6 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
     return run(each_batch(merged, checkpoint, handle), available_now=available_now)
 
 
-def _clocks(batch: DataFrame, state: str, batch_id: int) -> dict[str, list[datetime]]:
-    """The last arrival read of every partition of each topic, earliest first."""
-    spark = batch.sparkSession
-    ends = batch.groupBy("topic", "partition").agg(F.max("record_ts").alias("end"))
-    before = previous_batch(spark, f"{state}/clocks", batch_id)
-    if before is not None:
-        ends = ends.unionByName(before.select(*ends.columns)).groupBy("topic", "partition").agg(F.max("end").alias("end"))
-    path = batch_path(f"{state}/clocks", batch_id)
-    ends.coalesce(1).write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).collect()
-    return {t: sorted(row["end"] for row in rows if row["topic"] == t) for t in TOPICS}
-
-
 def versions_from(table: DataFrame, time: datetime) -> DataFrame:
     """The versions that hold at ``time`` or begin later."""
     columns = [F.col(c) for c in table.columns]

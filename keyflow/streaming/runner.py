@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def new_records(records: DataFrame, state: str, batch_id: int) -> DataFrame:
     return rows
 
 
+def read_until(batch: DataFrame, topic: str, partitions: int | None, state: str, batch_id: int) -> dict[str, datetime]:
+    """For each topic, the time before which no record is left to read, if its partitions are read in arrival order.
+
+    ``topic`` names the column that tells topics apart.  A topic is missing
+    until all of its ``partitions`` have been read from.  ``{state}/clocks``
+    keeps one row for each partition.
+    """
+    spark = batch.sparkSession
+    ends = batch.groupBy(topic, "partition").agg(F.max("record_ts").alias("end"))
+    before = previous_batch(spark, f"{state}/clocks", batch_id)
+    if before is not None:
+        ends = ends.unionByName(before.select(*ends.columns)).groupBy(topic, "partition").agg(F.max("end").alias("end"))
+    path = batch_path(f"{state}/clocks", batch_id)
+    ends.coalesce(1).write.mode("overwrite").parquet(path)
+    clocks = spark.read.parquet(path).groupBy(topic).agg(F.count("*").alias("n"), F.min("end").alias("end")).collect()
+    return {row[topic]: row["end"] for row in clocks if row["n"] == partitions}
+
+
 def write_by_day(rows: DataFrame, time: str, root: str, batch_id: int) -> None:
     """Store a batch's ``rows`` under ``root`` by the UTC day of ``time``; a repeated batch replaces itself."""
     (rows.withColumns({"day": utc_date(time), "batch": F.lit(batch_id)}).write.mode("overwrite")

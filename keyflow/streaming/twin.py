@@ -1,112 +1,61 @@
-"""The digital twin kept as keyed streaming state with expiry.
-
-Records of both topics are validated and high-wind reports are followed by
-their shutdown command without state.  Per device, a pandas function folds
-each micro-batch's records in arrival order into the ``desired`` and
-``reported`` slots and emits the twin after every record.  Expiry runs on
-the append clock of the topics (record time, the time each record reached the
-log).  Each record first checks whether a sweep (a five-minute tick at or
-after both the reported version's arrival and its reported time plus seven
-days) came before it and, if so, starts the device empty.  No timer removes
-silent devices, because the watermark that it needs would drop late records;
-a silent device costs one row of state until it reports again.
+"""The digital twin published after every record, with expiry.
+
+Records of both topics are validated, and high-wind reports are followed by
+their shutdown command.  Each micro-batch goes on from the last write of every
+slot and publishes the twin after each of its records.  Expiry runs on the
+append clock of the topics (record time, the time each record reached the
+log): a device whose reported state was swept before a record arrived starts
+again empty with it.  A silent device publishes nothing; it costs at most two
+rows of state until it reports again.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow import schemas
-from keyflow.plans.twin import MAX_AGE_MS, SWEEP_SECONDS, turbine_records, with_commands
+from keyflow.plans.twin import CHUNK_SECONDS, ORDER, encode_twins, live_changelog, turbine_records, with_commands
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runner import run
-
-_SLOT = ["timestamp", "wind_speed_mph", "power", "type"]
-_SLOT_TYPE = T.StructType([
-    T.StructField("timestamp", T.StringType()), T.StructField("wind_speed_mph", T.DoubleType()),
-    T.StructField("power", T.StringType()), T.StructField("type", T.StringType())])
-OUTPUT = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("source", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("desired", _SLOT_TYPE), T.StructField("reported", _SLOT_TYPE)])
-STATE = T.StructType([T.StructField(f"{s}_{f}", t.dataType)
-                      for s in ("desired", "reported") for f, t in
-                      zip(_SLOT, _SLOT_TYPE.fields)]
-                     + [T.StructField("reported_ms", T.LongType()),
-                        T.StructField("reported_wall_ms", T.LongType())])
-
-
-def _first_sweep(reported_ms: int, wall_ms: int) -> int:
-    """The sweep that deletes a reported version: the first five-minute tick at
-    or after both its arrival and its reported time plus the maximum age."""
-    period = SWEEP_SECONDS * 1000
-    return math.ceil(max(wall_ms, reported_ms + MAX_AGE_MS) / period) * period
+from keyflow.streaming.runner import batch_path, each_batch, previous_batch, run
 
 
-def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    slots = {"desired": None, "reported": None}
-    reported_ms = reported_wall = None
-    if state.exists:
-        saved = state.get
-        for s in slots:
-            values = saved[STATE.fieldNames().index(f"{s}_timestamp"):][:4]
-            slots[s] = dict(zip(_SLOT, values)) if values[0] is not None else None
-        reported_ms, reported_wall = saved[-2], saved[-1]
-    rows = pd.concat(list(batches)).sort_values(
-        ["record_ts", "_src", "partition", "offset", "pos"], kind="stable")
-    out = []
-    for d in rows.to_dict("records"):
-        wall = int(d["wall_ms"])
-        # A sweep strictly before this record's arrival deleted the device;
-        # a record arriving exactly at a sweep is applied first.
-        if reported_ms is not None and _first_sweep(reported_ms, reported_wall) < wall:
-            slots = {"desired": None, "reported": None}
-            reported_ms = reported_wall = None
-        value = {f: d[f] for f in _SLOT}
-        slot = "desired" if d["type"] == "DESIRED" else "reported"
-        slots[slot] = value
-        if slot == "reported":
-            reported_ms, reported_wall = int(d["event_ms"]), wall
-        out.append({"key": key[0], "source": d["source"], "partition": d["partition"],
-                    "offset": d["offset"], "pos": d["pos"],
-                    "desired": slots["desired"], "reported": slots["reported"]})
-    flat = [slots[s][f] if slots[s] else None for s in ("desired", "reported") for f in _SLOT]
-    state.update(tuple(flat) + (reported_ms, reported_wall))
-    yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
+#: What the changelog returns for each record by itself.
+TWIN_COLUMNS = ("source", "partition", "offset", "pos", "key", "deleted_at")
 
 
-def twin_stream(spark: SparkSession, reported: str, desired: str, out: str, checkpoint: str, *,
+def twin_stream(spark: SparkSession, reported: str, desired: str, state: str, out: str, checkpoint: str, *,
+                max_files_per_trigger: int | None = None, chunk_seconds: int = CHUNK_SECONDS,
                 available_now: bool = True) -> StreamingQuery:
     """Publish the twin after every record to ``out`` (JSON lines keyed by device).
 
-    Every record is applied, however late it arrives.
+    Every record is applied, however late it is read; a late one shows only
+    what was written before it and is still held.  A device with very many
+    records is spread over chunks of ``chunk_seconds``.
     """
-    records = turbine_records(read_topic_stream(spark, reported, schemas.TURBINE_STATES),
-                              read_topic_stream(spark, desired, schemas.TURBINE_STATES))
-    events = with_commands(records).withColumns({"event_ms": F.unix_millis("event_time"),
-                                                 "wall_ms": F.unix_millis("record_ts")})
-    wind = F.col("wind_speed_mph")
-    events = (events.withColumn("wind_speed_mph",
-                                F.when(wind.isNull(), F.lit(0.0)).otherwise(wind)))
-    twins = events.groupBy("key").applyInPandasWithState(
-        _fold, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (twins.select("key", F.to_json(F.struct("desired", "reported")).alias("value"),
-                           "source", "partition", "offset", "pos")
-              .writeStream.outputMode("append").format("json").option("path", out)
-              .option("checkpointLocation", checkpoint))
-    return run(writer, available_now=available_now)
+    records = turbine_records(*(read_topic_stream(spark, path, schemas.TURBINE_STATES, max_files_per_trigger)
+                                for path in (reported, desired)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = with_commands(batch).drop("reject").withColumns(
+            {"deleted_at": F.lit(None).cast("timestamp"), "_held": F.lit(False)})
+        columns = rows.columns
+        held = previous_batch(spark, f"{state}/slots", batch_id)
+        if held is not None:
+            rows = rows.unionByName(held.withColumn("_held", F.lit(True)))
+        twins = live_changelog(rows, chunk_seconds, keep=[c for c in columns if c not in TWIN_COLUMNS]).persist()
+        (encode_twins(twins.where("NOT _held")).withColumnRenamed("json", "value")
+         .write.mode("overwrite").json(batch_path(out, batch_id)))
+        last = F.max_by(F.struct(*[c for c in columns if c != "_held"]), F.struct(*ORDER)).alias("last")
+        (twins.groupBy("key", "type").agg(last).select("last.*")
+         .write.mode("overwrite").parquet(batch_path(f"{state}/slots", batch_id)))
+        twins.unpersist()
+
+    return run(each_batch(records, checkpoint, handle), available_now=available_now)
 
 
 def read_twin_updates(spark: SparkSession, out: str) -> DataFrame:
     """Twin updates written by :func:`twin_stream`."""
     return spark.read.schema("key string, value string, source string, partition int, "
-                             "offset bigint, pos int").json(out)
+                             "offset bigint, pos int").json(out).drop("batch")

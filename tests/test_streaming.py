@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -95,10 +96,12 @@ def test_twin_stream_publishes_every_record(spark, scratch):
     folder = data_dir("sf0.001")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     _feed(spark, folder, ["reported_states", "desired_states"], os.path.join(scratch, "src"),
-          lambda p: twin_stream(spark, p["reported_states"], p["desired_states"], out, ckpt))
-    got = read_twin_updates(spark, out).select("key", "partition", "offset", "pos")
-    want = twin.twin_state_changelog(spark, folder).select("key", "partition", "offset", "pos")
-    assert rows_of(got) == rows_of(want)
+          lambda p: twin_stream(spark, p["reported_states"], p["desired_states"], f"{scratch}/state", out, ckpt))
+    # However the input is cut, the twins are those of one scan over all records.
+    columns = ["key", "source", "partition", "offset", "pos", "value"]
+    events = twin.with_commands(twin.turbine_records(load(spark, folder, "reported_states"), load(spark, folder, "desired_states")))
+    want = twin.encode_twins(twin.live_changelog(events)).withColumnRenamed("json", "value")
+    assert rows_of(read_twin_updates(spark, out).select(*columns)) == rows_of(want.select(*columns))
 
 
 DAY = 86_400
@@ -127,10 +130,10 @@ def test_twin_stream_expires_devices_on_the_append_clock(spark, scratch):
     wish = [rec(1, 8 * DAY, "d1", 0.0, "OFF", "DESIRED")]
     _write(spark, first, schemas.TURBINE_STATES, reported)
     _write(spark, [], schemas.TURBINE_STATES, desired)
-    twin_stream(spark, reported, desired, out, ckpt)
+    twin_stream(spark, reported, desired, f"{scratch}/state", out, ckpt)
     _write(spark, later, schemas.TURBINE_STATES, reported)
     _write(spark, wish, schemas.TURBINE_STATES, desired)
-    twin_stream(spark, reported, desired, out, ckpt)
+    twin_stream(spark, reported, desired, f"{scratch}/state", out, ckpt)
 
     got = {(r["key"], r["source"], r["offset"]): json.loads(r["value"])
            for r in read_twin_updates(spark, out).collect()}
@@ -142,6 +145,54 @@ def test_twin_stream_expires_devices_on_the_append_clock(spark, scratch):
         "timestamp": _iso(8 * DAY), "wind_speed_mph": 0.0, "power": "OFF", "type": "DESIRED"}}
 
 
+def _replayed(events):
+    """The twin after each event, one by one, with the sweeps between them; rows must be in arrival order."""
+    sweep, age, twins, out = 300, 7 * DAY, {}, []
+    for e in events:
+        wall, at = e["record_ts"].timestamp(), e["event_time"].timestamp()
+        slots = twins.setdefault(e["key"], {})
+        if "REPORTED" in slots and -(-max(slots["REPORTED"][1], slots["REPORTED"][2] + age) // sweep) * sweep < wall:
+            slots.clear()
+        slots[e["type"]] = (e["offset"], wall, at)
+        out.append((e["source"], e["partition"], e["offset"], e["pos"],
+                    *(slots[t][0] if t in slots else None for t in ("DESIRED", "REPORTED"))))
+    return out
+
+
+def test_live_twins_equal_a_replay_record_by_record(spark, odd):
+    events = twin.with_commands(twin.turbine_records(load(spark, odd, "reported_states"), load(spark, odd, "desired_states")))
+    # The time of a state tells which record wrote it, so let it be the offset.
+    marked = events.withColumn("timestamp", F.col("offset").cast("string"))
+    got = twin.live_changelog(marked, 60).selectExpr(
+        "source", "partition", "offset", "pos", "CAST(desired.timestamp AS long)", "CAST(reported.timestamp AS long)")
+    want = _replayed(events.orderBy(*twin.ORDER).collect())
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.collect())
+
+
+def test_folding_events_keeps_the_twin_table(spark):
+    # Made-up turbines that often stay silent for more than a week, some with reports that come days late.
+    rng = random.Random(5)
+    rows = []
+    for n, hour in enumerate(sorted(rng.sample(range(24 * 90), 120))):
+        at, late = T0 + dt.timedelta(hours=hour), dt.timedelta(days=rng.choice([0, 0, 0, 6, 8]))
+        rows.append((n, 0, at, f"d{rng.randrange(12)}", at.isoformat(), 1.0, "ON", rng.choice(["REPORTED", "DESIRED"]),
+                     "reported", 0, at - late, 0))
+    events = spark.createDataFrame(rows, "offset long, partition int, record_ts timestamp, key string, timestamp string, "
+                                   "wind_speed_mph double, power string, type string, source string, _src int, "
+                                   "event_time timestamp, pos int").persist()
+    as_of = F.lit(T0 + dt.timedelta(days=91))
+    want = rows_of(twin.twin_table(events, as_of))
+    kept = events
+    for day in (30, 60, 85):
+        kept = twin.folded(kept, F.lit(T0 + dt.timedelta(days=day)))
+        assert rows_of(twin.twin_table(kept, as_of)) == want
+    assert kept.where("deleted_at IS NOT NULL").count() > 5 and kept.count() < 40
+    got = [(r.source, r.partition, r.offset, r.pos, r.desired and r.desired.timestamp, r.reported and r.reported.timestamp)
+           for r in twin.live_changelog(events).orderBy("offset").collect()]
+    stamp = {row[0]: row[4] for row in rows}
+    assert got == [(*r[:4], *(stamp.get(n) for n in r[4:])) for r in _replayed(events.orderBy("offset").collect())]
+
+
 def _monitor(spark, root):
     """Run both monitoring queries over the topic folders under ``root``."""
     closed_windows_stream(spark, f"{root}/pulse_events", f"{root}/windows", f"{root}/out", f"{root}/ck1")

@@ -14,6 +14,7 @@ from keyflow.sources.keyed_lines import decode_lines
 from keyflow.sources.topics import load
 from keyflow.streaming.jobs import entity_sentiment_stream, read_results, season_changes_stream
 from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
+from keyflow.streaming.runner import previous_batch
 from keyflow.streaming.twin import read_twin_updates, twin_stream
 from keyflow.streaming.twin_table import current_twin_table, twin_table_stream
 from tests.oracle import assert_same, duck, rows_of
@@ -52,7 +53,7 @@ def test_twin_stream_keeps_late_records(spark, sf0001, scratch):
         for table, dest in (("reported_states", reported), ("desired_states", desired)):
             load(spark, sf0001, table).where(F.col("partition") == partition).coalesce(1).write.mode(
                 "append").parquet(dest)
-        twin_stream(spark, reported, desired, out, ckpt)
+        twin_stream(spark, reported, desired, f"{scratch}/state", out, ckpt)
     columns = ["key", "partition", "offset", "pos"]
     assert rows_of(read_twin_updates(spark, out).select(*columns)) == rows_of(
         twin.twin_state_changelog(spark, sf0001).select(*columns))
@@ -110,3 +111,22 @@ def test_lines_decode_strictly(spark):
     got = decode_lines(table, schemas.SCORE_EVENT, keyed=False).orderBy("line_no").collect()
     assert [r.reject for r in got] == [None, "bad_field", *["bad_json"] * 5, "bad_field", None]
     assert (got[0].player_id, got[0].score) == (5, 1.5)
+
+
+def test_folded_twin_table_equals_all_records(spark, sf0001, scratch):
+    reported, desired, state, out, ckpt = (os.path.join(scratch, d) for d in (
+        "reported", "desired", "state", "out", "ckpt"))
+    # Partitions are read in arrival order, but one lags behind until the last run.
+    days = ("2026-02-08", "2026-02-20", "2027-01-01")
+    for i, day in enumerate(days):
+        for table, dest in (("reported_states", reported), ("desired_states", desired)):
+            until = lambda d: F.when(F.col("partition") == 2, F.lit("2026-02-05" if d < days[2] else d)).otherwise(F.lit(d))
+            rows = load(spark, sf0001, table).where(F.col("record_ts") < until(day).cast("timestamp"))
+            if i:
+                rows = rows.where(F.col("record_ts") >= until(days[i - 1]).cast("timestamp"))
+            rows.coalesce(1).write.mode("append").parquet(dest)
+        twin_table_stream(spark, reported, desired, state, out, ckpt, partitions=4)
+    table = current_twin_table(spark, state, twin.clock_after_records(spark, sf0001))
+    assert_same(table, duck(sf0001), twin.TWIN_TABLE_SQL)
+    folded, stored = previous_batch(spark, f"{state}/table", 1 << 62), spark.read.parquet(f"{state}/events")
+    assert folded.count() < stored.count() / 2
