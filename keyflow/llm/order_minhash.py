@@ -1,12 +1,13 @@
 """Document fingerprints by Order MinHash, for texts that are edited copies.
 
 A text's k-mers are its pairs of neighbouring words, numbered by occurrence,
-so that repeated ones differ.  Hashes spread them over ``SLOTS`` slots; each
-slot keeps its two minimal k-mers in the order of the text and hashes that
-pair.  Moved or changed passages change both which k-mers are minimal and
-their order, so agreement of slots falls with the edit distance, not only with
-the loss of words.  All work is done by built-in column functions, one row at
-a time.
+so that repeated ones differ.  Hashes place them on a ring with ``SLOTS``
+evenly spaced slots; each slot takes the two k-mers that come next on the
+ring, puts them in the order of the text and hashes that pair.  Moved or
+changed passages change both which k-mers come next and their order, so
+agreement of slots falls with the edit distance, not only with the loss of
+words.  Even a text of few words fills every slot with an ordered pair.  All
+work is done by built-in column functions, one row at a time.
 """
 
 from __future__ import annotations
@@ -19,11 +20,21 @@ from keyflow.operators.prefix import number_bucket, running_last
 
 #: Slots of a fingerprint, as a power of two.
 SLOT_BITS = 6
-#: A k-mer is one number: its hash, and its place in the text in the low bits (up to 134 million words).
-PLACE_BITS = 27
+SLOTS = 1 << SLOT_BITS
+#: A k-mer is one number: its hash, and its place in the text in the low bits, enough for any array.
+PLACE_BITS = 31
+#: Behind this many code points a word is cut into single ones, as texts written without spaces need.
+LONGEST_WORD = 30
+#: Code points that follow each other in a cut word and are hashed together.
+CUT_KMER = 5
 #: Neighbouring ids that are ordered together.
 IDS = 1000
 
+_WORD = r"[^\x20\x09-\x0D]"
+_GAPS = r"[\x20\x09-\x0D]+"
+# Not between the two halves of a code point outside the basic plane.
+_CUTS = rf"{_GAPS}|(?<={_WORD}{{{LONGEST_WORD}}})(?={_WORD})(?![\x{{DC00}}-\x{{DFFF}}])"
+
 
 def _hash_of(kmer: Column) -> Column:
     return F.shiftright(kmer, PLACE_BITS)
@@ -34,7 +45,8 @@ def _place_of(kmer: Column) -> Column:
 
 
 def _slot_of(kmer: Column) -> Column:
-    return F.shiftrightunsigned(kmer, 64 - SLOT_BITS)
+    """The slot whose stretch of the ring a k-mer lies in; it grows with the k-mer."""
+    return (F.shiftright(kmer, 64 - SLOT_BITS) + SLOTS // 2).cast("int")
 
 
 def _kmer(hashed: Column, place: Column) -> Column:
@@ -42,15 +54,21 @@ def _kmer(hashed: Column, place: Column) -> Column:
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the array ``name``: for each slot in use, its number and a 16-bit hash of its pair.
+    """Add the array ``name``: for each slot, its number and a 16-bit hash of its pair.
 
-    Texts without words, and null texts, have an empty fingerprint.
+    Texts without words, and null texts, have an empty fingerprint.  A text of
+    one word has that word in every slot.
     """
-    w, s, c = (f"_{step}_{name}" for step in ("words", "sorted", "chosen"))
+    w, s, r = (f"_{step}_{name}" for step in ("words", "sorted", "ranked"))
     trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
-    df = df.withColumn(w, F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    long_words = trimmed.rlike(f"{_WORD}{{{LONGEST_WORD + 1}}}")
+    df = df.withColumn(w, F.when(long_words, F.split(trimmed, _CUTS)).otherwise(F.split(trimmed, _GAPS)))
     # The last word stands alone, so that it counts too.
-    kmers = F.transform(w, lambda word, i: _kmer(F.xxhash64(word, F.get(F.col(w), i + 1)), i))
+    after = lambda i, n: F.get(F.col(w), i + n)
+    single = lambda word: F.length(word) == 1
+    kmers = F.transform(w, lambda word, i: _kmer(
+        F.when(single(word) & single(after(i, 1)), F.xxhash64(word, *(after(i, n) for n in range(1, CUT_KMER))))
+        .otherwise(F.xxhash64(word, after(i, 1))), i))
     df = df.withColumn(s, F.when(F.col(w) == F.array(F.lit("")), F.array().cast("array<bigint>"))
                        .otherwise(F.sort_array(kmers)))
 
@@ -64,26 +82,29 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     later = F.flatten(F.zip_with(begins, ends, lambda begin, end: F.transform(
         F.sequence(begin + 1, end),
         lambda i: _kmer(F.xxhash64(_hash_of(F.get(s, begin)), i - begin), _place_of(F.get(s, i))))))
-    ranked = f"_ranked_{name}"
-    df = df.withColumn(ranked, F.sort_array(F.concat(firsts, later)))
-    df = df.withColumn(c, F.filter(ranked, lambda kmer, i: F.when(i < 2, True).otherwise(
-        _slot_of(kmer) != _slot_of(F.get(ranked, i - 2)))))
+    df = df.withColumn(r, F.sort_array(F.concat(firsts, later)))
+
+    # Where each stretch in use begins among the k-mers; the slots behind the last of them take the first again.
+    count = F.size(r)
+    starts = F.filter(F.transform(r, lambda kmer, i: F.when(
+        (i == 0) | (_slot_of(kmer) != _slot_of(F.get(r, F.greatest(i - 1, F.lit(0))))), i)), lambda i: i.isNotNull())
+    starts = F.when(count > 0, F.concat(starts, F.array(count))).otherwise(starts)
 
-    def pair(kmer: Column, i: Column) -> Column:
-        other = F.get(c, i + 1)
-        in_order = F.when(_slot_of(other) != _slot_of(kmer), F.xxhash64(_hash_of(kmer))).when(
-            _place_of(other) < _place_of(kmer), F.xxhash64(_hash_of(other), _hash_of(kmer))).otherwise(
-            F.xxhash64(_hash_of(kmer), _hash_of(other)))
-        return F.when((i == 0) | (_slot_of(kmer) != _slot_of(F.get(c, F.greatest(i - 1, F.lit(0))))),
-                      F.shiftleft(_slot_of(kmer), 16).bitwiseOR(in_order.bitwiseAND(F.lit(0xFFFF))).cast("int"))
+    def slots(i: Column) -> Column:
+        a, b = F.get(r, i % count), F.get(r, (i + 1) % count)
+        first = F.when(i == 0, 0).otherwise(_slot_of(F.get(r, F.greatest(i - 1, F.lit(0)))) + 1)
+        last = F.when(i == count, SLOTS - 1).otherwise(_slot_of(a))
+        pair = F.when(_place_of(b) < _place_of(a), F.xxhash64(_hash_of(b), _hash_of(a))).otherwise(
+            F.xxhash64(_hash_of(a), _hash_of(b))).bitwiseAND(F.lit(0xFFFF)).cast("int")
+        return F.when(first <= last, F.transform(F.sequence(first, last), lambda slot: F.shiftleft(slot, 16).bitwiseOR(pair))
+                      ).otherwise(F.array().cast("array<int>"))
 
-    df = df.withColumn(name, F.filter(F.transform(c, pair), lambda slot: slot.isNotNull()))
-    return df.drop(w, s, ranked, c)
+    return df.withColumn(name, F.flatten(F.transform(starts, slots))).drop(w, s, r)
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of the slots in use on which two fingerprints agree; 1 if both are empty."""
-    slots = F.size(F.array_distinct(F.transform(F.concat(a, b), lambda slot: F.shiftright(slot, 16))))
+    """Share of the slots on which two fingerprints agree; 1 if both are empty."""
+    slots = F.greatest(F.size(a), F.size(b))
     return F.when(slots == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / slots)
 
 

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from keyflow.llm import (decontamination, language, main_text, mixing, near_copies, order_minhash, repeats, secrets,
                          surrogates, toxicity)
@@ -273,6 +274,56 @@ def test_order_minhash_follows_order_and_repeats(spark):
     assert like[1, 5] < 0.05 < 0.2 < like[1, 3] < 0.8 and like[1, 4] > 0.7
 
 
+def ring_fingerprint(text: str | None) -> list[tuple[int, tuple]]:
+    """Each slot with its ordered pair of k-mers, found by walking the ring from each slot.
+
+    For texts without words of over 30 letters or neighbouring words of one letter.
+    """
+    xx = lambda value, seed: xxhash.xxh64(value, seed=seed).intdigest()
+    signed = lambda n: n - (1 << 64) if n >> 63 else n
+    parts, seen, ring = (text or "").split(), {}, []
+    for place, word in enumerate(parts):
+        hashed = xx(word.encode(), 42)
+        if place + 1 < len(parts):
+            hashed = xx(parts[place + 1].encode(), hashed)
+        top = signed(hashed) >> 31
+        number = seen[top] = seen.get(top, -1) + 1
+        if number:
+            # Spark hashes numbers of 8 and 4 bytes as such; an int counts as 4.
+            top = signed(xx(number.to_bytes(4, "little"), xx((top % (1 << 64)).to_bytes(8, "little"), 42))) >> 31
+        ring.append((top, place))
+    ring.sort()
+    found = []
+    for slot in range(64 if ring else 0):
+        start = next((i for i, (top, _) in enumerate(ring) if (top >> 27) + 32 >= slot), 0)
+        pair = sorted((ring[start], ring[(start + 1) % len(ring)]), key=lambda kmer: kmer[1])
+        hashed = 42
+        for top, _ in pair:
+            hashed = xx((top % (1 << 64)).to_bytes(8, "little"), hashed)
+        found.append(slot << 16 | hashed & 0xFFFF)
+    return found
+
+
+def test_fingerprints_equal_a_walk_around_the_ring(spark, odd_docs):
+    rows = order_minhash.with_fingerprint(spark.createDataFrame(odd_docs, DOCS), "text", "own").collect()
+    assert [r.own for r in rows] == [ring_fingerprint(r.text) for r in rows]
+
+
+def test_fingerprints_of_short_texts_and_texts_without_spaces(spark):
+    rng, rows = random.Random(8), []
+    for n in range(60):
+        short, run = words(30, 100 + n), "".join(rng.choice("abcdefghijklmnopqrstuvwxyz漢字仮名😀") for _ in range(400))
+        rows.append((" ".join(short), " ".join(short[15:] + short[:15]), run, run[:-5] + "vwxyz", "xy" + run, run[::-1]))
+    docs = spark.createDataFrame(rows, "short string, moved string, run string, tail string, head string, other string")
+    for column in docs.columns:
+        docs = order_minhash.with_fingerprint(docs, column, f"{column}_print")
+    mean = docs.agg(*(F.avg(order_minhash.likeness(f"{a}_print", f"{b}_print")) for a, b in (
+        ("short", "moved"), ("run", "tail"), ("run", "head"), ("run", "other")))).first()
+    # Half of all pairs keep their order. Three of 30 k-mers touch the cut or an end, and about a quarter of the pairs
+    # that are left take one of these in: some 0.36 in all.
+    assert 0.3 < mean[0] < 0.45 and min(mean[1:3]) > 0.7 and mean[3] < 0.1
+
+
 def test_next_document_is_the_next_smaller_id(spark):
     ids = [-5, 0, 3, 999, 1000, 5000, 2_000_000, 2_000_001]
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids], DOCS)
