@@ -28,6 +28,8 @@ COUNTERS = 160
 SAMPLE = 1 << 17
 #: Wanted words in a cell, and in a leaf of the tree inside it.
 CELL, LEAF = 8192, 64
+#: Words that ask a cell at once, letters compared at once, and pairs returned at once: what bounds a task's memory.
+ASKED, LETTERS, PAIRS = 2048, 1 << 20, 1 << 14
 #: Fewest sampled words that a cell is cut from.
 LEAST_SAMPLED = 16
 
@@ -110,13 +112,28 @@ class Cell:
 
     def near(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Index pairs ``(asked, here)`` of words one edit apart; all asked words are as long or one letter shorter."""
+        lots, size = [], 0
+        for start in range(0, len(codes), ASKED):
+            for asked, here in self._near(codes[start:start + ASKED]):
+                lots.append((asked + start, here))
+                size += len(here)
+                if size >= PAIRS:
+                    yield tuple(map(np.concatenate, zip(*lots)))
+                    lots, size = [], 0
+        if size:
+            yield tuple(map(np.concatenate, zip(*lots)))
+
+    def _near(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         points = letter_counts(codes)
         marks = self._marks(points)
         for leaf, asked in reach(self.tree, points, 1, int(codes.shape[1] == self.codes.shape[1])):
-            here = self.leaves[leaf]
-            i, j = np.nonzero(np.bitwise_count(marks[asked][:, None] ^ self.marks[here]) <= 2)
-            found = one_edit_apart(codes[asked[i]], self.codes[here[j]])
-            yield asked[i[found]], here[j[found]]
+            # Words with the same letters share a leaf, however many they are.
+            step = max(1, LETTERS // (len(asked) * codes.shape[1]))
+            for start in range(0, len(self.leaves[leaf]), step):
+                here = self.leaves[leaf][start:start + step]
+                i, j = np.nonzero(np.bitwise_count(marks[asked][:, None] ^ self.marks[here]) <= 2)
+                found = one_edit_apart(codes[asked[i]], self.codes[here[j]])
+                yield asked[i[found]], here[j[found]]
 
 
 def plan_cells(sample: list[str], words: int) -> dict[int, tuple | int]:
@@ -146,19 +163,20 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 rows = batch.take(pa.array(np.flatnonzero(lengths == length)))
                 points = letter_counts(codes_of(rows["word"].to_pylist(), length))
                 tree, longer = trees.get(length, _WHOLE), trees.get(length + 1, _WHOLE)
+                ways = [(length, cell, _HOME, inside) for cell, inside in reach(tree, points, 0, 0)]
                 home = np.empty(len(points), np.int64)
-                for cell, inside in reach(tree, points, 0, 0):
+                for _, cell, _, inside in ways:
                     home[inside] = cell
-                ways = [(length, cell, _HOME, inside) for cell, inside in reach(tree, points, 0, 0)]
                 # Of two words of one length, the one in the earlier cell looks for the other.
                 ways += [(length, cell, _EQUAL, near[home[near] < cell]) for cell, near in reach(tree, points, 1, 1)]
                 ways += [(length + 1, cell, _SHORTER, near) for cell, near in reach(longer, points, 1, 0)]
-                for target, cell, role, which in ways:
-                    sent = rows.take(pa.array(which))
-                    full = lambda value, kind: pa.array(np.full(len(which), value, kind))
-                    yield pa.RecordBatch.from_arrays(
-                        [full(target, np.int32), full(cell, np.int64), full(role, np.int32), sent["word"], sent["n"]],
-                        ["length", "cell", "role", "word", "n"])
+                # One batch for all cells: a batch for each would hold a few words only.
+                sent = rows.take(pa.array(np.concatenate([which for *_, which in ways])))
+                sizes = [len(which) for *_, which in ways]
+                target, cell, role = (pa.array(np.repeat(np.array(values, kind), sizes)) for values, kind in zip(
+                    zip(*(way[:3] for way in ways)), (np.int32, np.int64, np.int32)))
+                yield pa.RecordBatch.from_arrays([target, cell, role, sent["word"], sent["n"]],
+                                                 ["length", "cell", "role", "word", "n"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (length, _), parts in groupby(runs(batches), key=lambda part: part[0]):
@@ -172,10 +190,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                     for i, j in cell.near(codes_of(some, length - (role == _SHORTER))):
                         yield links(some, i, words, counts, j)
                         yield links(words, j, some, n, i)
-            for start in range(0, len(words), CELL):
+            if words:
                 cell = cell or Cell(codes_of(words, length))
-                for i, j in cell.near(cell.codes[start:start + CELL]):
-                    yield links(words, i + start, words, counts, j)
+                for i, j in cell.near(cell.codes):
+                    yield links(words, i, words, counts, j)
 
     return (vocabulary.select("word", F.col("n").cast("long")).mapInArrow(
                 dealt, "length int, cell long, role int, word string, n long")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import islice, permutations
 import random
+import tracemalloc
 
 import pytest
 
@@ -46,6 +48,17 @@ def test_variants_equal_brute_force(spark, monkeypatch, cell, leaf):
         word: (forms.get(word), root(word), n, len(links[word]), words.get(forms.get(word))) for word, n in words.items()}
 
 
+def test_many_words_of_the_same_letters_take_little_memory():
+    words = ["".join(letters) for letters in islice(permutations("abcdefgh"), 3000)]
+    cell = spelling.Cell(spelling.codes_of([*words, "abcdefgg"], 8))
+    tracemalloc.start()
+    found = [(i, j) for asked, here in cell.near(spelling.codes_of(words, 8)) for i, j in zip(asked, here)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found) == [(0, len(words)), (1, len(words))]
+    assert peak < 100_000_000
+
+
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([(None,), ("once",)], "word string")).count() == 0
 
