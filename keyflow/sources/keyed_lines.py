@@ -12,10 +12,13 @@ split sizes gives each split its starting line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from keyflow.session import new_work_path
 from keyflow.sources.json_codec import json_object, to_long
 
 SEPARATOR = "|"
@@ -38,10 +41,10 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                     "value"))
 
 
-def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame:
+def decode_lines(lines: DataFrame, schema: StructType, keyed: bool, keep: Sequence[str] = ()) -> DataFrame:
     """Split and decode lines; ``reject`` names lines that do not decode.
 
-    Output: ``source, line_no, key`` (null for bare lines), the schema's
+    Output: ``source, line_no``, the columns named in ``keep``, ``key`` (null for bare lines), the schema's
     fields, and ``reject`` (null when the line decoded): ``no_separator``,
     ``empty``, ``bad_json`` (not one JSON object) or ``bad_field`` (a value that
     isn't of its field's type; quoted numbers are).
@@ -54,9 +57,9 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
     else:
         key = F.lit(None).cast("string")
         payload = F.col("value")
-    staged = lines.select("source", "line_no", key.alias("key"), payload.alias("_json"))
+    staged = lines.select("source", "line_no", *keep, key.alias("key"), payload.alias("_json"))
     decoded = staged.select(
-        "source", "line_no", "key", "_json", json_object(F.col("_json")).alias("_v"))
+        "source", "line_no", *keep, "key", "_json", json_object(F.col("_json")).alias("_v"))
 
     def typed(field):
         text = F.col("_v")[field.name]
@@ -69,7 +72,7 @@ def decode_lines(lines: DataFrame, schema: StructType, keyed: bool) -> DataFrame
         wrong = wrong | (F.col("_v")[field.name].isNotNull() & typed(field).isNull())
     reject = (F.when(F.col("_json").isNull(), "no_separator" if keyed else "empty")
               .when(F.col("_v").isNull(), "bad_json").when(wrong, "bad_field"))
-    return decoded.select("source", "line_no", "key",
+    return decoded.select("source", "line_no", *keep, "key",
                           *[typed(f).alias(f.name) for f in schema.fields],
                           reject.alias("reject"))
 
@@ -81,9 +84,15 @@ def read_keyed_lines(spark: SparkSession, path: str, schema: StructType,
 
 
 def ingest_lines(spark: SparkSession, path: str, schema: StructType, keyed: bool, rejects: str) -> DataFrame:
-    """The records of a folder of lines; lines that don't decode go to ``rejects`` (JSON) with their reason."""
-    lines = read_keyed_lines(spark, path, schema, keyed)
-    bad = lines.where("reject IS NOT NULL").select("source", "line_no", "reject")
-    (numbered_lines(spark, path).join(bad, ["source", "line_no"]).select("source", "line_no", "reject", "value")
+    """The records of a folder of lines; lines that don't decode go to ``rejects`` (JSON) with their reason.
+
+    Lines are numbered and decoded once, into the work folder; both results are read from there.
+    """
+    decoded = decode_lines(numbered_lines(spark, path), schema, keyed, keep=["value"]).withColumn(
+        "value", F.when(F.col("reject").isNotNull(), F.col("value")))
+    kept = new_work_path(spark, "decoded_lines")
+    decoded.write.parquet(kept)
+    lines = spark.read.schema(decoded.schema).parquet(kept)
+    (lines.where("reject IS NOT NULL").select("source", "line_no", "reject", "value")
      .write.mode("append").json(rejects))
-    return lines.where("reject IS NULL").drop("reject")
+    return lines.where("reject IS NULL").drop("reject", "value")

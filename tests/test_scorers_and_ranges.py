@@ -90,6 +90,14 @@ def test_rejected_lines_are_kept(spark, scratch):
         ("bad_json", lines[2]), ("no_separator", lines[1])]
 
 
+def test_lines_are_decoded_once(spark, scratch):
+    # Made-up lines.
+    spark.createDataFrame([('k|{"power":"ON"}',), ("k",)], "value string").write.text(f"{scratch}/lines")
+    good = ingest_lines(spark, f"{scratch}/lines", schemas.TURBINE_STATE, True, f"{scratch}/rejects")
+    assert [(r.line_no, r.key, r.power) for r in good.collect()] == [(1, "k", "ON")]
+    assert "from_json" not in good._jdf.queryExecution().toString()
+
+
 def test_greetings_run_an_action_for_each_record_and_resume(spark, scratch):
     source, told = f"{scratch}/players", f"{scratch}/told"
     os.makedirs(told)
