@@ -37,36 +37,44 @@ def offset_chunk_width(df: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> i
         return 1
     per_partition = max(1, stats["n"] // max(1, stats["p"]))
     span = stats["hi"] - stats["lo"] + 1
-    return max(1, math.ceil(span / per_partition * rows_per_chunk))
+    # A few records with offsets far apart would otherwise ask for more than a long holds.
+    return min(1 << 62, max(1, math.ceil(span / per_partition * rows_per_chunk)))
+
+
+def with_parsed_time(records: DataFrame, text: str = "timestamp") -> DataFrame:
+    """Add the instant that ``text`` holds, as ``parsed``, and whether there is no text, as ``fallback``."""
+    return records.withColumns({"parsed": parse_iso_instant(text), "fallback": F.col(text).isNull()})
 
 
 def with_event_time(records: DataFrame, text: str = "timestamp", *,
                     chunk_width: int | None = None,
-                    rows_per_chunk: int = ROWS_PER_CHUNK, carried: DataFrame | None = None) -> DataFrame:
+                    rows_per_chunk: int = ROWS_PER_CHUNK, carried: DataFrame | None = None,
+                    drop_copies: bool = False) -> DataFrame:
     """Add ``parsed``, ``event_time``, ``fallback``, ``stream_time``, ``time_reject``
     and ``final_stream_time`` (the partition's highest event time overall).
 
     ``time_reject`` is ``bad_timestamp`` (text that is not an ISO-8601
     instant) or ``no_time`` (no text and nothing earlier in the partition);
     such records have a null ``event_time``.  ``carried(partition, stream_time)``
-    holds the highest event times of records before these.
+    holds the highest event times of records before these.  With
+    ``drop_copies`` redelivered records are left out.  Records that come
+    from :func:`with_parsed_time` are not parsed again.
     """
     width = chunk_width or offset_chunk_width(records, rows_per_chunk)
-    parsed = records.withColumn("parsed", parse_iso_instant(text))
+    parsed = records if "parsed" in records.columns else with_parsed_time(records, text)
     scanned = running_max(parsed, ["partition"], ["offset"],
                           {"_prev": F.col("parsed")}, number_bucket("offset", width),
-                          include_current=False, with_total=True)
+                          include_current=False, with_total=True, drop_copies=drop_copies)
     if carried is not None:
         # One row for each topic partition.
         before = F.broadcast(carried.select("partition", F.col("stream_time").alias("_carried")))
         scanned = scanned.join(before, "partition", "left").withColumns(
             {c: F.greatest(c, "_carried") for c in ("_prev", "_prev_total")}).drop("_carried")
-    event_time = F.when(F.col(text).isNotNull(), F.col("parsed")).otherwise(F.col("_prev"))
-    reject = (F.when(F.col(text).isNotNull() & F.col("parsed").isNull(), "bad_timestamp")
-              .when(F.col(text).isNull() & F.col("_prev").isNull(), "no_time"))
+    event_time = F.when(F.col("fallback"), F.col("_prev")).otherwise(F.col("parsed"))
+    reject = (F.when(~F.col("fallback") & F.col("parsed").isNull(), "bad_timestamp")
+              .when(F.col("fallback") & F.col("_prev").isNull(), "no_time"))
     return scanned.withColumns({
         "event_time": event_time,
-        "fallback": F.col(text).isNull(),
         "stream_time": F.greatest(F.col("_prev"), F.col("parsed")),
         "time_reject": reject,
         "final_stream_time": F.col("_prev_total"),

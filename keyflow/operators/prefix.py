@@ -127,13 +127,16 @@ def running_last(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
                 values: Mapping[str, Column], bucket: Column, *,
-                include_current: bool = True, with_total: bool = False) -> DataFrame:
+                include_current: bool = True, with_total: bool = False,
+                drop_copies: bool = False) -> DataFrame:
     """Add, for each named value, the running maximum so far in its group.
 
     Same chunked plan as :func:`running_last`; nulls are ignored and a group
     with no value yet gives null.  With ``with_total`` each row also gets
     ``{name}_total``, the maximum over its whole group, taken from the same
     per-chunk summary table, so it costs no further pass over the rows.
+    With ``drop_copies`` only the first of rows equal in ``by`` and ``order``
+    stays; they lie side by side in the scan, so no other shuffle finds them.
     """
     tmp = {name: f"_v_{name}" for name in values}
     base = df.withColumn(_CHUNK, bucket).withColumns(
@@ -141,7 +144,13 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
     end = Window.currentRow if include_current else -1
     w_in = (Window.partitionBy(*by, _CHUNK).orderBy(*_cols(order))
             .rowsBetween(Window.unboundedPreceding, end))
-    in_chunk = base.withColumns({f"_in_{n}": F.max(tmp[n]).over(w_in) for n in values})
+    scanned = {f"_in_{n}": F.max(tmp[n]).over(w_in) for n in values}
+    if drop_copies:
+        position = F.struct(*_cols(order))
+        scanned["_before"] = F.lag(position).over(Window.partitionBy(*by, _CHUNK).orderBy(*_cols(order)))
+    in_chunk = base.withColumns(scanned)
+    if drop_copies:
+        in_chunk = in_chunk.where(~F.col("_before").eqNullSafe(position)).drop("_before")
 
     summary = base.groupBy(*by, _CHUNK).agg(*[F.max(tmp[n]).alias(f"_s_{n}") for n in values])
     w_carry = (Window.partitionBy(*by).orderBy(_CHUNK)

@@ -60,7 +60,12 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int,
 
 
 def new_records(records: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """The records of a batch that no earlier batch has read, each once.
+    """The records of a batch that no earlier batch has read, each once."""
+    return distinct_records(unread_records(records, state, batch_id))
+
+
+def unread_records(records: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """The records of a batch that no earlier batch has read, with the copies that the batch holds of them.
 
     ``{state}/seen`` keeps the span of offsets that each batch read of each partition, so no
     earlier output is looked at.  A record inside an earlier span is a redelivery.  A partition
@@ -68,15 +73,16 @@ def new_records(records: DataFrame, state: str, batch_id: int) -> DataFrame:
     between two offsets as a whole, as files of consecutive records do.
     """
     spark = records.sparkSession
-    rows = distinct_records(records)
+    rows = records
     seen = previous_batch(spark, f"{state}/seen", batch_id)
     if seen is not None:
         read = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
         near = (seen.join(read, "partition").where("last >= low AND first <= high")
-                .select(F.col("partition").alias("_partition"), "first", "last"))
-        # One span for each overlapping batch and partition, so the list is short.
-        rows = rows.join(F.broadcast(near), (F.col("partition") == F.col("_partition"))
-                         & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+                .select(F.col("partition").alias("_partition"), "first", "last")).toArrow()
+        # One span for each overlapping batch and partition, so the list is short, and mostly empty.
+        if near.num_rows:
+            rows = rows.join(F.broadcast(spark.createDataFrame(near)), (F.col("partition") == F.col("_partition"))
+                             & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
     spans = rows.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     if seen is not None:
         spans = seen.select(*spans.columns).unionByName(spans)
@@ -103,8 +109,11 @@ def read_until(batch: DataFrame, topic: str, partitions: int | None, state: str,
 
 
 def write_by_day(rows: DataFrame, time: str, root: str, batch_id: int) -> None:
-    """Store a batch's ``rows`` under ``root`` by the UTC day of ``time``; a repeated batch replaces itself."""
-    (rows.withColumns({"day": utc_date(time), "batch": F.lit(batch_id)}).write.mode("overwrite")
+    """Store a batch's ``rows`` under ``root`` by the UTC day of ``time``; a repeated batch replaces itself.
+
+    The rows of a day are brought together first; otherwise every task would write a file for each day.
+    """
+    (rows.withColumns({"day": utc_date(time), "batch": F.lit(batch_id)}).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(root))
 
 
@@ -123,7 +132,8 @@ def stored_near(rows: DataFrame, time: str, root: str, batch_id: int, schema: St
     fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folders = [folder for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder))]
     if not folders:
-        return spark.createDataFrame([], schema)
+        # No Python worker has to start for this empty table.
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     stored = spark.read.schema(schema).option("basePath", root).parquet(*folders)
     return stored.where(F.col("batch") < batch_id).select(*schema.fieldNames())
 

@@ -16,6 +16,8 @@ Each partition of a topic has to be read in offset order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
 from keyflow.functions.time import utc_date
-from keyflow.operators.event_time import with_event_time
+from keyflow.operators.event_time import offset_chunk_width, with_event_time, with_parsed_time
 from keyflow.operators.windows import mark_late
 from keyflow.plans.vitals import (GRACE_SECONDS, HIGH_PULSE, JOIN_WITHIN_MS, WINDOW_SECONDS, encode_alerts, fevers,
                                   pair_with_readings)
-from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runner import (batch_path, each_batch, new_records, previous_batch, run, stored_near,
+from keyflow.sources.topics import RECORD_ID, read_topic_stream
+from keyflow.streaming.runner import (batch_path, each_batch, previous_batch, run, stored_near, unread_records,
                                       write_by_day)
 
+#: What is known of a record's time before it is put in order.
+PARSED_TIME = ["parsed", "fallback"]
+
 #: Closed windows as the intermediate table stores them.
 CLOSED_WINDOW = T.StructType([
     T.StructField("key", T.StringType()),
@@ -41,10 +46,15 @@ CLOSED_WINDOW = T.StructType([
 ])
 
 
-def _timed(records: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """New records with event times, and the partitions' clocks after them."""
+def _timed(records: DataFrame, state: str, batch_id: int, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """New records with event times and the columns ``keep``, and the partitions' clocks after them.
+
+    ``records`` have parsed times.  One shuffle orders them, times them and drops copies.
+    """
     before = previous_batch(records.sparkSession, f"{state}/clocks", batch_id)
-    timed = with_event_time(new_records(records, state, batch_id), carried=before).persist()
+    timed = with_event_time(unread_records(records, state, batch_id), chunk_width=offset_chunk_width(records),
+                            carried=before, drop_copies=True).select(
+        "partition", "offset", "key", "event_time", "stream_time", "final_stream_time", "time_reject", *keep).persist()
     clocks = timed.select("partition", F.col("final_stream_time").alias("stream_time"))
     if before is not None:
         clocks = clocks.unionByName(before.select(*clocks.columns))
@@ -69,7 +79,7 @@ def closed_windows_stream(spark: SparkSession, pulses: str, state: str, out: str
     """Publish closed one-minute windows to ``out/closed_windows`` and rejects to ``out/rejects``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        timed, clocks = _timed(batch, state, batch_id)
+        timed, clocks = _timed(batch, state, batch_id, keep=[])
         (timed.where("time_reject IS NOT NULL").select("partition", "offset", F.col("time_reject").alias("reason"))
          .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
         marked = mark_late(timed.where("event_time IS NOT NULL"), WINDOW_SECONDS, GRACE_SECONDS)
@@ -97,7 +107,9 @@ def closed_windows_stream(spark: SparkSession, pulses: str, state: str, out: str
                 latest=F.max("latest"), late_pulses=F.sum("late_pulses"))
         timed.unpersist()
 
-    stream = read_topic_stream(spark, pulses, schemas.PULSE_EVENTS, max_files_per_trigger)
+    # Times are parsed as the topic is read, so batches hold no texts.
+    stream = with_parsed_time(read_topic_stream(spark, pulses, schemas.PULSE_EVENTS, max_files_per_trigger)).select(
+        *RECORD_ID, "key", *PARSED_TIME)
     return run(each_batch(stream, checkpoint, handle), available_now=available_now)
 
 
@@ -105,11 +117,14 @@ def alerts_stream(spark: SparkSession, windows: str, temps: str, state: str, out
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Pair closed windows in the folder ``windows`` with fevers; keyed JSON alerts to ``out/alerts``."""
     closed = spark.readStream.schema(CLOSED_WINDOW).option("recursiveFileLookup", True).parquet(windows)
-    stream = read_topic_stream(spark, temps, schemas.BODY_TEMPS, max_files_per_trigger).unionByName(
+    stream = with_parsed_time(read_topic_stream(spark, temps, schemas.BODY_TEMPS, max_files_per_trigger)).unionByName(
         closed, allowMissingColumns=True)
 
+    reading_fields = schemas.BODY_TEMP.fieldNames()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        timed, _ = _timed(batch.where("window_start IS NULL").select(*schemas.BODY_TEMPS.fieldNames()), state, batch_id)
+        timed, _ = _timed(batch.where("window_start IS NULL").select(
+            *RECORD_ID, "key", *PARSED_TIME, *reading_fields), state, batch_id, keep=reading_fields)
         reason = F.coalesce("time_reject", F.when(F.col("temperature").isNull(), "null_temperature"))
         (timed.select("partition", "offset", reason.alias("reason")).where("reason IS NOT NULL")
          .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))

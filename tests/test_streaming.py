@@ -15,13 +15,14 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow import schemas
+from keyflow.operators.event_time import offset_chunk_width, with_parsed_time
 from keyflow.plans import changes, leaderboard, twin, vitals
 from keyflow.sources.topics import load
 from keyflow.streaming.jobs import read_results, season_changes_stream
 from keyflow.streaming.leaderboard import current_boards, estimated_games, leaderboard_stream
 from keyflow.streaming.runner import previous_batch
 from keyflow.streaming.twin import read_twin_updates, twin_stream
-from keyflow.streaming.vitals import alerts_stream, closed_windows_stream, read_alerts, ward_status
+from keyflow.streaming.vitals import _timed, alerts_stream, closed_windows_stream, read_alerts, ward_status
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
@@ -240,3 +241,25 @@ def test_vital_streams_equal_batch_when_partitions_are_read_unevenly(spark, sf00
     ward = ward_status(spark, f"{scratch}/windows", f"{scratch}/alerts")
     assert rows_of(ward.select("key", "late_pulses").where("late_pulses > 0")) == rows_of(
         vitals.late_pulses(spark, sf0001).groupBy("key").count())
+
+
+def test_unread_records_are_timed_once_each(spark, scratch):
+    # Made-up readings: copies within a batch and from an earlier one, a record without a time, and a bad time.
+    at = "2026-02-10T00:0{}:00Z".format
+    first = [(0, 1, "a", at(1)), (0, 1, "a", at(1)), (0, 2, "a", None), (0, 3, "b", "soon")]
+    second = [(0, 3, "b", "soon"), (0, 4, "b", None), (0, 4, "b", None), (0, 5, "a", at(3)), (1, 1, "c", None)]
+    schema = "partition int, offset long, key string, timestamp string"
+    got = []
+    for batch_id, rows in enumerate((first, second)):
+        timed, clocks = _timed(with_parsed_time(spark.createDataFrame(rows, schema)), scratch, batch_id, keep=[])
+        got.append(sorted((r.partition, r.offset, r.event_time and r.event_time.minute, r.time_reject)
+                          for r in timed.collect()))
+    assert got == [[(0, 1, 1, None), (0, 2, 1, None), (0, 3, None, "bad_timestamp")],
+                   [(0, 4, 1, None), (0, 5, 3, None), (1, 1, None, "no_time")]]
+    assert {r.partition: r.stream_time and r.stream_time.minute for r in clocks.collect()} == {0: 3, 1: None}
+
+
+def test_chunk_width_of_few_far_records_is_a_long(spark):
+    # Made-up offsets.
+    far = spark.createDataFrame([(0, 1), (0, 10 ** 15)], "partition int, offset long")
+    assert offset_chunk_width(far) < 2 ** 63
