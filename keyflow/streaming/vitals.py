@@ -36,6 +36,9 @@ from keyflow.streaming.runner import (batch_path, each_batch, previous_batch, ru
 #: What is known of a record's time before it is put in order.
 PARSED_TIME = ["parsed", "fallback"]
 
+#: Records of a partition that are put in order at a time: so few that each scan fits Spark's window buffer.
+ROWS_PER_SCAN = 2_000
+
 #: Closed windows as the intermediate table stores them.
 CLOSED_WINDOW = T.StructType([
     T.StructField("key", T.StringType()),
@@ -52,7 +55,7 @@ def _timed(records: DataFrame, state: str, batch_id: int, keep: Sequence[str]) -
     ``records`` have parsed times.  One shuffle orders them, times them and drops copies.
     """
     before = previous_batch(records.sparkSession, f"{state}/clocks", batch_id)
-    timed = with_event_time(unread_records(records, state, batch_id), chunk_width=offset_chunk_width(records),
+    timed = with_event_time(unread_records(records, state, batch_id), chunk_width=offset_chunk_width(records, ROWS_PER_SCAN),
                             carried=before, drop_copies=True).select(
         "partition", "offset", "key", "event_time", "stream_time", "final_stream_time", "time_reject", *keep).persist()
     clocks = timed.select("partition", F.col("final_stream_time").alias("stream_time"))
@@ -84,25 +87,31 @@ def closed_windows_stream(spark: SparkSession, pulses: str, state: str, out: str
          .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
         marked = mark_late(timed.where("event_time IS NOT NULL"), WINDOW_SECONDS, GRACE_SECONDS)
         window = ["partition", "key", "window_start", "window_end"]
-        counts = marked.where("NOT late").groupBy(*window).agg(
-            F.count("*").alias("count"), F.max("event_time").alias("latest_pulse"), F.lit(False).alias("closed"))
+        # The only pass over single pulses; all else follows from the windows, late ones included.
+        counts = marked.groupBy(*window).agg(
+            F.count_if(~F.col("late")).alias("count"),
+            F.max(F.when(~F.col("late"), F.col("event_time"))).alias("latest_pulse"),
+            F.count_if("late").alias("late_pulses"))
         # Windows that closed before can't get pulses any more, so only open ones go on.
         before = previous_batch(spark, f"{state}/windows", batch_id)
         if before is not None:
-            counts = counts.unionByName(before.where("NOT closed").select(*counts.columns))
+            counts = counts.unionByName(before.where("NOT closed").select(
+                *window, "count", "latest_pulse", F.lit(0).cast("long").alias("late_pulses")))
         path = batch_path(f"{state}/windows", batch_id)
         grace = F.expr(f"INTERVAL {GRACE_SECONDS} SECONDS")
-        (counts.groupBy(*window).agg(F.sum("count").alias("count"), F.max("latest_pulse").alias("latest_pulse"))
+        (counts.groupBy(*window).agg(F.sum("count").alias("count"), F.max("latest_pulse").alias("latest_pulse"),
+                                     F.sum("late_pulses").alias("late_pulses"))
          .join(F.broadcast(clocks), "partition")
          .withColumn("closed", F.col("window_end") + grace <= F.col("stream_time")).drop("stream_time")
          .write.mode("overwrite").parquet(path))
-        closed = spark.read.parquet(path).where("closed").select(*CLOSED_WINDOW.fieldNames())
+        windows = spark.read.parquet(path)
+        # A window that only late pulses touched was published before.
+        published = F.col("closed") & (F.col("count") > 0)
+        closed = windows.where(published).select(*CLOSED_WINDOW.fieldNames())
         closed.write.mode("overwrite").parquet(batch_path(f"{out}/closed_windows", batch_id))
 
         latest = F.struct("window_start", F.col("count").cast("int").alias("heart_rate"))
-        none = F.lit(None).cast("struct<window_start: timestamp, heart_rate: int>")
-        patients = closed.select("key", latest.alias("latest"), F.lit(0).cast("long").alias("late_pulses")).unionByName(
-            marked.groupBy("key").agg(F.count_if("late").alias("late_pulses")).withColumn("latest", none))
+        patients = windows.select("key", F.when(published, latest).alias("latest"), "late_pulses")
         _merged(patients, f"{state}/patients", batch_id, ["key"],
                 latest=F.max("latest"), late_pulses=F.sum("late_pulses"))
         timed.unpersist()

@@ -17,6 +17,7 @@ from keyflow.streaming.leaderboard import current_boards, leaderboard_stream
 from keyflow.streaming.runner import previous_batch
 from keyflow.streaming.twin import read_twin_updates, twin_stream
 from keyflow.streaming.twin_table import current_twin_table, twin_table_stream
+from keyflow.streaming.vitals import closed_windows_stream
 from tests.oracle import assert_same, duck, rows_of
 
 
@@ -130,3 +131,17 @@ def test_folded_twin_table_equals_all_records(spark, sf0001, scratch):
     assert_same(table, duck(sf0001), twin.TWIN_TABLE_SQL)
     folded, stored = previous_batch(spark, f"{state}/table", 1 << 62), spark.read.parquet(f"{state}/events")
     assert folded.count() < stored.count() / 2
+
+
+def test_late_pulses_are_counted_with_their_windows(spark, scratch):
+    # Made-up pulses of one patient; the second batch brings one for a minute that has closed.
+    source, state, out, ckpt = (os.path.join(scratch, d) for d in ("pulses", "state", "out", "ckpt"))
+    for batch in ([(1, "2026-02-02T10:00:10Z"), (2, "2026-02-02T10:05:00Z")], [(3, "2026-02-02T10:00:20Z")]):
+        rows = [(offset, 0, None, "p", text) for offset, text in batch]
+        spark.createDataFrame(rows, schemas.PULSE_EVENTS).coalesce(1).write.mode("append").parquet(source)
+        closed_windows_stream(spark, source, state, out, ckpt)
+    assert [r["count"] for r in spark.read.parquet(f"{out}/closed_windows").collect()] == [1]
+    windows = previous_batch(spark, f"{state}/windows", 2)
+    assert sorted((r["count"], r["late_pulses"]) for r in windows.collect()) == [(0, 1), (1, 0)]
+    patient = previous_batch(spark, f"{state}/patients", 2).first()
+    assert (patient["latest"]["heart_rate"], patient["late_pulses"]) == (1, 1)
