@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 _CHUNK = "_chunk"
 
+#: Widest chunk of time that a scan is sized to.  Every chunk costs a summary row for each group in it.
+LONGEST_CHUNK_SECONDS = 30 * 86_400
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -51,6 +54,8 @@ def busiest_group_seconds(df: DataFrame, groups: str | Sequence[str], time_col:
     """Chunk width in seconds that gives the busiest group about
     ``rows_per_chunk`` rows per chunk on average, at most ``longest``.
 
+    A group of no more than ``rows_per_chunk`` rows fits into any chunk, so it never narrows them.
+
     ``groups`` names one grouping column or several, each grouped on its
     own; the width suits the busiest group of any of them.  One scan and one
     grouped count (grouping sets, with map-side partial aggregation, so a
@@ -68,7 +73,7 @@ def busiest_group_seconds(df: DataFrame, groups: str | Sequence[str], time_col:
     for i, k in enumerate(keys):
         bit = 1 << (len(keys) - 1 - i)
         own_key = own_key | ((F.col("_set").bitwiseAND(F.lit(bit)) == 0) & F.col(k).isNotNull())
-    rate = (per_group.where(own_key)
+    rate = (per_group.where(own_key & (F.col("n") > rows_per_chunk))
             .agg(F.max(F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1))).alias("r"))
             .first()["r"])
     if not rate:
@@ -106,17 +111,21 @@ def running_last(df: DataFrame, by: Sequence[str], order: Sequence[str],
     in_chunk = base.withColumns(
         {f"_in_{n}": F.last(tmp[n], ignorenulls=True).over(w_in) for n in values})
 
-    # One summary row per (group, chunk): its last non-null value of each kind.
+    # One summary row per (group, chunk): its last non-null value of each kind.  Only rows
+    # with a value are compared for it; the others just tell which chunks need a carry.
     position = F.struct(*_cols(order))
     pick = F.min_by if descending else F.max_by
-    summary = base.groupBy(*by, _CHUNK).agg(*[
+    some = F.coalesce(*[F.when(F.col(tmp[n]).isNotNull(), True) for n in values], F.lit(False))
+    summary = base.where(some).groupBy(*by, _CHUNK).agg(*[
         pick(F.col(tmp[n]), F.when(F.col(tmp[n]).isNotNull(), position)).alias(f"_s_{n}")
         for n in values])
+    chunks = base.select(*by, _CHUNK).distinct().withColumn("_needs", F.lit(True))
     w_carry = (Window.partitionBy(*by)
                .orderBy(F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*by, _CHUNK, *[
-        F.last(f"_s_{n}", ignorenulls=True).over(w_carry).alias(f"_c_{n}") for n in values])
+               .rangeBetween(Window.unboundedPreceding, -1))
+    carry = summary.unionByName(chunks, allowMissingColumns=True).select(*by, _CHUNK, "_needs", *[
+        F.last(f"_s_{n}", ignorenulls=True).over(w_carry).alias(f"_c_{n}") for n in values]).where(
+        "_needs").drop("_needs")
 
     out = _carry_join(in_chunk, carry, [*by, _CHUNK])
     return out.withColumns(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def first_per_value(df: DataFrame, group: Sequence[str], value: str,
     return first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def top_distinct(df: DataFrame, group: Sequence[str], score: str, k: int, order: Sequence[str],
+                 rank_col: str = "rank") -> DataFrame:
+    """The first rows, by ``order``, of the k highest distinct scores per group, ranked.
+
+    Lower scores are left out first, before the shuffle, so first arrivals are
+    only looked for among the few rows that hold a place.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col(score).desc())
+    high = df.withColumn("_place", F.dense_rank().over(w)).where(F.col("_place") <= k).drop("_place")
+    return top_k(first_per_value(high, group, score, order), group, score, k, order, rank_col)
+
+
 def top_k(df: DataFrame, group: Sequence[str], score: str, k: int,
           order: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k per group by ``score`` descending (ties by ``order``).
@@ -96,9 +109,8 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
     n_parts = int(partitions) if partitions and partitions.isdigit() else 200
 
     # Per-chunk candidates: the chunk's own top-k distinct scores.
-    firsts = first_per_value(base.select(group, "_chunk", *order, *fields),
-                             [group, "_chunk"], score, order)
-    cands = top_k(firsts, [group, "_chunk"], score, k, order, rank_col="_rank")
+    cands = top_distinct(base.select(group, "_chunk", *order, *fields), [group, "_chunk"], score, k, order,
+                         rank_col="_rank")
 
     carry_schema = T.StructType([base.schema[group], T.StructField("_chunk", T.LongType()),
                                  *[base.schema[c] for c in order],
@@ -133,6 +145,7 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
         carry.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
     slot_fields = [T.StructField(f"b{i}_{f}", base.schema[f].dataType)
                    for i in range(1, k + 1) for f in fields]
+    slot_schema = T.StructType(slot_fields)
     out_schema = T.StructType([base.schema[group], *[base.schema[c] for c in keep_cols],
                                *slot_fields])
 
@@ -140,33 +153,49 @@ def board_changelog(df: DataFrame, group: str, score: str, order: Sequence[str],
 
     def chunk_fold(batches):
         # Rows arrive sorted by (group, chunk, kind, order): carried places first.
-        # Columns are walked as plain lists; the flattened board is rebuilt only
-        # when a score enters it, which is rare once the board has filled.
+        # Only rows that can enter the board are looked at one by one; once it has
+        # filled, the next one is searched for, and all rows before it share the board.
         current, board, slots = None, [], empty_slots
         for batch in batches:
-            groups, chunks = batch[group].to_pylist(), batch["_chunk"].to_pylist()
-            kinds, scores = batch["_kind"].to_pylist(), batch[score].to_pylist()
-            values = [batch[f].to_pylist() for f in fields]
-            kept = [batch[c].to_pylist() for c in keep_cols]
-            out = []
-            for i in range(batch.num_rows):
-                at = (groups[i], chunks[i])
+            n = batch.num_rows
+            if not n:
+                continue
+            codes = batch[group].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            chunks = batch["_chunk"].to_numpy(zero_copy_only=False)
+            scores = batch[score].to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((codes[1:] != codes[:-1]) | (chunks[1:] != chunks[:-1])) + 1
+            versions, held = [slots], np.zeros(n, dtype=np.int64)
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), n]):
+                at = (batch[group][start].as_py(), chunks[start])
                 if at != current:
-                    current, board, slots = at, [], empty_slots
-                s = scores[i]
-                if all(s != held[0] for held in board):
-                    pos = len(board)
-                    while pos > 0 and board[pos - 1][0] < s:
-                        pos -= 1
-                    if pos < k:
-                        board.insert(pos, (s, tuple(v[i] for v in values)))
+                    current, board = at, []
+                    versions.append(empty_slots)
+                i = start
+                while i < end:
+                    if len(board) == k:
+                        higher = scores[i:end] > board[-1][0]
+                        ahead = int(higher.argmax())
+                        if not higher[ahead]:
+                            break
+                        held[i:i + ahead] = len(versions) - 1
+                        i += ahead
+                    s = scores[i]
+                    if all(s != other[0] for other in board):
+                        pos = len(board)
+                        while pos > 0 and board[pos - 1][0] < s:
+                            pos -= 1
+                        board.insert(pos, (s, tuple(batch[f][i].as_py() for f in fields)))
                         del board[k:]
                         filled = tuple(x for _, entry in board for x in entry)
-                        slots = filled + empty_slots[len(filled):]
-                if kinds[i] == 0:
-                    continue
-                out.append((at[0], *[c[i] for c in kept], *slots))
-            yield _batch(out, out_schema)
+                        versions.append(filled + empty_slots[len(filled):])
+                    held[i] = len(versions) - 1
+                    i += 1
+                held[i:end] = len(versions) - 1
+            slots = versions[-1]
+            new = batch["_kind"].to_numpy(zero_copy_only=False) == 1
+            boards = _batch(versions, slot_schema).take(pa.array(held[new]))
+            kept = [batch[c].filter(pa.array(new)) for c in [group, *keep_cols]]
+            yield pa.RecordBatch.from_arrays([*kept, *boards.columns], out_schema.fieldNames())
 
     return (tagged.repartition(n_parts, group, "_chunk")
             .sortWithinPartitions(group, "_chunk", "_kind", *order)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.leaderboard import (CHUNK_SECONDS, approx_game_count, board_places, board_updates, boards,
-                                       encode_board_updates, enrich_scores, game_sketches, reject_scores, valid_scores)
+from keyflow.plans.leaderboard import (approx_game_count, board_places, board_updates, boards, encode_board_updates,
+                                       enrich_scores, fold_chunk_seconds, game_sketches, reject_scores, valid_scores)
 from keyflow.sources.topics import ARRIVAL_ORDER, RECORD_ID, read_topic_stream
 from keyflow.streaming.runner import batch_path, each_batch, previous_batch, read_until, run
 
@@ -35,7 +35,7 @@ TOPICS = ("score_events", "players", "products")
 
 def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str, out: str,
                        checkpoint: str, *, max_files_per_trigger: int | None = None,
-                       chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None,
+                       chunk_seconds: int | None = None, partitions: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Run the leaderboard over topic folders (``sources`` maps topic to folder).
 
@@ -45,6 +45,9 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
     It drops the former, so that its cost follows the current tables and not
     their history, and writes the latter to ``out/lost``.  Without the number
     everything is kept.
+
+    Scores are enriched and folded in chunks of ``chunk_seconds``, by default
+    as wide as the busiest player and game of a batch allow.
     """
     streams = [read_topic_stream(spark, sources[t], schemas.TOPICS[t], max_files_per_trigger)
                .withColumn("topic", F.lit(t)) for t in TOPICS]
@@ -68,8 +71,8 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         waiting = previous_batch(spark, f"{state}/waiting", batch_id)
         if waiting is not None:
             scores = scores.unionByName(waiting.select(*scores.columns))
-        enriched = enrich_scores(scores, tables["players"], tables["products"],
-                                 chunk_seconds=chunk_seconds).persist()
+        width = chunk_seconds or fold_chunk_seconds(scores)
+        enriched = enrich_scores(scores, tables["players"], tables["products"], chunk_seconds=width).persist()
         unmatched = valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti").persist()
         hopeless = (F.col("record_ts") < F.lit(min(read["players"], read["products"]))
                     if "players" in read and "products" in read else F.lit(False))
@@ -90,7 +93,7 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         else:
             rows = new_rows
         rows = rows.persist()
-        updates = board_updates(rows, chunk_seconds=chunk_seconds, keep=["_old"]).where(
+        updates = board_updates(rows, chunk_seconds=width, keep=["_old"]).where(
             ~F.col("_old")).drop("_old")
         (encode_board_updates(updates)
          .select("key", F.col("json").alias("value"), "partition", "offset")

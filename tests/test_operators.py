@@ -16,7 +16,7 @@ from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.joins import interval_join, lookup_join
 from keyflow.operators.prefix import (busiest_group_seconds, number_bucket, running_last,
                                       running_max, with_position)
-from keyflow.operators.topk import board_changelog, first_per_value, top_k
+from keyflow.operators.topk import board_changelog, first_per_value, top_distinct, top_k
 from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count, game_sketches,
                                       board_updates, boards, enrich_scores)
 from keyflow.plans.vitals import episodes
@@ -304,3 +304,15 @@ def test_games_without_an_id_keep_boards_of_their_own(spark):
     assert found == {7: [(None, "Chess", 2.0), (None, "Chess", 0.0)], 8: [(None, "Go", 3.0), (None, "Go", 1.0)]}
     last = {r.product_id: len(r.high_scores) for r in board_updates(enriched).where("`offset` > 1").collect()}
     assert last == {7: 2, 8: 2}
+
+
+def test_small_groups_dont_narrow_chunks(spark):
+    # Three rows within a second are a high rate, but fit into any chunk.
+    df = spark.createDataFrame([("a", _ts(0)), ("a", _ts(0.1)), ("a", _ts(0.2))], "key string, record_ts timestamp")
+    assert busiest_group_seconds(df, "key", "record_ts", 50, 3600) == 3600
+
+
+def test_top_distinct_keeps_first_arrivals_of_the_highest_scores(spark):
+    rows = [(1, 5.0, 3), (1, 5.0, 1), (1, 9.0, 7), (1, 9.0, 8), (1, 9.0, 9), (1, 4.0, 0), (2, 1.0, 2)]
+    got = top_distinct(spark.createDataFrame(rows, "g long, score double, seq long"), ["g"], "score", 2, ["seq"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 5.0, 1, 2), (1, 9.0, 7, 1), (2, 1.0, 2, 1)]
