@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.time import parse_iso_instant, utc_date, whole_days_between
 from keyflow.operators.event_time import ROWS_PER_CHUNK
-from keyflow.operators.prefix import busiest_group_seconds, running_last, time_bucket, with_position
+from keyflow.operators.prefix import (LONGEST_CHUNK_SECONDS, busiest_group_seconds, running_last, time_bucket,
+                                       with_position)
 from keyflow.operators.serving import read_keys, store_by_key
 from keyflow.operators.state import emit_with_command, slot_state, sweep_after, version_expiry
 from keyflow.sources.json_codec import encode_json
@@ -239,8 +240,8 @@ def clock_after_records(spark: SparkSession, folder: str) -> Column:
 
 def device_chunk_seconds(events: DataFrame) -> int:
     """Chunk width for the per-device scans: about ``ROWS_PER_CHUNK`` records
-    of the busiest device per chunk, never wider than an hour."""
-    return busiest_group_seconds(events, "key", "record_ts", ROWS_PER_CHUNK, CHUNK_SECONDS)
+    of the busiest device per chunk."""
+    return busiest_group_seconds(events, "key", "record_ts", ROWS_PER_CHUNK, LONGEST_CHUNK_SECONDS)
 
 
 def stream_chunk_seconds(events: DataFrame) -> int:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.twin import CHUNK_SECONDS, ORDER, encode_twins, live_changelog, turbine_records, with_commands
+from keyflow.plans.twin import (ORDER, device_chunk_seconds, encode_twins, live_changelog, turbine_records,
+                                with_commands)
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.runner import batch_path, each_batch, previous_batch, run
 
@@ -26,13 +27,14 @@ TWIN_COLUMNS = ("source", "partition", "offset", "pos", "key", "deleted_at")
 
 
 def twin_stream(spark: SparkSession, reported: str, desired: str, state: str, out: str, checkpoint: str, *,
-                max_files_per_trigger: int | None = None, chunk_seconds: int = CHUNK_SECONDS,
+                max_files_per_trigger: int | None = None, chunk_seconds: int | None = None,
                 available_now: bool = True) -> StreamingQuery:
     """Publish the twin after every record to ``out`` (JSON lines keyed by device).
 
     Every record is applied, however late it is read; a late one shows only
     what was written before it and is still held.  A device with very many
-    records is spread over chunks of ``chunk_seconds``.
+    records is spread over chunks of ``chunk_seconds``, by default as many as
+    the busiest device of a batch needs.
     """
     records = turbine_records(*(read_topic_stream(spark, path, schemas.TURBINE_STATES, max_files_per_trigger)
                                 for path in (reported, desired)))
@@ -44,7 +46,7 @@ def twin_stream(spark: SparkSession, reported: str, desired: str, state: str, ou
         held = previous_batch(spark, f"{state}/slots", batch_id)
         if held is not None:
             rows = rows.unionByName(held.withColumn("_held", F.lit(True)))
-        twins = live_changelog(rows, chunk_seconds, keep=[c for c in columns if c not in TWIN_COLUMNS]).persist()
+        twins = live_changelog(rows, chunk_seconds or device_chunk_seconds(batch), keep=[c for c in columns if c not in TWIN_COLUMNS]).persist()
         (encode_twins(twins.where("NOT _held")).withColumnRenamed("json", "value")
          .write.mode("overwrite").json(batch_path(out, batch_id)))
         last = F.max_by(F.struct(*[c for c in columns if c != "_held"]), F.struct(*ORDER)).alias("last")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
-from keyflow.plans.twin import (CHUNK_SECONDS, ORDER, STATE_FIELDS, device_chunk_seconds, encode_twins, first_sweep,
+from keyflow.plans.twin import (ORDER, STATE_FIELDS, device_chunk_seconds, encode_twins, first_sweep,
                                 folded, reject_turbines, turbine_records, twin_changelog, twin_table, with_commands)
 from keyflow.sources.json_codec import encode_json
 from keyflow.sources.topics import read_topic_stream
@@ -29,7 +29,7 @@ from keyflow.streaming.runner import batch_path, each_batch, earlier_batches, la
 
 def twin_table_stream(spark: SparkSession, reported: str, desired: str, state: str, out: str,
                       checkpoint: str, *, max_files_per_trigger: int | None = None,
-                      chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None,
+                      chunk_seconds: int | None = None, partitions: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Run the service over two topic folders; read the table with :func:`current_twin_table`.
 
@@ -47,11 +47,12 @@ def twin_table_stream(spark: SparkSession, reported: str, desired: str, state: s
         history = batch_path(f"{state}/events", batch_id)
         with_commands(batch).drop("reject").write.mode("overwrite").parquet(history)
         events = spark.read.parquet(history)
+        width = chunk_seconds or device_chunk_seconds(events)
         read = read_until(batch, "source", partitions, state, batch_id)
         if len(read) == 2:
             earlier = _kept(spark, state, batch_id)
             known = events if earlier is None else events.unionByName(earlier, allowMissingColumns=True)
-            (folded(known, F.lit(min(read.values())), chunk_seconds)
+            (folded(known, F.lit(min(read.values())), width)
              .write.mode("overwrite").parquet(batch_path(f"{state}/table", batch_id)))
         commands = encode_json(events.where("pos = 1"), F.col("key"), STATE_FIELDS, keep=["partition", "offset"])
         (commands.select("key", F.col("json").alias("value"), "partition", "offset")
@@ -61,7 +62,7 @@ def twin_table_stream(spark: SparkSession, reported: str, desired: str, state: s
         held = previous_batch(spark, f"{state}/slots", batch_id)
         if held is not None:
             rows = rows.unionByName(held.select(*events.columns).withColumn("_held", F.lit(True)))
-        changes = twin_changelog(rows, chunk_seconds, keep=["_held"]).where("NOT _held")
+        changes = twin_changelog(rows, width, keep=["_held"]).where("NOT _held")
         (encode_twins(changes).select("key", F.col("json").alias("value"), "source", "partition", "offset", "pos")
          .write.mode("overwrite").json(batch_path(f"{out}/changes", batch_id)))
         last = F.max_by(F.struct(*events.columns, "_held"), F.struct(*ORDER)).alias("last")

@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.joins import interval_join, lookup_join
-from keyflow.operators.prefix import (busiest_group_seconds, number_bucket, running_last,
+from keyflow.operators.prefix import (LONGEST_CHUNK_SECONDS, busiest_group_seconds, number_bucket, running_last,
                                       running_max, with_position)
 from keyflow.operators.topk import board_changelog, first_per_value, top_distinct, top_k
 from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count, game_sketches,
                                       board_updates, boards, enrich_scores)
+from keyflow.plans.twin import device_chunk_seconds
 from keyflow.plans.vitals import episodes
 from keyflow.sources.topics import load
 from tests.conftest import data_dir
@@ -312,6 +313,11 @@ def test_small_groups_dont_narrow_chunks(spark):
     assert busiest_group_seconds(df, "key", "record_ts", 50, 3600) == 3600
 
 
+def test_quiet_devices_are_scanned_in_wide_chunks(spark):
+    df = spark.createDataFrame([("a", _ts(i * 3600)) for i in range(48)], "key string, record_ts timestamp")
+    assert device_chunk_seconds(df) == LONGEST_CHUNK_SECONDS
+
+
 def test_top_distinct_keeps_first_arrivals_of_the_highest_scores(spark):
     rows = [(1, 5.0, 3), (1, 5.0, 1), (1, 9.0, 7), (1, 9.0, 8), (1, 9.0, 9), (1, 4.0, 0), (2, 1.0, 2)]
     got = top_distinct(spark.createDataFrame(rows, "g long, score double, seq long"), ["g"], "score", 2, ["seq"])
