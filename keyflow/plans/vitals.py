Work out the alerts once for their episodes (alert_episodes)

Symptom: alert_episodes shuffled many times more data than it reads, and its cost came from the pulse topic, not from the few alerts.
Evidence: The ordered steps that build episodes read the alerts several times, and each time Spark counted and ordered all pulses again. On 0.06 GB with 3.4 million pulses: 670 MB of shuffle written, 1,339 MB read, 4,694 task seconds a GB.
Fix: The alerts are written to the work folder once, and the episodes are built from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2232 -> 649 s, shuffle 6.91 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 437 -> 369 MB; at 6 GB of input CPU 11361 -> 2259 s, shuffle 43.08 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2363 -> 554 s, shuffle 6.96 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 437 -> 403 MB.

@@ -232,8 +232,14 @@ def episodes(alert_rows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> D
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per spell of fast pulse with fever, for the ward's overview."""
-    return episodes(vital_alerts_job(spark, folder))
+    """One row per spell of fast pulse with fever, for the ward's overview.
+
+    The ordered steps read the alerts several times, so these are stored once
+    instead of being worked out from the topics each time.
+    """
+    path = new_work_path(spark, "alerts")
+    vital_alerts_job(spark, folder).write.parquet(path)
+    return episodes(spark.read.parquet(path))
 
 
 def daily_alert_summary(alert_rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow import schemas
 from keyflow.operators.changelog import as_of_join, latest_per_key
 from keyflow.operators.joins import interval_join, lookup_join
 from keyflow.operators.prefix import (LONGEST_CHUNK_SECONDS, busiest_group_seconds, number_bucket, running_last,
@@ -20,7 +21,7 @@ from keyflow.operators.topk import board_changelog, first_per_value, top_distinc
 from keyflow.plans.leaderboard import (LEADERBOARD_CHANGELOG_SQL, approx_game_count, game_sketches,
                                       board_updates, boards, enrich_scores)
 from keyflow.plans.twin import device_chunk_seconds
-from keyflow.plans.vitals import episodes
+from keyflow.plans.vitals import alert_episodes, episodes
 from keyflow.sources.topics import load
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, norm
@@ -292,6 +293,26 @@ def test_alert_episodes_break_after_the_gap(spark):
                    ("q", minute(16), minute(17), 1, 100, 101.5)]
 
 
+def test_alert_episodes_work_out_the_alerts_once(spark, scratch):
+    # Made-up topics: a fast minute of p and of a patient without a key, each pulse delivered twice.
+    text = lambda s: _ts(s).isoformat(timespec="milliseconds") + "Z"
+    beats = [(key, text(i / 2)) for i in range(120) for key in ("p", None)] + [("q", text(300)), ("q", None)]
+    pulses = [(i, 0, _ts(0), *beat) for i, beat in enumerate(beats)] * 2
+    readings = [("p", text(70), 101.0, None), ("p", text(80), float("nan"), "F"), ("p", text(90), None, "F"),
+                ("p", "soon", 104.0, "F"), (None, text(70), 103.0, "F")]
+    temps = [(i, 0, _ts(0), *reading) for i, reading in enumerate(readings)]
+
+    def found(name, temps):
+        for topic, rows in (("pulse_events", pulses), ("body_temps", temps)):
+            spark.createDataFrame(rows, schemas.TOPICS[topic]).write.parquet(f"{scratch}/{name}/{topic}.parquet")
+        return alert_episodes(spark, f"{scratch}/{name}")
+
+    result = found("some", temps)
+    assert not [f for f in result.inputFiles() if "pulse_events" in f or "body_temps" in f]
+    assert [tuple(r) for r in result.collect()] == [("p", _ts(0), _ts(60), 1, 120, 101.0)]
+    assert found("none", []).count() == 0
+
+
 def test_games_without_an_id_keep_boards_of_their_own(spark):
     versions = "`key` string, id long, name string, record_ts timestamp, partition int, `offset` long"
     players = spark.createDataFrame([("1", 1, "Ann", _ts(0), 0, 0)], versions)
