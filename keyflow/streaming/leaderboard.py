@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow import schemas
 from keyflow.plans.leaderboard import (approx_game_count, board_places, board_updates, boards, encode_board_updates,
-                                       enrich_scores, fold_chunk_seconds, game_sketches, reject_scores, valid_scores)
-from keyflow.sources.topics import ARRIVAL_ORDER, RECORD_ID, read_topic_stream
+                                       enrich_scores, fold_chunk_seconds, game_sketches, reject_scores)
+from keyflow.sources.topics import ARRIVAL_ORDER, read_topic_stream
 from keyflow.streaming.runner import batch_path, each_batch, previous_batch, read_until, run
 
 TOPICS = ("score_events", "players", "products")
@@ -72,8 +72,10 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         if waiting is not None:
             scores = scores.unionByName(waiting.select(*scores.columns))
         width = chunk_seconds or fold_chunk_seconds(scores)
-        enriched = enrich_scores(scores, tables["players"], tables["products"], chunk_seconds=width).persist()
-        unmatched = valid_scores(scores).join(enriched.select(*RECORD_ID), RECORD_ID, "left_anti").persist()
+        looked_up = enrich_scores(scores, tables["players"], tables["products"], chunk_seconds=width,
+                                  keep_unmatched=True).persist()
+        enriched = looked_up.where("matched").drop("matched")
+        unmatched = looked_up.where("NOT matched").select(*scores.columns)
         hopeless = (F.col("record_ts") < F.lit(min(read["players"], read["products"]))
                     if "players" in read and "products" in read else F.lit(False))
         unmatched.where(hopeless).write.mode("overwrite").parquet(batch_path(f"{out}/lost", batch_id))
@@ -84,7 +86,6 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
         for t, table in tables.items():
             (table if needed is None else versions_from(table, needed)).write.mode("overwrite").parquet(
                 batch_path(f"{state}/{t}", batch_id))
-        unmatched.unpersist()
         prev_places = previous_batch(spark, f"{state}/places", batch_id)
         new_rows = enriched.withColumn("_old", F.lit(False))
         if prev_places is not None:
@@ -106,7 +107,7 @@ def leaderboard_stream(spark: SparkSession, sources: dict[str, str], state: str,
             sketches = sketches.unionByName(before.select("games")).agg(F.hll_union_agg("games").alias("games"))
         sketches.write.mode("overwrite").parquet(batch_path(f"{state}/sketches", batch_id))
         rows.unpersist()
-        enriched.unpersist()
+        looked_up.unpersist()
 
     return run(each_batch(merged, checkpoint, handle), available_now=available_now)
 

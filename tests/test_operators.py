@@ -328,6 +328,27 @@ def test_games_without_an_id_keep_boards_of_their_own(spark):
     assert last == {7: 2, 8: 2}
 
 
+def test_scores_without_a_match_are_kept_apart(spark):
+    versions = "`key` string, id long, name string, record_ts timestamp, partition int, `offset` long"
+    players = spark.createDataFrame([("1", 11, "Ann", _ts(0), 0, 0), ("2", 2, "Bo", _ts(0), 0, 1),
+                                     ("2", None, None, _ts(5), 0, 2)], versions)
+    games = spark.createDataFrame([("7", None, "Chess", _ts(0), 0, 0), ("8", 8, None, _ts(6), 0, 1)], versions)
+    # Player 2 is deleted at 5, player 3 never comes, game 8 comes at 6; the first score was sent twice.
+    sent = [(1, 7, 1.0), (1, 7, 1.0), (2, 7, 2.0), (2, 7, 3.0), (3, 7, 4.0), (1, 8, 5.0), (1, 8, 6.0),
+            (None, 7, 7.0), (1, None, 8.0), (1, 7, float("nan")), (1, 7, None)]
+    times = [1, 1, 4, 5, 5, 5, 6, 7, 7, 7, 7]
+    rows = [(0, max(1, i) + 9, _ts(t), *row) for i, (t, row) in enumerate(zip(times, sent))]
+    scores = spark.createDataFrame(rows, "partition int, `offset` long, record_ts timestamp, player_id long, "
+                                         "product_id long, score double")
+    for broadcast in (100, None):
+        rows = enrich_scores(scores, players, games, game_broadcast_rows=broadcast, keep_unmatched=True)
+        assert sorted(map(repr, rows.where("matched").drop("matched").collect())) == sorted(
+            map(repr, enrich_scores(scores, players, games, game_broadcast_rows=broadcast).collect()))
+        assert sorted(tuple(r) for r in rows.where("NOT matched").select(*scores.columns).collect()) == [
+            (0, 12, _ts(5), 2, 7, 3.0), (0, 13, _ts(5), 3, 7, 4.0), (0, 14, _ts(5), 1, 8, 5.0)]
+        assert rows.where("matched").count() == 4
+
+
 def test_small_groups_dont_narrow_chunks(spark):
     # Three rows within a second are a high rate, but fit into any chunk.
     df = spark.createDataFrame([("a", _ts(0)), ("a", _ts(0.1)), ("a", _ts(0.2))], "key string, record_ts timestamp")
