Shuffle each value of an ordered scan once (alert_episodes)

Symptom: After its alerts were stored once, alert_episodes still shuffled three times more than it reads, mostly to put pulses in order.
Evidence: The running maximum copied the value it follows into a second column, and both were shuffled with every record: 193 MB written and read for 3.4 million pulses.
Fix: The scan uses the column itself. All queries that time vitals share it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2232 -> 649 s, shuffle 6.91 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 437 -> 369 MB; at 6 GB of input CPU 11361 -> 2259 s, shuffle 43.08 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2363 -> 554 s, shuffle 6.96 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 437 -> 403 MB.

@@ -147,13 +147,12 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
     With ``drop_copies`` only the first of rows equal in ``by`` and ``order``
     stays; they lie side by side in the scan, so no other shuffle finds them.
     """
-    tmp = {name: f"_v_{name}" for name in values}
-    base = df.withColumn(_CHUNK, bucket).withColumns(
-        {tmp[n]: expr for n, expr in values.items()})
+    # A value that is a column already is not copied into another one, which would be shuffled too.
+    base = df.withColumn(_CHUNK, bucket)
     end = Window.currentRow if include_current else -1
     w_in = (Window.partitionBy(*by, _CHUNK).orderBy(*_cols(order))
             .rowsBetween(Window.unboundedPreceding, end))
-    scanned = {f"_in_{n}": F.max(tmp[n]).over(w_in) for n in values}
+    scanned = {f"_in_{n}": F.max(expr).over(w_in) for n, expr in values.items()}
     if drop_copies:
         position = F.struct(*_cols(order))
         scanned["_before"] = F.lag(position).over(Window.partitionBy(*by, _CHUNK).orderBy(*_cols(order)))
@@ -161,7 +160,7 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
     if drop_copies:
         in_chunk = in_chunk.where(~F.col("_before").eqNullSafe(position)).drop("_before")
 
-    summary = base.groupBy(*by, _CHUNK).agg(*[F.max(tmp[n]).alias(f"_s_{n}") for n in values])
+    summary = base.groupBy(*by, _CHUNK).agg(*[F.max(expr).alias(f"_s_{n}") for n, expr in values.items()])
     w_carry = (Window.partitionBy(*by).orderBy(_CHUNK)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_cols = [F.max(f"_s_{n}").over(w_carry).alias(f"_c_{n}") for n in values]
@@ -174,7 +173,7 @@ def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str],
     # greatest() skips nulls, so a missing side leaves the other.
     return out.withColumns(
         {n: F.greatest(F.col(f"_in_{n}"), F.col(f"_c_{n}")) for n in values}
-    ).drop(_CHUNK, *tmp.values(), *[f"_in_{n}" for n in values],
+    ).drop(_CHUNK, *[f"_in_{n}" for n in values],
            *[f"_c_{n}" for n in values])
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -280,6 +281,14 @@ def test_running_max_total_is_the_group_maximum(spark):
     assert {(r["g"], r["top_total"]) for r in out.collect()} == set(want.items())
 
 
+def test_running_max_shuffles_a_value_once(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, None), (None, 1, 7), ("a", 2, None)], "g string, t long, v long")
+    out = running_max(df, ["g"], ["t"], {"top": F.col("v")}, number_bucket("t", 9), drop_copies=True)
+    assert sorted(map(str, map(tuple, out.collect()))) == ["('a', 1, 5, 5)", "('a', 2, None, 5)", "(None, 1, 7, 7)"]
+    plan = re.sub(r"#\d+L?", "", out._jdf.queryExecution().optimizedPlan().toString())
+    assert "Window" in plan and "v AS " not in plan
+
+
 def test_alert_episodes_break_after_the_gap(spark):
     minute = lambda m: _ts(60 * m)
     # Windows 0, 5 and 10 follow each other at exactly the gap; 16 starts anew; 5 has two readings.
